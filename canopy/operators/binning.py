@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.columns import value_chunk
@@ -23,15 +23,26 @@ MIN_RANGE = 1e-12
 WIDENED_RANGE = 1e-3
 
 
-def uniform_bin_edges(rows: DataFrame, n_bins: int = N_BINS, keys: Sequence[str] = ("dataset",)) -> DataFrame:
-    """keys..., feature, bin, upper_edge: equal-width upper edges from each feature's min and max."""
+def uniform_bin_edges(rows: DataFrame, n_bins=N_BINS, keys: Sequence[str] = ("dataset",)) -> DataFrame:
+    """keys..., feature, bin, upper_edge: equal-width upper edges from each feature's min and max.
+
+    ``n_bins`` is a number, or a Column holding each group's bin count.
+    """
     keys = list(keys)
-    mm = explode_features(rows, keys).groupBy(*keys, "feature").agg(F.min("value").alias("m"), F.max("value").alias("mx"))
+    nb = n_bins if isinstance(n_bins, Column) else F.lit(int(n_bins))
+    mm = explode_features(rows.withColumn("_nb", nb), [*keys, "_nb"]).groupBy(*keys, "feature").agg(
+        F.min("value").alias("m"), F.max("value").alias("mx"), F.first("_nb").alias("_nb")
+    )
     r = F.col("mx") - F.col("m")
     mm = mm.withColumn("r", F.when(r < MIN_RANGE, F.lit(WIDENED_RANGE)).otherwise(r))
     return mm.select(
-        *keys, "feature", F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))).alias("bin"), "m", "r"
-    ).select(*keys, "feature", "bin", (F.col("m") + F.col("r") / F.lit(float(n_bins)) * (F.col("bin") + 1)).alias("upper_edge"))
+        *keys, "feature", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("bin"), "m", "r", "_nb"
+    ).select(
+        *keys,
+        "feature",
+        "bin",
+        (F.col("m") + F.col("r") / F.col("_nb").cast("double") * (F.col("bin") + 1)).alias("upper_edge"),
+    )
 
 
 def edge_arrays(edges: DataFrame, keys: Sequence[str] = ("dataset",)) -> DataFrame:
@@ -45,9 +56,10 @@ def edge_arrays(edges: DataFrame, keys: Sequence[str] = ("dataset",)) -> DataFra
     )
 
 
-def bin_of(value, edges_of_feature, n_bins: int):
-    """First bin whose upper edge is >= value, or the last bin."""
-    return F.least(F.size(F.filter(edges_of_feature, lambda e: e < value)), F.lit(n_bins - 1))
+def bin_of(value, edges_of_feature):
+    """First bin whose upper edge is >= value, or the last bin (compared in double)."""
+    v = value.cast("double")
+    return F.least(F.size(F.filter(edges_of_feature, lambda e: e < v)), F.size(edges_of_feature) - 1)
 
 
 def with_bins(rows: DataFrame, edges: DataFrame, n_bins: int = N_BINS, keys: Sequence[str] = ("dataset",)) -> DataFrame:
@@ -55,7 +67,7 @@ def with_bins(rows: DataFrame, edges: DataFrame, n_bins: int = N_BINS, keys: Seq
     keys = list(keys)
     arr = F.broadcast(edge_arrays(edges, keys))
     return rows.join(arr, keys).withColumn(
-        "bins", F.transform("features", lambda x, i: bin_of(x, F.get(F.col("edges"), i), n_bins))
+        "bins", F.transform("features", lambda x, i: bin_of(x, F.get(F.col("edges"), i)))
     ).drop("edges")
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions.hashing import keyed_hash
@@ -25,50 +25,73 @@ from canopy.operators.ranking import rank_within
 DRAW_CHUNK = 1 << 20
 
 
-def ranked(rows: DataFrame, keys: Sequence[str], tag: str, seed: int, key_col: str = "row_key") -> DataFrame:
+def _col(v) -> Column:
+    """A parameter given as a Column, a column name or a Python value."""
+    if isinstance(v, Column):
+        return v
+    if isinstance(v, str):
+        return F.col(v)
+    return F.lit(v)
+
+
+def ranked(rows: DataFrame, keys: Sequence[str], tag: str, seed, key_col: str = "row_key") -> DataFrame:
+    """Rows with ``_h`` = h(tag, seed, key), ``_rank`` (0-based by hash within the group) and ``_n`` (group size)."""
     keys = list(keys)
-    h = rows.withColumn("_h", keyed_hash(tag, seed, F.col(key_col)))
+    seed_c = F.lit(str(seed)) if isinstance(seed, int) else _col(seed)
+    h = rows.withColumn("_h", keyed_hash(tag, seed_c, F.col(key_col)))
     return rank_within(h, keys, "_h", key_col)
 
 
-def train_test_split(rows: DataFrame, ratio: float = 0.2, seed: int = 42, keys: Sequence[str] = ("dataset",)) -> DataFrame:
-    """All rows with ``is_test``: exactly floor(n * ratio) test rows per group."""
+def train_test_split(rows: DataFrame, ratio=0.2, seed=42, keys: Sequence[str] = ("dataset",)) -> DataFrame:
+    """All rows with ``is_test``: exactly floor(n * ratio) test rows per group.
+
+    ``ratio`` and ``seed`` are values, or column names holding one value per group.
+    """
     r = ranked(rows, keys, "split", seed)
-    n_test = F.floor(F.col("_n").cast("double") * F.lit(float(ratio)))
+    n_test = F.floor(F.col("_n").cast("double") * _col(ratio).cast("double"))
     return r.withColumn("is_test", F.col("_rank") < n_test).drop("_h", "_rank", "_n")
 
 
-def cap_rows(rows: DataFrame, max_rows: int = 1000, seed: int = 42, keys: Sequence[str] = ("dataset",)) -> DataFrame:
+def cap_rows(rows: DataFrame, max_rows: int = 1000, seed=42, keys: Sequence[str] = ("dataset",)) -> DataFrame:
     """At most ``max_rows`` rows per group, uniformly without replacement; all rows when the group is smaller."""
     r = ranked(rows, keys, "cap", seed)
-    return r.where(F.col("_rank") < F.lit(max_rows)).drop("_h", "_rank", "_n")
+    return r.where(F.col("_rank") < _col(max_rows)).drop("_h", "_rank", "_n")
 
 
-def bootstrap_weights(rows: DataFrame, n_trees: int = 10, seed: int = 42, keys: Sequence[str] = ("dataset",)) -> DataFrame:
-    """keys..., tree_id, row_key, weight >= 1: exactly N draws with replacement per tree, weights summing to N.
+def bootstrap_weights(rows: DataFrame, n_trees=10, seed=42, keys: Sequence[str] = ("dataset",)) -> DataFrame:
+    """keys..., tree_id, row_key, weight >= 1 (plus the other row columns): exactly N draws with replacement per tree.
 
-    Tree t's draws depend only on (seed, t, N), so the first k trees of a larger
-    forest are the k-tree forest.
+    ``n_trees`` and ``seed`` are values or column names (one value per group).
+    Rows get a dense index 0..N-1 by h('index', seed, row_key); draw j of tree t
+    picks index h('boot', seed, t, j) mod N, so tree t's weights depend only on
+    (seed, t, N) and the first k trees of a larger forest are the k-tree forest.
+    Draws are generated in chunks of DRAW_CHUNK spread over tasks and counted
+    with a partial aggregate, so no task holds a whole group's draws.
     """
     keys = list(keys)
-    r = ranked(rows, keys, "index", seed)
-    sizes = r.groupBy(*keys).agg(F.first("_n").alias("_n"))
+    seed_c = F.lit(str(seed)) if isinstance(seed, int) else _col(seed).cast("string")
+    r = ranked(rows.withColumn("_seed", seed_c).withColumn("_trees", _col(n_trees).cast("int")), keys, "index", F.col("_seed"))
+    sizes = r.groupBy(*keys).agg(F.first("_n").alias("_n"), F.first("_seed").alias("_seed"), F.first("_trees").alias("_trees"))
     chunks = sizes.select(
+        *keys, "_n", "_seed", F.explode(F.sequence(F.lit(0), F.col("_trees") - 1)).alias("tree_id")
+    ).select(
         *keys,
         "_n",
-        F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree_id"),
-    ).select(
-        *keys, "_n", "tree_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / DRAW_CHUNK).cast("bigint"))).alias("_c")
+        "_seed",
+        "tree_id",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / DRAW_CHUNK).cast("bigint"))).alias("_c"),
     )
     chunks = chunks.repartition(*keys, "tree_id", "_c")
     draws = chunks.select(
         *keys,
         "_n",
+        "_seed",
         "tree_id",
         F.explode(
             F.sequence(F.col("_c") * DRAW_CHUNK, F.least((F.col("_c") + 1) * DRAW_CHUNK, F.col("_n")) - 1)
         ).alias("_j"),
     )
-    draws = draws.select(*keys, "tree_id", F.pmod(keyed_hash("boot", seed, F.col("tree_id"), F.col("_j")), F.col("_n")).alias("_rank"))
+    draws = draws.select(*keys, "tree_id", F.pmod(keyed_hash("boot", F.col("_seed"), F.col("tree_id"), F.col("_j")), F.col("_n")).alias("_rank"))
     weights = draws.groupBy(*keys, "tree_id", "_rank").agg(F.count("*").alias("weight"))
-    return r.join(weights, [*keys, "_rank"]).select(*keys, F.col("tree_id").cast("int"), "row_key", "weight", *[c for c in rows.columns if c not in (*keys, "row_key")])
+    rest = [c for c in rows.columns if c not in (*keys, "row_key")]
+    return r.join(weights, [*keys, "_rank"]).select(*keys, F.col("tree_id").cast("int"), "row_key", "weight", *rest)

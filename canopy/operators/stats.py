@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.columns import day_utc, gini_from_sums
@@ -75,6 +75,17 @@ def table_profile(clean: DataFrame) -> DataFrame:
     )
 
 
+def encode_labels(clean: DataFrame, keys: Sequence[str] = ("dataset",)) -> DataFrame:
+    """keys..., label, code, n_rows: code is the label's 0-based rank among the group's distinct labels, ascending.
+
+    Counts per (group, label) are tiny; the rank is a window over them only.
+    """
+    keys = list(keys)
+    counts = clean.groupBy(*keys, "label").agg(F.count("*").alias("n_rows"))
+    w = Window.partitionBy(*keys).orderBy("label")
+    return counts.select(*keys, F.col("label").cast("int"), (F.row_number().over(w) - 1).cast("int").alias("code"), "n_rows")
+
+
 def explode_features(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """keep..., feature, value (double): one row per array element."""
     return df.select(*keep, F.posexplode("features").alias("feature", "_v")).select(

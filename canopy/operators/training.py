@@ -81,7 +81,7 @@ def prepare_rows(rows: DataFrame, keys: list[str], params: DataFrame, edges: Dat
     as_double = F.transform("features", lambda x: x.cast("double"))
     if edges is not None:
         r = r.join(F.broadcast(edge_arrays(edges, keys)), keys, "left")
-        binned = F.transform("features", lambda x, i: bin_of(x, F.get(F.col("edges"), i), n_bins).cast("double"))
+        binned = F.transform("features", lambda x, i: bin_of(x, F.get(F.col("edges"), i)).cast("double"))
         vals = F.when(F.col("method") == "histogram", binned).otherwise(as_double)
     else:
         vals = as_double
@@ -102,30 +102,39 @@ def grow(
     edges: DataFrame | None = None,
     n_bins: int = N_BINS,
 ) -> DataFrame:
-    """Node tables of all trees: keys..., tree_id, node_id, depth, feature, threshold, children, label, gini, sample_count, is_leaf."""
+    """Node tables of all trees: keys..., tree_id, node_id, depth, feature, threshold, children, label, gini, sample_count, is_leaf.
+
+    Small per-level tables (node statistics, chosen splits) are checkpointed as
+    soon as they are computed, so the plan of the routed training table grows
+    by one broadcast join per level and is cut every CHECKPOINT_EVERY levels.
+    """
     keys = list(keys)
     node_keys = [*keys, "tree_id", "node_id"]
     tree_keys = [*keys, "tree_id"]
-    params = params.select(
-        *keys,
-        F.col("max_depth").cast("int").alias("max_depth"),
-        F.col("min_leaf").cast("bigint").alias("min_leaf"),
-        F.col("n_features").cast("int").alias("n_features"),
-        F.col("k").cast("int").alias("k"),
-        F.col("seed").cast("bigint").alias("seed"),
-        F.col("method"),
+    params = cut_lineage(
+        params.select(
+            *keys,
+            F.col("max_depth").cast("int").alias("max_depth"),
+            F.col("min_leaf").cast("bigint").alias("min_leaf"),
+            F.col("n_features").cast("int").alias("n_features"),
+            F.col("k").cast("int").alias("k"),
+            F.col("seed").cast("bigint").alias("seed"),
+            F.col("method"),
+        )
     )
-    params = materialise(params)
-    edge_arr = F.broadcast(materialise(edge_arrays(edges, keys))) if edges is not None else None
+    edge_arr = F.broadcast(cut_lineage(edge_arrays(edges, keys))) if edges is not None else None
 
     current = cut_lineage(prepare_rows(rows, keys, params, edges, n_bins))
     levels: list[DataFrame] = []
     depth = 0
     while True:
-        stats = group_stats(current, node_keys, "weight").join(F.broadcast(params), keys)
         stop = (F.col("n_classes") == 1) | (F.col("n") < 2 * F.col("min_leaf")) | (F.col("max_depth") <= depth)
-        stats = stats.withColumn("stop", stop).persist(StorageLevel.MEMORY_AND_DISK)
-        summary = stats.agg(F.count_if(~F.col("stop")).alias("n_open"), F.max(F.when(~F.col("stop"), F.col("n"))).alias("max_n")).first()
+        stats = cut_lineage(
+            group_stats(current, node_keys, "weight").join(F.broadcast(params), keys).withColumn("stop", stop)
+        )
+        summary = stats.agg(
+            F.count_if(~F.col("stop")).alias("n_open"), F.max(F.when(~F.col("stop"), F.col("n"))).alias("max_n")
+        ).first()
         n_open, max_n = int(summary["n_open"]), int(summary["max_n"] or 0)
 
         if n_open > 0:
@@ -168,11 +177,12 @@ def grow(
             edge_threshold = F.lit(None).cast("double")
         is_hist = F.col("method") == "histogram"
         is_leaf = F.col("stop") | F.col("feature").isNull()
+        midpoint = (F.col("value") + F.col("next_value")) / F.lit(2.0)
         level = level.select(
             *node_keys,
             is_leaf.alias("is_leaf"),
-            F.when(is_hist, F.col("value")).otherwise((F.col("value") + F.col("next_value")) / F.lit(2.0)).alias("split_at"),
-            F.when(is_hist, edge_threshold).otherwise((F.col("value") + F.col("next_value")) / F.lit(2.0)).alias("split_threshold"),
+            F.when(is_hist, F.col("value")).otherwise(midpoint).alias("split_at"),
+            F.when(is_hist, edge_threshold).otherwise(midpoint).alias("split_threshold"),
             "feature",
             "label",
             "gini",
@@ -182,21 +192,23 @@ def grow(
         split_rank = F.sum(F.when(~F.col("is_leaf"), 1).otherwise(0)).over(wt.orderBy("node_id").rowsBetween(Window.unboundedPreceding, -1))
         base = F.max("node_id").over(wt) + 1
         left = base + 2 * F.coalesce(split_rank, F.lit(0))
-        level = level.select(
-            *keys,
-            "tree_id",
-            "node_id",
-            F.lit(depth).alias("depth"),
-            F.when(F.col("is_leaf"), F.lit(-1)).otherwise(F.col("feature")).cast("int").alias("feature"),
-            F.when(F.col("is_leaf"), F.lit(0.0)).otherwise(F.col("split_threshold")).alias("threshold"),
-            F.when(F.col("is_leaf"), F.lit(-1)).otherwise(left).cast("int").alias("left_child"),
-            F.when(F.col("is_leaf"), F.lit(-1)).otherwise(left + 1).cast("int").alias("right_child"),
-            "label",
-            "gini",
-            F.col("n").alias("sample_count"),
-            "is_leaf",
-            F.when(F.col("is_leaf"), F.lit(None)).otherwise(F.col("split_at")).alias("split_at"),
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        level = cut_lineage(
+            level.select(
+                *keys,
+                "tree_id",
+                "node_id",
+                F.lit(depth).alias("depth"),
+                F.when(F.col("is_leaf"), F.lit(-1)).otherwise(F.col("feature")).cast("int").alias("feature"),
+                F.when(F.col("is_leaf"), F.lit(0.0)).otherwise(F.col("split_threshold")).alias("threshold"),
+                F.when(F.col("is_leaf"), F.lit(-1)).otherwise(left).cast("int").alias("left_child"),
+                F.when(F.col("is_leaf"), F.lit(-1)).otherwise(left + 1).cast("int").alias("right_child"),
+                "label",
+                "gini",
+                F.col("n").alias("sample_count"),
+                "is_leaf",
+                F.when(F.col("is_leaf"), F.lit(None)).otherwise(F.col("split_at")).alias("split_at"),
+            )
+        )
         n_split = level.where(~F.col("is_leaf")).count()
         levels.append(level)
         stats.unpersist()
@@ -219,15 +231,15 @@ def grow(
         if depth % CHECKPOINT_EVERY == 0:
             current = cut_lineage(routed)
         else:
-            current = routed.persist(StorageLevel.MEMORY_AND_DISK)
-            current.count()
+            current = materialise(routed)
         previous.unpersist()
 
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
-    out = materialise(out.select(*keys, *NODE_COLUMNS).coalesce(max(1, min(len(levels), 64))))
+    out = cut_lineage(out.select(*keys, *NODE_COLUMNS).coalesce(max(1, min(len(levels), 64))))
     for lv in levels:
         lv.unpersist()
     current.unpersist()
+    params.unpersist()
     return out

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from canopy.operators.binning import N_BINS, uniform_bin_edges
 from canopy.operators.sampling import bootstrap_weights
 from canopy.operators.training import grow
+from canopy.plans.session import cut_lineage
 
 KINDS = ("tree", "bagging", "forest")
 METHODS = ("exact", "histogram")
@@ -58,46 +59,48 @@ def fit_groups(
     keys: Sequence[str] = ("fit_id",),
     n_bins: int = N_BINS,
 ) -> DataFrame:
-    """Fit one model per row of ``specs`` on the clean rows that share its keys.
+    """Fit one model per row of ``specs`` on the clean rows that share its keys, all in the same level-wise passes.
 
     ``clean``: keys..., row_key, features, label (rows of each group).
-    ``specs``: keys..., model_kind, split_method, n_trees, max_depth, min_samples_leaf, feature_subset, seed.
+    ``specs``: keys..., model_kind, split_method, n_trees, max_depth, min_samples_leaf, feature_subset, seed
+    and optionally n_bins (else ``n_bins``).
     Returns keys..., tree_id, node_id, ... (the node table of every tree).
     """
     keys = list(keys)
+    if "n_bins" not in specs.columns:
+        specs = specs.withColumn("n_bins", F.lit(n_bins))
     widths = clean.groupBy(*keys).agg(F.max(F.size("features")).cast("int").alias("n_features"))
     specs = specs.join(widths, keys)
-    params = specs.select(
-        *keys,
-        "model_kind",
-        F.col("n_trees").cast("int").alias("n_trees"),
-        F.col("max_depth").alias("max_depth"),
-        F.col("min_samples_leaf").alias("min_leaf"),
-        "n_features",
-        subset_size(F.col("feature_subset"), F.col("n_features"), F.col("model_kind")).alias("k"),
-        F.col("seed").cast("bigint").alias("seed"),
-        F.col("split_method").alias("method"),
+    params = cut_lineage(
+        specs.select(
+            *keys,
+            "model_kind",
+            F.col("n_trees").cast("int").alias("n_trees"),
+            F.col("max_depth").alias("max_depth"),
+            F.col("min_samples_leaf").alias("min_leaf"),
+            "n_features",
+            subset_size(F.col("feature_subset"), F.col("n_features"), F.col("model_kind")).alias("k"),
+            F.col("seed").cast("bigint").alias("seed"),
+            F.col("split_method").alias("method"),
+            F.col("n_bins").cast("int").alias("n_bins"),
+        )
     )
-
-    bag = params.where(F.col("model_kind") != "tree").select(*keys, "n_trees", "seed")
     single = params.where(F.col("model_kind") == "tree").select(*keys)
     rows_single = clean.join(F.broadcast(single), keys).select(
         *keys, F.lit(0).alias("tree_id"), "features", "label", F.lit(1).cast("bigint").alias("weight")
     )
-    parts = [rows_single]
-    for n_trees, seed in [(int(r["n_trees"]), int(r["seed"])) for r in bag.select("n_trees", "seed").distinct().collect()]:
-        grp = bag.where((F.col("n_trees") == n_trees) & (F.col("seed") == seed)).select(*keys)
-        members = clean.join(F.broadcast(grp), keys)
-        parts.append(
-            bootstrap_weights(members, n_trees=n_trees, seed=seed, keys=keys).select(*keys, "tree_id", "features", "label", "weight")
-        )
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+    bag = params.where(F.col("model_kind") != "tree").select(*keys, "n_trees", "seed")
+    members = clean.join(F.broadcast(bag), keys)
+    rows_bag = bootstrap_weights(members, n_trees="n_trees", seed="seed", keys=keys).select(
+        *keys, "tree_id", "features", "label", "weight"
+    )
+    rows = rows_single.unionByName(rows_bag)
 
-    hist = params.where(F.col("method") == "histogram").select(*keys)
-    edges = uniform_bin_edges(clean.join(F.broadcast(hist), keys), n_bins, keys)
-    return grow(rows, keys, params, edges, n_bins)
+    hist = params.where(F.col("method") == "histogram").select(*keys, "n_bins")
+    edges = uniform_bin_edges(clean.join(F.broadcast(hist), keys), F.col("n_bins"), keys)
+    nodes = grow(rows, keys, params, edges)
+    params.unpersist()
+    return nodes
 
 
 def single_spec(
