@@ -150,7 +150,11 @@ def vote(walks: Column) -> Column:
 
 def score_rows(rows: DataFrame, nodes: DataFrame, keys: Sequence[str] = ("model_id",), features: str = "features") -> DataFrame:
     """Rows with ``prediction``, ``votes``, ``bad`` and ``known`` (the model has nodes) from their keys' model."""
-    packed = pack_models(nodes, keys)
+    return score_packed(rows, pack_models(nodes, keys), keys, features)
+
+
+def score_packed(rows: DataFrame, packed: DataFrame, keys: Sequence[str] = ("model_id",), features: str = "features") -> DataFrame:
+    """``score_rows`` with models already packed; ``rows`` may be a streaming DataFrame."""
     j = with_leaves(attach_models(rows, packed, keys), features)
     out = j.withColumn("_v", vote(F.col("walks"))).withColumn("known", F.col("n_nodes").isNotNull())
     return out.select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -25,6 +26,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/canopy-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's own tables and stream progress.
+
+    It lies under the session's checkpoint dir (shared storage on a cluster).
+    Only a local-mode session without one gets a local temporary folder.
+    """
+    base = checkpoint_dir(spark)
+    if base is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; it names the shared folder for job tables")
+        base = tempfile.mkdtemp(prefix="canopy-work-")
+    return f"{base.rstrip('/')}/canopy-{name}-{uuid.uuid4().hex[:12]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` and cut its lineage with a reliable checkpoint when a checkpoint dir is set."""
     if checkpoint_dir(df.sparkSession) is not None:
