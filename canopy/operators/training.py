@@ -105,8 +105,10 @@ def grow(
     """Node tables of all trees: keys..., tree_id, node_id, depth, feature, threshold, children, label, gini, sample_count, is_leaf.
 
     Small per-level tables (node statistics, chosen splits) are checkpointed as
-    soon as they are computed, so the plan of the routed training table grows
-    by one broadcast join per level and is cut every CHECKPOINT_EVERY levels.
+    soon as they are computed: each is used by several later plans, and left
+    uncut their plans would nest the previous level's plan several times over.
+    The routed training table is persisted every level and cut with a reliable
+    checkpoint every CHECKPOINT_EVERY levels.
     """
     keys = list(keys)
     node_keys = [*keys, "tree_id", "node_id"]

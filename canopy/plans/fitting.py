@@ -69,6 +69,8 @@ def fit_groups(
     keys = list(keys)
     if "n_bins" not in specs.columns:
         specs = specs.withColumn("n_bins", F.lit(n_bins))
+    # The rows feed widths, bin edges, bootstrap draws and the training table: compute them once.
+    clean = cut_lineage(clean.select(*keys, "row_key", "features", "label"))
     widths = clean.groupBy(*keys).agg(F.max(F.size("features")).cast("int").alias("n_features"))
     specs = specs.join(widths, keys)
     params = cut_lineage(
@@ -100,6 +102,7 @@ def fit_groups(
     edges = uniform_bin_edges(clean.join(F.broadcast(hist), keys), F.col("n_bins"), keys)
     nodes = grow(rows, keys, params, edges)
     params.unpersist()
+    clean.unpersist()
     return nodes
 
 

@@ -41,11 +41,16 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` and cut its lineage with a reliable checkpoint when a checkpoint dir is set."""
-    if checkpoint_dir(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
+    """Materialise ``df`` and cut its lineage with a reliable checkpoint when a checkpoint dir is set.
+
+    The rows are cached first, so the checkpoint write reads them from the
+    cache instead of computing the plan a second time.
+    """
+    if checkpoint_dir(df.sparkSession) is None:
+        return materialise(df)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
     return out
 
 
