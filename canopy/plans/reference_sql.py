@@ -440,3 +440,98 @@ STATEMENTS = {
     "accuracy_monitor_daily": ACCURACY_MONITOR_DAILY_SQL,
     "per_tree_accuracy": PER_TREE_ACCURACY_SQL,
 }
+
+# ---------------------------------------------------------------- CSV lines
+
+_NUMBER = r"[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[nN][aA][nN]|[iI][nN][fF]([iI][nN][iI][tT][yY])?)"
+
+_CSV_DATA = f"""l AS (SELECT DISTINCT file_name, line_no, regexp_replace(line, '\\r$', '') AS text FROM raw_lines),
+ne AS (SELECT file_name, line_no, list_transform(string_split(text, ','), lambda f: trim(f)) AS fields FROM l WHERE text <> ''),
+heads AS (SELECT file_name, min(line_no) AS first_line, arg_min(fields, line_no) AS ff FROM ne GROUP BY file_name),
+data AS (
+    SELECT ne.file_name, ne.line_no, ne.fields, len(ne.fields) AS width FROM ne JOIN heads h USING (file_name)
+    WHERE NOT (ne.line_no = h.first_line AND NOT regexp_full_match(h.ff[1], '{_NUMBER}')))"""
+
+LOAD_LABELED_CSV_SQL = f"""WITH {_CSV_DATA},
+per_file AS (SELECT file_name, arg_min(width, line_no) AS w, count(*) AS n_data FROM data GROUP BY file_name),
+bad AS (
+    SELECT d.file_name, min(d.line_no) AS first_bad FROM data d JOIN per_file p USING (file_name)
+    WHERE p.w < 2 OR d.width <> p.w OR NOT list_bool_and(list_transform(d.fields, lambda f: regexp_full_match(f, '{_NUMBER}')))
+    GROUP BY d.file_name),
+files AS (SELECT DISTINCT file_name FROM raw_lines)
+SELECT f.file_name, b.first_bad IS NULL AS ok,
+       CASE WHEN b.first_bad IS NULL THEN coalesce(p.n_data, 0) ELSE 0 END AS n_rows,
+       CASE WHEN b.first_bad IS NULL THEN CAST(p.w - 1 AS INTEGER) END AS n_features,
+       b.first_bad AS first_bad_line
+FROM files f LEFT JOIN per_file p USING (file_name) LEFT JOIN bad b USING (file_name)"""
+
+FILTER_WELL_FORMED_LINES_SQL = f"""WITH {_CSV_DATA},
+expected AS (
+    SELECT file_name, width AS k FROM (
+        SELECT file_name, width, row_number() OVER (PARTITION BY file_name ORDER BY count(*) DESC, width DESC) AS rn
+        FROM data GROUP BY file_name, width)
+    WHERE rn = 1)
+SELECT d.file_name, d.line_no, array_to_string(d.fields, ',') AS clean_line
+FROM data d JOIN expected e USING (file_name) WHERE d.width = e.k"""
+
+# ---------------------------------------------------------------- clean rows through stored models
+
+# Clean rows of one dataset walked through every tree of the chosen models (``chosen``: model_id, role).
+_ROW_WALK = """rws AS (
+    SELECT c.row_key, c.label AS truth, c.features, ch.model_id, ch.role FROM clean c
+    JOIN models m ON m.dataset = c.dataset JOIN chosen ch ON ch.model_id = m.model_id),
+walk AS (
+    SELECT r.row_key, r.role, r.truth, n.model_id, n.tree_id, n.node_id, n.depth, n.feature, n.threshold,
+           n.left_child, n.right_child, n.label, r.features
+    FROM rws r JOIN tree_nodes n ON n.model_id = r.model_id AND n.node_id = 0
+    UNION ALL
+    SELECT w.row_key, w.role, w.truth, c.model_id, c.tree_id, c.node_id, c.depth, c.feature, c.threshold,
+           c.left_child, c.right_child, c.label, w.features
+    FROM walk w JOIN tree_nodes c ON c.model_id = w.model_id AND c.tree_id = w.tree_id
+         AND c.node_id = CASE WHEN CAST(w.features[w.feature + 1] AS DOUBLE) <= w.threshold THEN w.left_child ELSE w.right_child END
+    WHERE w.feature >= 0)"""
+
+PREDICTION_AGREEMENT_SQL = f"""WITH RECURSIVE {_CURATED},
+chosen AS (
+    SELECT model_id, 'a' AS role FROM models WHERE status = 'active' AND dataset = 'cell_nuclei' AND model_kind = 'forest'
+    UNION ALL
+    SELECT model_id, 'b' AS role FROM models WHERE status = 'active' AND dataset = 'cell_nuclei' AND model_kind = 'tree'),
+{_ROW_WALK},
+leaves AS (SELECT row_key, role, truth, tree_id, label FROM walk WHERE feature < 0),
+votes AS (SELECT row_key, role, truth, label, count(*) AS v FROM leaves GROUP BY ALL),
+pred AS (
+    SELECT row_key, role, truth, label FROM (
+        SELECT *, row_number() OVER (PARTITION BY row_key, role ORDER BY v DESC, label) AS rn FROM votes) WHERE rn = 1),
+per_row AS (
+    SELECT c.row_key, c.label AS truth, a.label AS pa, b.label AS pb FROM clean c
+    LEFT JOIN (SELECT * FROM pred WHERE role = 'a') a USING (row_key)
+    LEFT JOIN (SELECT * FROM pred WHERE role = 'b') b USING (row_key)
+    WHERE c.dataset = 'cell_nuclei')
+SELECT count(*) AS n_rows, count(*) FILTER (WHERE pa IS DISTINCT FROM pb) AS n_disagree,
+       coalesce(CAST(count(*) FILTER (WHERE pa = truth) AS DOUBLE) / nullif(CAST(count(*) AS DOUBLE), 0), 0.0) AS accuracy_a,
+       coalesce(CAST(count(*) FILTER (WHERE pb = truth) AS DOUBLE) / nullif(CAST(count(*) AS DOUBLE), 0), 0.0) AS accuracy_b
+FROM per_row"""
+
+NODE_OCCUPANCY_SQL = f"""WITH RECURSIVE {_CURATED},
+chosen AS (SELECT model_id, 'a' AS role FROM models WHERE status = 'active' AND dataset = 'terrain_cover' AND model_kind = 'forest'),
+{_ROW_WALK},
+counts AS (SELECT tree_id, node_id, truth AS label, count(*) AS c FROM walk GROUP BY ALL),
+stats AS (
+    SELECT tree_id, node_id, label, CAST(sum(c) OVER (PARTITION BY tree_id, node_id) AS BIGINT) AS n,
+           CAST(sum(c * c) OVER (PARTITION BY tree_id, node_id) AS BIGINT) AS s2,
+           row_number() OVER (PARTITION BY tree_id, node_id ORDER BY c DESC, label) AS rn
+    FROM counts)
+SELECT CAST(t.tree_id AS INTEGER) AS tree_id, CAST(t.node_id AS INTEGER) AS node_id, coalesce(s.n, 0) AS n_rows,
+       coalesce(1.0 - CAST(s.s2 AS DOUBLE) / (CAST(s.n AS DOUBLE) * CAST(s.n AS DOUBLE)), 0.0) AS gini,
+       CAST(s.label AS INTEGER) AS label, CAST(t.label AS INTEGER) AS stored_label
+FROM tree_nodes t LEFT JOIN (SELECT * FROM stats WHERE rn = 1) s USING (tree_id, node_id)
+WHERE t.model_id IN (SELECT model_id FROM chosen)"""
+
+STATEMENTS.update(
+    {
+        "load_labeled_csv": LOAD_LABELED_CSV_SQL,
+        "filter_well_formed_lines": FILTER_WELL_FORMED_LINES_SQL,
+        "prediction_agreement": PREDICTION_AGREEMENT_SQL,
+        "node_occupancy": NODE_OCCUPANCY_SQL,
+    }
+)
