@@ -36,7 +36,7 @@ from canopy.functions.hashing import keyed_hash
 from canopy.operators.binning import N_BINS, bin_of, edge_arrays
 from canopy.operators.splits import PLAIN_WINDOW_MAX_ROWS, best_per, split_candidates
 from canopy.operators.stats import group_stats
-from canopy.plans.session import BROADCAST_MAX_ROWS, cut_lineage, materialise
+from canopy.plans.session import BROADCAST_MAX_ROWS, checkpointed, cut_lineage, materialised
 
 NODE_COLUMNS = [
     "tree_id",
@@ -126,7 +126,7 @@ def grow(
     )
     edge_arr = F.broadcast(cut_lineage(edge_arrays(edges, keys))) if edges is not None else None
 
-    current = cut_lineage(prepare_rows(rows, keys, params, edges, n_bins))
+    current, n_current = checkpointed(prepare_rows(rows, keys, params, edges, n_bins))
     levels: list[DataFrame] = []
     depth = 0
     while True:
@@ -231,9 +231,9 @@ def grow(
         previous = current
         depth += 1
         if depth % CHECKPOINT_EVERY == 0:
-            current = cut_lineage(routed)
+            current, n_current = checkpointed(routed)
         else:
-            current = materialise(routed)
+            current, n_current = materialised(routed, rows_hint=n_current)
         previous.unpersist()
 
     out = levels[0]

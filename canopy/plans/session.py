@@ -40,22 +40,51 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/canopy-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def checkpointed(df: DataFrame) -> tuple[DataFrame, int]:
+    """``cut_lineage`` that also returns the row count it computed on the way."""
+    if checkpoint_dir(df.sparkSession) is None:
+        return materialised(df)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.count()
+    out = cached.coalesce(partitions_for(n)).checkpoint(eager=True)
+    cached.unpersist()
+    return out, n
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` and cut its lineage with a reliable checkpoint when a checkpoint dir is set.
 
-    The rows are cached first, so the checkpoint write reads them from the
-    cache instead of computing the plan a second time.
+    The rows are cached and counted first, so the checkpoint write reads them
+    from the cache instead of computing the plan again, and the checkpoint
+    keeps only the partitions its row count calls for (``partitions_for``).
     """
-    if checkpoint_dir(df.sparkSession) is None:
-        return materialise(df)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    return checkpointed(df)[0]
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Persist ``df`` in memory and on disk and compute it now."""
+def materialised(df: DataFrame, rows_hint: int | None = None) -> tuple[DataFrame, int]:
+    """Persist ``df`` in memory and on disk and compute it now; returns it with its row count.
+
+    ``rows_hint``, an upper bound of the row count known beforehand, lets the
+    table drop partitions it will not fill before it is computed.
+    """
+    if rows_hint is not None:
+        df = df.coalesce(partitions_for(rows_hint))
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    return out, out.count()
+
+
+def materialise(df: DataFrame, rows_hint: int | None = None) -> DataFrame:
+    """Persist ``df`` in memory and on disk and compute it now."""
+    return materialised(df, rows_hint)[0]
+
+
+# Cached tables keep about this many rows per partition at most. Below it, a
+# table of per-node statistics or a routed training table that has mostly
+# reached leaves would otherwise keep one (mostly empty) partition per shuffle
+# partition, and every later stage would launch a task for each of them.
+# Coalescing never raises a partition count, so large tables keep theirs.
+ROWS_PER_PARTITION = 500_000
+
+
+def partitions_for(n_rows: int) -> int:
+    return max(1, -(-int(n_rows) // ROWS_PER_PARTITION))
