@@ -17,6 +17,7 @@ from canopy.functions.columns import value_chunk
 from canopy.operators.ranking import chunked_cumsum
 from canopy.operators.splits import best_per, root_inputs, split_candidates
 from canopy.operators.stats import explode_features
+from canopy.plans.session import broadcast_if_small
 
 N_BINS = 32
 MIN_RANGE = 1e-12
@@ -65,7 +66,7 @@ def bin_of(value, edges_of_feature):
 def with_bins(rows: DataFrame, edges: DataFrame, n_bins: int = N_BINS, keys: Sequence[str] = ("dataset",)) -> DataFrame:
     """Adds ``bins ARRAY<INT>`` to each row from its group's edges (broadcast: groups x features x bins)."""
     keys = list(keys)
-    arr = F.broadcast(edge_arrays(edges, keys))
+    arr = broadcast_if_small(edge_arrays(edges, keys))
     return rows.join(arr, keys).withColumn(
         "bins", F.transform("features", lambda x, i: bin_of(x, F.get(F.col("edges"), i)))
     ).drop("edges")
@@ -103,7 +104,7 @@ HIST_COLUMNS = ["feature", "bin", "threshold", "n_left", "n_right", "gain"]
 
 
 def attach_edge(c: DataFrame, edges: DataFrame) -> DataFrame:
-    return c.join(F.broadcast(edges.withColumnRenamed("upper_edge", "threshold")), ["dataset", "feature", "bin"])
+    return c.join(broadcast_if_small(edges.withColumnRenamed("upper_edge", "threshold")), ["dataset", "feature", "bin"])
 
 
 def histogram_split_candidates(clean: DataFrame, min_leaf: int = 1, n_bins: int = N_BINS) -> DataFrame:

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from canopy.functions.hashing import HASH_BITS
 
-RANK_BUCKET_BITS = 12
+# 2**20 buckets per group: a group of 10**11 rows ranks about 10**5 rows per window task,
+# and the offsets window of a group holds at most 2**20 bucket counts.
+RANK_BUCKET_BITS = 20
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], hash_col: str, tie_col: str, bits: int = RANK_BUCKET_BITS) -> DataFrame:

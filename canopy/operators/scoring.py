@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from canopy.plans.session import broadcast_if_small
+
 # Packed models are broadcast up to this many nodes in total; the node table
 # is a model store, not data, but its size is still checked before broadcasting.
 BROADCAST_MAX_NODES = 4_000_000
@@ -188,9 +190,9 @@ def batch_score(requests: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def predict_with_model(requests: DataFrame, model: DataFrame, nodes: DataFrame) -> DataFrame:
     """Requests of the one-row ``model`` (model_id), scored: request_id, walks, prediction, votes, bad."""
-    mine = requests.join(F.broadcast(model.select("model_id")), "model_id")
-    mine = unique_requests(mine)
-    model_nodes = nodes.join(F.broadcast(model.select("model_id")), "model_id")
+    chosen = broadcast_if_small(model.select("model_id"))
+    mine = unique_requests(requests.join(chosen, "model_id"))
+    model_nodes = nodes.join(chosen, "model_id")
     return score_rows(mine, model_nodes)
 
 

@@ -36,7 +36,7 @@ from canopy.functions.hashing import keyed_hash
 from canopy.operators.binning import N_BINS, bin_of, edge_arrays
 from canopy.operators.splits import PLAIN_WINDOW_MAX_ROWS, best_per, split_candidates
 from canopy.operators.stats import group_stats
-from canopy.plans.session import BROADCAST_MAX_ROWS, checkpointed, cut_lineage, materialised
+from canopy.plans.session import BROADCAST_MAX_ROWS, broadcast_if_small, checkpointed, cut_lineage, materialised
 
 NODE_COLUMNS = [
     "tree_id",
@@ -75,12 +75,12 @@ def allowed_features(n_features, k, seed, tree_id, node_id):
     return F.when(k >= n_features, every).otherwise(F.array_sort(drawn))
 
 
-def prepare_rows(rows: DataFrame, keys: list[str], params: DataFrame, edges: DataFrame | None, n_bins: int) -> DataFrame:
+def prepare_rows(rows: DataFrame, keys: list[str], params: DataFrame, edges: DataFrame | None, n_bins: int, n_groups: int | None = None) -> DataFrame:
     """Training rows with ``vals``: feature values (exact groups) or bin ids (histogram groups), as doubles."""
-    r = rows.join(F.broadcast(params.select(*keys, "method")), keys)
+    r = rows.join(broadcast_if_small(params.select(*keys, "method"), n_groups), keys)
     as_double = F.transform("features", lambda x: x.cast("double"))
     if edges is not None:
-        r = r.join(F.broadcast(edge_arrays(edges, keys)), keys, "left")
+        r = r.join(broadcast_if_small(edge_arrays(edges, keys), n_groups), keys, "left")
         binned = F.transform("features", lambda x, i: bin_of(x, F.get(F.col("edges"), i)).cast("double"))
         vals = F.when(F.col("method") == "histogram", binned).otherwise(as_double)
     else:
@@ -101,6 +101,7 @@ def grow(
     params: DataFrame,
     edges: DataFrame | None = None,
     n_bins: int = N_BINS,
+    n_groups: int | None = None,
 ) -> DataFrame:
     """Node tables of all trees: keys..., tree_id, node_id, depth, feature, threshold, children, label, gini, sample_count, is_leaf.
 
@@ -124,15 +125,18 @@ def grow(
             F.col("method"),
         )
     )
-    edge_arr = F.broadcast(cut_lineage(edge_arrays(edges, keys))) if edges is not None else None
+    n_groups = params.count() if n_groups is None else n_groups
+    # One row per fit group: the parameter and edge tables are as small as the list of fits.
+    edge_arr = broadcast_if_small(cut_lineage(edge_arrays(edges, keys)), n_groups) if edges is not None else None
+    params_side = broadcast_if_small(params, n_groups)
 
-    current, n_current = checkpointed(prepare_rows(rows, keys, params, edges, n_bins))
+    current, n_current = checkpointed(prepare_rows(rows, keys, params, edges, n_bins, n_groups))
     levels: list[DataFrame] = []
     depth = 0
     while True:
         stop = (F.col("n_classes") == 1) | (F.col("n") < 2 * F.col("min_leaf")) | (F.col("max_depth") <= depth)
         stats = cut_lineage(
-            group_stats(current, node_keys, "weight").join(F.broadcast(params), keys).withColumn("stop", stop)
+            group_stats(current, node_keys, "weight").join(params_side, keys).withColumn("stop", stop)
         )
         summary = stats.agg(
             F.count_if(~F.col("stop")).alias("n_open"), F.max(F.when(~F.col("stop"), F.col("n"))).alias("max_n")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from canopy.operators.binning import N_BINS, uniform_bin_edges
 from canopy.operators.sampling import bootstrap_weights
 from canopy.operators.training import grow
-from canopy.plans.session import cut_lineage
+from canopy.plans.session import broadcast_if_small, cut_lineage
 
 KINDS = ("tree", "bagging", "forest")
 METHODS = ("exact", "histogram")
@@ -87,20 +87,21 @@ def fit_groups(
             F.col("n_bins").cast("int").alias("n_bins"),
         )
     )
-    single = params.where(F.col("model_kind") == "tree").select(*keys)
-    rows_single = clean.join(F.broadcast(single), keys).select(
+    n_groups = params.count()
+    single = broadcast_if_small(params.where(F.col("model_kind") == "tree").select(*keys), n_groups)
+    rows_single = clean.join(single, keys).select(
         *keys, F.lit(0).alias("tree_id"), "features", "label", F.lit(1).cast("bigint").alias("weight")
     )
     bag = params.where(F.col("model_kind") != "tree").select(*keys, "n_trees", "seed")
-    members = clean.join(F.broadcast(bag), keys)
+    members = clean.join(broadcast_if_small(bag, n_groups), keys)
     rows_bag = bootstrap_weights(members, n_trees="n_trees", seed="seed", keys=keys).select(
         *keys, "tree_id", "features", "label", "weight"
     )
     rows = rows_single.unionByName(rows_bag)
 
     hist = params.where(F.col("method") == "histogram").select(*keys, "n_bins")
-    edges = uniform_bin_edges(clean.join(F.broadcast(hist), keys), F.col("n_bins"), keys)
-    nodes = grow(rows, keys, params, edges)
+    edges = uniform_bin_edges(clean.join(broadcast_if_small(hist, n_groups), keys), F.col("n_bins"), keys)
+    nodes = grow(rows, keys, params, edges, n_groups=n_groups)
     params.unpersist()
     clean.unpersist()
     return nodes

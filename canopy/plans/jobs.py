@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from canopy.operators import binning, curate, models, outcomes, sampling, scoring, splits, stats
 from canopy.plans import evaluation, fitting
 from canopy.sources import csv_lines
-from canopy.plans.session import cut_lineage
+from canopy.plans.session import broadcast_if_small, cut_lineage
 from canopy.sources.tables import path_exists, read_table
 
 DEFAULT_DATASET = "cell_nuclei"
@@ -483,7 +483,7 @@ def export_labeled_csv(
     codes = stats.encode_labels(rows).select("dataset", "label", "code")
     if max_rows is not None:
         rows = sampling.cap_rows(rows, max_rows, seed)
-    coded = rows.join(F.broadcast(codes), ["dataset", "label"])
+    coded = rows.join(broadcast_if_small(codes), ["dataset", "label"])
     lines = coded.select("row_key", csv_lines.format_line("features", "code", digits).alias("line"))
     if out is not None:
         csv_lines.write_lines(lines, f"{out.rstrip('/')}/csv")

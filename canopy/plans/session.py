@@ -7,12 +7,23 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Frontier tables (one row per open tree node) are broadcast up to this many rows;
 # beyond it the planner's shuffle join (with skew splitting) is used instead.
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def broadcast_if_small(df: DataFrame, n_rows: int | None = None, limit: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when its row count (given, or counted now) is within ``limit``.
+
+    Above the limit the planner's shuffle join is used instead, with AQE
+    splitting skewed partitions. Count only small or persisted tables here.
+    """
+    n = df.count() if n_rows is None else n_rows
+    return F.broadcast(df) if n <= limit else df
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the session names, or None."""
     return spark.sparkContext.getCheckpointDir()

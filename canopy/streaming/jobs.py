@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions.columns import hour_start_utc
 from canopy.operators import binning, curate, outcomes, scoring
-from canopy.plans.session import cut_lineage, work_folder
+from canopy.plans.session import broadcast_if_small, cut_lineage, work_folder
 from canopy.sources import csv_lines
 from canopy.sources.tables import path_exists, read_table
 from canopy.streaming.sources import run_available, stream_table
@@ -250,12 +250,13 @@ def stream_class_histogram(
     )
     widths = cut_lineage(edges.groupBy("dataset").agg((F.max("feature") + 1).cast("int").alias("width")))
     edge_arr = cut_lineage(binning.edge_arrays(edges))
+    edge_side = broadcast_if_small(edge_arr)
     versions, deltas = f"{out}/versions", f"{out}/deltas"
     keys = ["dataset", "row_key"]
 
     def contributions(rows: DataFrame, sign: int) -> DataFrame:
         clean = curate.classify_rows(rows, widths).where(F.col("status") == curate.STATUS_CLEAN)
-        binned = clean.join(F.broadcast(edge_arr), "dataset").select(
+        binned = clean.join(edge_side, "dataset").select(
             "dataset",
             F.col("label").cast("int").alias("label"),
             F.posexplode(F.transform("features", lambda x, i: binning.bin_of(x, F.get(F.col("edges"), i)))).alias("feature", "bin"),
