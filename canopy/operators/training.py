@@ -54,6 +54,11 @@ NODE_COLUMNS = [
 
 CHECKPOINT_EVERY = 4
 
+# The training table explodes every row into one value per allowed feature at
+# each level, so it keeps far fewer rows per partition than the small per-level
+# tables, and never fewer partitions than the cluster has cores.
+TRAIN_ROWS_PER_PARTITION = 20_000
+
 
 def _maybe_broadcast(df: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(df) if n_rows <= BROADCAST_MAX_ROWS else df
@@ -130,7 +135,8 @@ def grow(
     edge_arr = broadcast_if_small(cut_lineage(edge_arrays(edges, keys)), n_groups) if edges is not None else None
     params_side = broadcast_if_small(params, n_groups)
 
-    current, n_current = checkpointed(prepare_rows(rows, keys, params, edges, n_bins, n_groups))
+    spread = dict(rows_per_partition=TRAIN_ROWS_PER_PARTITION, min_partitions=rows.sparkSession.sparkContext.defaultParallelism)
+    current, n_current = checkpointed(prepare_rows(rows, keys, params, edges, n_bins, n_groups), **spread)
     levels: list[DataFrame] = []
     depth = 0
     while True:
@@ -235,9 +241,9 @@ def grow(
         previous = current
         depth += 1
         if depth % CHECKPOINT_EVERY == 0:
-            current, n_current = checkpointed(routed)
+            current, n_current = checkpointed(routed, **spread)
         else:
-            current, n_current = materialised(routed, rows_hint=n_current)
+            current, n_current = materialised(routed, n_current, **spread)
         previous.unpersist()
 
     out = levels[0]

@@ -51,13 +51,13 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/canopy-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df: DataFrame) -> tuple[DataFrame, int]:
+def checkpointed(df: DataFrame, rows_per_partition: int | None = None, min_partitions: int = 1) -> tuple[DataFrame, int]:
     """``cut_lineage`` that also returns the row count it computed on the way."""
     if checkpoint_dir(df.sparkSession) is None:
-        return materialised(df)
+        return materialised(df, None, rows_per_partition, min_partitions)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = cached.count()
-    out = cached.coalesce(partitions_for(n)).checkpoint(eager=True)
+    out = cached.coalesce(partitions_for(n, rows_per_partition, min_partitions)).checkpoint(eager=True)
     cached.unpersist()
     return out, n
 
@@ -72,14 +72,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return checkpointed(df)[0]
 
 
-def materialised(df: DataFrame, rows_hint: int | None = None) -> tuple[DataFrame, int]:
+def materialised(
+    df: DataFrame, rows_hint: int | None = None, rows_per_partition: int | None = None, min_partitions: int = 1
+) -> tuple[DataFrame, int]:
     """Persist ``df`` in memory and on disk and compute it now; returns it with its row count.
 
     ``rows_hint``, an upper bound of the row count known beforehand, lets the
     table drop partitions it will not fill before it is computed.
     """
     if rows_hint is not None:
-        df = df.coalesce(partitions_for(rows_hint))
+        df = df.coalesce(partitions_for(rows_hint, rows_per_partition, min_partitions))
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     return out, out.count()
 
@@ -97,5 +99,6 @@ def materialise(df: DataFrame, rows_hint: int | None = None) -> DataFrame:
 ROWS_PER_PARTITION = 500_000
 
 
-def partitions_for(n_rows: int) -> int:
-    return max(1, -(-int(n_rows) // ROWS_PER_PARTITION))
+def partitions_for(n_rows: int, rows_per_partition: int | None = None, min_partitions: int = 1) -> int:
+    per = rows_per_partition or ROWS_PER_PARTITION
+    return max(1, int(min_partitions), -(-int(n_rows) // per))
