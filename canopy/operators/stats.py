@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.columns import day_utc, gini_from_sums
+from canopy.plans.session import broadcast_if_small, cut_lineage
 
 
 def class_counts(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -105,10 +106,33 @@ def feature_profile(clean: DataFrame) -> DataFrame:
     )
 
 
+# Below this estimate a group's distinct values are counted exactly: there one
+# register collision in the sketch is already more than the allowed 5%, while
+# the exact count stays cheap (at most this many values per group are shuffled).
+EXACT_DISTINCT_BELOW = 10_000
+
+
 def approx_feature_distinct(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct values per (dataset, feature); one sketch per group, no value shuffle."""
+    """Distinct values per (dataset, feature), within 5% of the exact count.
+
+    One HyperLogLog++ sketch per group (1% relative standard deviation, so 5%
+    is five deviations) gives the estimate in a single pass with no value
+    shuffle. Groups estimated below EXACT_DISTINCT_BELOW are then counted
+    exactly from their distinct values, pre-aggregated before the shuffle.
+    """
     long = explode_features(clean, ["dataset"])
-    return long.groupBy("dataset", "feature").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
+    est = cut_lineage(long.groupBy("dataset", "feature").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct")))
+    small = est.where(F.col("approx_distinct") < EXACT_DISTINCT_BELOW).select("dataset", "feature")
+    exact = (
+        long.join(broadcast_if_small(small), ["dataset", "feature"], "left_semi")
+        .select("dataset", "feature", "value")
+        .distinct()
+        .groupBy("dataset", "feature")
+        .agg(F.count("*").alias("exact"))
+    )
+    return est.join(exact, ["dataset", "feature"], "left").select(
+        "dataset", "feature", F.coalesce(F.col("exact"), F.col("approx_distinct")).cast("bigint").alias("approx_distinct")
+    )
 
 
 def class_distribution_daily(curated_with_time: DataFrame) -> DataFrame:

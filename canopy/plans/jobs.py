@@ -314,7 +314,8 @@ def train_and_publish_model(
     )
     if out is not None:
         row = cut_lineage(row)
-        _write(nodes, out, "tree_nodes_new")
+        # Node and scoring tables carry the new model_id, so appending keeps every published model.
+        nodes.write.mode("append").parquet(f"{out.rstrip('/')}/tree_nodes")
         table.write.mode("append").parquet(f"{out.rstrip('/')}/scoring_tables")
         row.write.mode("append").parquet(f"{out.rstrip('/')}/registry")
     return row
