@@ -25,12 +25,14 @@ METHODS = ("exact", "histogram")
 def subset_size(feature_subset: Column, n_features: Column, kind: Column) -> Column:
     """Features per node: 'all' -> F; 'sqrt' -> max(1, floor(sqrt(F))); an integer k -> k (k >= F means all).
 
-    A forest with no stated subset uses 'sqrt'; a tree or bagging uses all features.
+    Bagging always uses all features. A forest with no stated subset uses
+    'sqrt'; a tree uses all features.
     """
     sqrt_k = F.greatest(F.lit(1), F.floor(F.sqrt(n_features.cast("double"))).cast("int"))
     as_int = feature_subset.try_cast("int")
     return (
-        F.when(feature_subset == "all", n_features)
+        F.when(kind == "bagging", n_features)
+        .when(feature_subset == "all", n_features)
         .when(feature_subset == "sqrt", sqrt_k)
         .when(as_int.isNotNull() & (as_int > 0), F.least(as_int, n_features))
         .when(kind == "forest", sqrt_k)

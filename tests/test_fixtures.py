@@ -200,3 +200,9 @@ def test_gain_law_matches_formula(spark):
         want = g(ys) - len(left) / n * g(left) - len(right) / n * g(right)
         assert math.isclose(r["gain"], want, abs_tol=1e-12)
         assert (r["n_left"], r["n_right"]) == (len(left), len(right))
+
+
+def test_bagging_uses_all_features(spark):
+    df = spark.createDataFrame([("sqrt", 16, "bagging"), ("3", 16, "bagging"), ("3", 16, "forest")], "s string, f int, kind string")
+    got = [r["k"] for r in df.select(fitting.subset_size(F.col("s"), F.col("f"), F.col("kind")).alias("k")).collect()]
+    assert got == [16, 16, 3]
