@@ -18,10 +18,13 @@ def broadcast_if_small(df: DataFrame, n_rows: int | None = None, limit: int = BR
     """``df`` with a broadcast hint when its row count (given, or counted now) is within ``limit``.
 
     Above the limit the planner's shuffle join is used instead, with AQE
-    splitting skewed partitions. Count only small or persisted tables here.
+    splitting skewed partitions. A table counted here is cached first, so the
+    count computes it once and the join reads it from the cache.
     """
-    n = df.count() if n_rows is None else n_rows
-    return F.broadcast(df) if n <= limit else df
+    if n_rows is None:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        n_rows = df.count()
+    return F.broadcast(df) if n_rows <= limit else df
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
