@@ -36,7 +36,7 @@ from canopy.functions.hashing import keyed_hash
 from canopy.operators.binning import N_BINS, bin_of, edge_arrays
 from canopy.operators.splits import PLAIN_WINDOW_MAX_ROWS, best_per, split_candidates
 from canopy.operators.stats import group_stats
-from canopy.plans.session import BROADCAST_MAX_ROWS, broadcast_if_small, checkpointed, cut_lineage, materialised
+from canopy.plans.session import BROADCAST_MAX_ROWS, broadcast_if_small, checkpointed, cut_lineage, data_spread, materialised
 
 NODE_COLUMNS = [
     "tree_id",
@@ -54,11 +54,6 @@ NODE_COLUMNS = [
 
 CHECKPOINT_EVERY = 4
 
-# The training table explodes every row into one value per allowed feature at
-# each level, so it keeps far fewer rows per partition than the small per-level
-# tables, and never fewer partitions than the cluster has cores.
-TRAIN_ROWS_PER_PARTITION = 20_000
-
 
 def _maybe_broadcast(df: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(df) if n_rows <= BROADCAST_MAX_ROWS else df
@@ -135,7 +130,8 @@ def grow(
     edge_arr = broadcast_if_small(cut_lineage(edge_arrays(edges, keys)), n_groups) if edges is not None else None
     params_side = broadcast_if_small(params, n_groups)
 
-    spread = dict(rows_per_partition=TRAIN_ROWS_PER_PARTITION, min_partitions=rows.sparkSession.sparkContext.defaultParallelism)
+    # The training table is exploded into one value per allowed feature at every level.
+    spread = data_spread(rows.sparkSession)
     current, n_current = checkpointed(prepare_rows(rows, keys, params, edges, n_bins, n_groups), **spread)
     levels: list[DataFrame] = []
     depth = 0

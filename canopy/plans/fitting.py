@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from canopy.operators.binning import N_BINS, uniform_bin_edges
 from canopy.operators.sampling import bootstrap_weights
 from canopy.operators.training import grow
-from canopy.plans.session import broadcast_if_small, cut_lineage
+from canopy.plans.session import broadcast_if_small, cut_data, cut_lineage
 
 KINDS = ("tree", "bagging", "forest")
 METHODS = ("exact", "histogram")
@@ -72,7 +72,7 @@ def fit_groups(
     if "n_bins" not in specs.columns:
         specs = specs.withColumn("n_bins", F.lit(n_bins))
     # The rows feed widths, bin edges, bootstrap draws and the training table: compute them once.
-    clean = cut_lineage(clean.select(*keys, "row_key", "features", "label"))
+    clean = cut_data(clean.select(*keys, "row_key", "features", "label"))
     widths = clean.groupBy(*keys).agg(F.max(F.size("features")).cast("int").alias("n_features"))
     specs = specs.join(widths, keys)
     params = cut_lineage(

@@ -102,6 +102,21 @@ def materialise(df: DataFrame, rows_hint: int | None = None) -> DataFrame:
 ROWS_PER_PARTITION = 500_000
 
 
+# Tables of feature rows that training explodes into one value per feature keep
+# far fewer rows per partition, and never fewer partitions than the cluster has cores.
+DATA_ROWS_PER_PARTITION = 20_000
+
+
+def data_spread(spark: SparkSession) -> dict:
+    """Partitioning arguments for ``checkpointed``/``materialised`` on tables of feature rows."""
+    return {"rows_per_partition": DATA_ROWS_PER_PARTITION, "min_partitions": spark.sparkContext.defaultParallelism}
+
+
+def cut_data(df: DataFrame) -> DataFrame:
+    """``cut_lineage`` for a table of feature rows: keeps the partitions its downstream work needs."""
+    return checkpointed(df, **data_spread(df.sparkSession))[0]
+
+
 def partitions_for(n_rows: int, rows_per_partition: int | None = None, min_partitions: int = 1) -> int:
     per = rows_per_partition or ROWS_PER_PARTITION
     return max(1, int(min_partitions), -(-int(n_rows) // per))
