@@ -82,11 +82,11 @@ def write_curated(examples: DataFrame, clean_path: str, quarantine_path: str) ->
     """Write the clean and quarantined tables. Rewriting from the same input gives the same tables."""
     cur = curate(examples)
     cur.where(F.col("status") == STATUS_CLEAN).select("dataset", "row_key", "features", "label").write.mode(
-        "overwrite"
+        "errorifexists"
     ).partitionBy("dataset").parquet(clean_path)
     cur.where(F.col("status") != STATUS_CLEAN).select(
         "dataset", "row_key", "example_id", "features", "label", F.col("status").alias("reason")
-    ).write.mode("overwrite").parquet(quarantine_path)
+    ).write.mode("errorifexists").parquet(quarantine_path)
 
 
 def validate_examples(examples: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ Each job takes a SparkSession and the folder holding the Parquet tables
 (``examples``, ``raw_lines``, ``models``, ``tree_nodes``, ``score_requests``,
 ``outcomes``, ``run_configs``), returns its result as a DataFrame, and, when
 given ``out`` (a folder on shared storage), also writes the tables it
-publishes there. Parameters keep the defaults stated in each docstring.
+publishes there. Published folders are never replaced: a job fails rather
+than delete an existing table, so give each run its own ``out``. Parameters
+keep the defaults stated in each docstring.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ SCORED_DATASET = "terrain_cover"
 def _write(df: DataFrame, out: str | None, name: str, partition_by: str | None = None) -> None:
     if out is None:
         return
-    w = df.write.mode("overwrite")
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(f"{out.rstrip('/')}/{name}")

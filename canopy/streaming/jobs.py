@@ -10,14 +10,20 @@ Two exactly-once patterns are used:
 
 * a stateless or deduplicating stream written to a Parquet file sink, whose
   commit log makes every micro-batch land once;
-* ``foreachBatch`` writing each micro-batch to its own ``batch_id`` partition
-  with dynamic overwrite, so a replayed batch replaces its own output. Keyed
-  tables read such a log merge-on-read: the latest version per key, or the sum
-  of per-batch deltas.
+* ``foreachBatch`` appending each micro-batch under its ``batch_id`` with an
+  attempt id, then recording the attempt in a commit table. Readers take one
+  committed attempt per batch, so a batch replayed after a failure is counted
+  once and nothing is ever deleted. Keyed tables read such a log
+  merge-on-read: the latest version per key, or the sum of per-batch deltas.
+
+Tables rebuilt at the end of a run are written to a fresh folder under
+``out``/runs, and the returned DataFrame reads that folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,20 +52,36 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's rows under ``batch_id=<id>``, replacing a previous attempt of the same batch."""
+    """Append one micro-batch's rows under ``batch_id=<id>`` with a fresh attempt id, then commit the attempt."""
+    attempt = uuid.uuid4().hex
     (
         df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .withColumn("attempt", F.lit(attempt))
+        .write.mode("append")
         .partitionBy("batch_id", *partition_by)
         .parquet(path)
     )
+    df.sparkSession.createDataFrame([(int(batch_id), attempt)], "batch_id bigint, attempt string").write.mode("append").parquet(
+        f"{path}_commits"
+    )
 
 
-def _log_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, path):
+def read_committed(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of one committed attempt per batch (the smallest attempt id), or None before the first commit."""
+    if not path_exists(spark, f"{path}_commits"):
         return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    chosen = spark.read.parquet(f"{path}_commits").groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return spark.read.parquet(path).join(broadcast_if_small(chosen), ["batch_id", "attempt"]).drop("attempt")
+
+
+def _log_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    log = read_committed(spark, path)
+    return None if log is None else log.where(F.col("batch_id") < batch_id)
+
+
+def _run_folder(out: str, name: str) -> str:
+    """A fresh folder for a table rebuilt by this run."""
+    return f"{out}/runs/{uuid.uuid4().hex[:12]}/{name}"
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
@@ -71,7 +93,7 @@ def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
 def _fixed_table(spark: SparkSession, path: str, build) -> DataFrame:
     """A table computed once before the stream starts and reused on every restart."""
     if not path_exists(spark, path):
-        build().write.mode("overwrite").parquet(path)
+        build().write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -131,11 +153,11 @@ def stream_prediction_counts(spark: SparkSession, folder: str, out: str | None =
         write_batch(counts, deltas, batch_id)
 
     run_available(scored.writeStream.foreachBatch(add_counts), f"{out}/_progress/counts")
-    if not path_exists(spark, deltas):
+    log = read_committed(spark, deltas)
+    if log is None:
         return spark.createDataFrame([], "model_id bigint, window_start timestamp, prediction int, n bigint")
     return (
-        spark.read.parquet(deltas)
-        .groupBy("model_id", "window_start", "prediction")
+        log.groupBy("model_id", "window_start", "prediction")
         .agg(F.sum("n").cast("bigint").alias("n"))
     )
 
@@ -184,8 +206,9 @@ def stream_accuracy_monitor(spark: SparkSession, folder: str, out: str | None =
     )
     truth = outcomes.latest_outcome(counted.dropDuplicates(["outcome_id"]))
     daily = outcomes.accuracy_monitor_daily(outcomes.scored_with_truth(scored_all, truth))
-    daily.write.mode("overwrite").parquet(f"{out}/daily")
-    return spark.read.parquet(f"{out}/daily")
+    daily_path = _run_folder(out, "daily")
+    daily.write.parquet(daily_path)
+    return spark.read.parquet(daily_path)
 
 
 # ---------------------------------------------------------------- curation streams
@@ -217,15 +240,16 @@ def stream_curate_examples(
         write_batch(curate.latest_versions(batch), versions, batch_id)
 
     run_available(stream_table(spark, folder, "examples", max_files_per_trigger).writeStream.foreachBatch(merge), f"{out}/_progress/versions")
-    current = curate.latest_versions(spark.read.parquet(versions).drop("batch_id"))
+    current = curate.latest_versions(read_committed(spark, versions).drop("batch_id"))
     table = cut_lineage(
         curate.classify_rows(current, widths).withColumn("n_features", F.when(F.col("features").isNotNull(), F.size("features")).cast("int"))
     )
     clean = table.where(F.col("status") == curate.STATUS_CLEAN)
-    clean.select("dataset", "row_key", "features", F.col("label").cast("int")).write.mode("overwrite").partitionBy("dataset").parquet(f"{out}/clean")
+    published = _run_folder(out, "")
+    clean.select("dataset", "row_key", "features", F.col("label").cast("int")).write.partitionBy("dataset").parquet(f"{published}clean")
     table.where(F.col("status") != curate.STATUS_CLEAN).select(
         "dataset", "row_key", "example_id", "features", "label", F.col("status").alias("reason")
-    ).write.mode("overwrite").parquet(f"{out}/quarantine")
+    ).write.parquet(f"{published}quarantine")
     return table.select("dataset", "row_key", "example_id", "status", F.col("label").cast("int"), "n_features")
 
 
@@ -288,11 +312,11 @@ def stream_class_histogram(
         winners.unpersist()
 
     run_available(stream_table(spark, folder, "examples", max_files_per_trigger).writeStream.foreachBatch(merge), f"{out}/_progress/histogram")
-    if not path_exists(spark, deltas):
+    log = read_committed(spark, deltas)
+    if log is None:
         return spark.createDataFrame([], "dataset string, feature int, bin int, label int, n bigint")
     return (
-        spark.read.parquet(deltas)
-        .groupBy("dataset", "feature", "bin", "label")
+        log.groupBy("dataset", "feature", "bin", "label")
         .agg(F.sum("n").cast("bigint").alias("n"))
         .where(F.col("n") > 0)
     )
@@ -310,7 +334,8 @@ def stream_load_labeled_csv(spark: SparkSession, folder: str, out: str | None =
     prepared rows under its batch_id. A file's current outcome is the one from
     the last batch that touched it, so a file that grows is re-judged, and a
     replayed batch replaces its own rows: no file is reported twice and no
-    prepared row is written twice. Prepared rows are under ``out``/prepared.
+    prepared row is written twice. The prepared rows of each file's current
+    outcome are written to a fresh folder under ``out``/runs after each run.
     """
     out = _out(spark, out, "stream-csv")
     lines_log, reports, prepared_log = f"{out}/lines", f"{out}/reports", f"{out}/prepared"
@@ -322,7 +347,7 @@ def stream_load_labeled_csv(spark: SparkSession, folder: str, out: str | None =
         touched = cut_lineage(lines.select("file_name", "file_bucket").distinct())
         buckets = [int(r[0]) for r in touched.select("file_bucket").distinct().collect()]
         history = (
-            spark_.read.parquet(lines_log)
+            read_committed(spark_, lines_log)
             .where((F.col("batch_id") <= batch_id) & F.col("file_bucket").isin(buckets))
             .join(touched.select("file_name"), "file_name", "left_semi")
         )
@@ -332,11 +357,12 @@ def stream_load_labeled_csv(spark: SparkSession, folder: str, out: str | None =
         touched.unpersist()
 
     run_available(stream_table(spark, folder, "raw_lines", max_files_per_trigger).writeStream.foreachBatch(ingest), f"{out}/_progress/lines")
-    if not path_exists(spark, reports):
+    report_log = read_committed(spark, reports)
+    if report_log is None:
         return spark.createDataFrame([], "file_name string, ok boolean, n_rows bigint, n_features int, first_bad_line bigint")
-    report_log = spark.read.parquet(reports)
     current = latest_per_key(report_log, ["file_name"])
     last = report_log.groupBy("file_name").agg(F.max("batch_id").alias("batch_id"))
-    if path_exists(spark, prepared_log):
-        spark.read.parquet(prepared_log).join(last, ["file_name", "batch_id"]).drop("batch_id").write.mode("overwrite").parquet(f"{out}/prepared_current")
+    prepared = read_committed(spark, prepared_log)
+    if prepared is not None:
+        prepared.join(last, ["file_name", "batch_id"]).drop("batch_id").write.parquet(_run_folder(out, "prepared"))
     return current.select(*csv_lines.REPORT_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 from collections import Counter
@@ -117,7 +118,8 @@ def test_stream_load_labeled_csv_restart(spark, parted, scratch):
     got = _restarted(spark, parted, streams.stream_load_labeled_csv, scratch)
     want = jobs.load_labeled_csv(spark, full, out=os.path.join(scratch, "batch"))
     assert _rows(got, want.columns) == _rows(want)
-    prepared = spark.read.parquet(os.path.join(out, "prepared_current"))
+    runs = sorted(glob.glob(os.path.join(out, "runs", "*", "prepared")), key=os.path.getmtime)
+    prepared = spark.read.parquet(runs[-1])
     batch_prepared = spark.read.parquet(os.path.join(scratch, "batch", "prepared"))
     assert _rows(prepared, batch_prepared.columns) == _rows(batch_prepared)
 
@@ -136,3 +138,13 @@ def test_stream_accuracy_monitor_counts_only_bounded_outcomes(spark, parted, scr
     scored = jobs.batch_scores(spark, full).join(req.select("request_id", "requested_at"), "request_id")
     want = outcomes.accuracy_monitor_daily(outcomes.scored_with_truth(scored, truth))
     assert _rows(got, want.columns) == _rows(want)
+
+
+def test_replayed_batch_is_read_once(spark, scratch):
+    path = os.path.join(scratch, "log")
+    batch = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    streams.write_batch(batch, path, 0)
+    streams.write_batch(batch, path, 0)
+    streams.write_batch(batch.limit(1), path, 1)
+    log = streams.read_committed(spark, path)
+    assert sorted((r["batch_id"], r["k"]) for r in log.collect()) == [(0, 1), (0, 2), (1, 1)]
