@@ -7,9 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import bpe, language_id, packing, quality_trees, simhash, suffix_dedup
+from canopy.llm import (
+    bpe,
+    embedding_dedup,
+    host_reputation,
+    language_id,
+    packing,
+    quality_trees,
+    simhash,
+    suffix_dedup,
+    weak_supervision,
+)
 from canopy.llm.texts import in_holdout
 
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -52,3 +64,23 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None
 def byte_vocabulary(tokenizer_dir: str | None = None) -> str:
     """The byte-level vocabulary's merge ranks, which give the same ids as its tokenizer file."""
     return f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on every page's url, by rule or by the reputation of its host.
+
+    The number in a url's path names the document that the page shows; its labels tell whether the page was good.
+    """
+    labels = _table(spark, folder, "labels")
+    outcomes = labels.select(F.col("doc_id").alias("outcome_id"), ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+    return host_reputation.judge_urls(_table(spark, folder, "pages"), outcomes, URL_RULES)
+
+
+def documents_by_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document, and whether rules weighed by their estimated accuracy keep it."""
+    return weak_supervision.judge_quality(_table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors of equal labels linked by a cosine of at least 0.98."""
+    return embedding_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"))

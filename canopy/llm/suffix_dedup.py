@@ -88,10 +88,26 @@ def _segment_table(docs: DataFrame, length: int) -> DataFrame:
                     raw = piece.tobytes()
                     spans = zip(start.tolist(), (start + n + length - 1).tolist(), strict=True)
                     content = np.fromiter((xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in spans), np.uint64, len(start))
-                    columns = [anchor.view(np.int64), content.view(np.int64), ids[lo + row], start - bounds[row] + shift, n.astype(np.int32)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "content", "doc_id", "start", "n"])
+                    doc, start = ids[lo + row], start - bounds[row] + shift
+                    known = _later_here(anchor, content, doc, start)
+                    # What is decided here needs no neighbours, so a hot anchor's copies spread over all tasks.
+                    anchor = np.where(known, content ^ (doc * 2654435761 + start).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), anchor)
+                    columns = [anchor.view(np.int64), content.view(np.int64), doc, start, n.astype(np.int32), known]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "content", "doc_id", "start", "n", "known"])
 
-    return docs.mapInArrow(run, "anchor bigint, content bigint, doc_id bigint, start bigint, n int")
+    return docs.mapInArrow(run, "anchor bigint, content bigint, doc_id bigint, start bigint, n int, known boolean")
+
+
+def _later_here(anchor: np.ndarray, content: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Marks segments of which these rows hold an earlier copy."""
+    order = np.lexsort((start, doc, content, anchor))
+    a, c = anchor[order], content[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (a[1:] != a[:-1]) | (c[1:] != c[:-1])
+    first = order[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(order) else order
+    later = np.zeros(len(order), bool)
+    later[order] = (doc[order] != doc[first]) | (start[order] != start[first])
+    return later
 
 
 def _pieces(data: np.ndarray, offsets: np.ndarray, length: int, most: int = 12_000_000) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -272,9 +288,9 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     occurrences = Window.partitionBy("anchor", "content").orderBy("doc_id", "start")
     group = Window.partitionBy("anchor")
-    found = _segment_table(docs, length).withColumn("later", F.rank().over(occurrences) > 1)
+    found = _segment_table(docs, length).withColumn("later", F.col("known") | (F.rank().over(occurrences) > 1))
     found = found.withColumn("contested", F.min("content").over(group) != F.max("content").over(group))
-    found = written(found.where("later or contested").drop("content", "contested"), "repeated-segments")
+    found = written(found.where("later or contested").drop("content", "contested", "known"), "repeated-segments")
 
     spots = found.where("not later").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("spots"))
 
