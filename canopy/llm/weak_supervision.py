@@ -88,8 +88,8 @@ def votes() -> dict[str, Column]:
 
     letters, stops = per("n_letters", "word_chars"), per("n_stops", "n_words")
     return {
-        "letters": F.when(letters < 0.8, -1).when(letters > 0.9, 1).otherwise(0),
-        "sentences": F.when(stops > 1, -1).when(stops.between(0.005, 0.5), 1).otherwise(0),
+        "letters": F.when(letters < 0.75, -1).otherwise(1),
+        "sentences": F.when(stops > 1, -1).otherwise(1),
         "symbols": fault(per("n_symbols", "n_words") > 0.2),
         "capitals": fault(per("n_capitals", "word_chars") > 0.4),
         "vocabulary": fault(per("n_distinct_words", "n_words") < 0.15),
