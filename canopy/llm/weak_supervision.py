@@ -102,13 +102,14 @@ def votes() -> dict[str, Column]:
 def fit_weights(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> tuple[float, list[dict[int, float]]]:
     """Log-odds of good quality before any vote, and what each rule's vote adds to them.
 
-    ``patterns`` are vote patterns with their number of texts. Starts from the majority
-    of votes, then alternates between posteriors and vote frequencies per class.
+    ``patterns`` are vote patterns with their number of texts. Starts from the guess that
+    a text with any vote against it is bad, then alternates between posteriors and vote
+    frequencies per class. A vote never counts against its own direction.
     """
     if not patterns:
         return 0.0, []
     rules = range(len(patterns[0][0]))
-    good = [1 / (1 + math.exp(-2.0 * sum(p))) for p, _ in patterns]
+    good = [0.1 if -1 in p else 0.9 for p, _ in patterns]
     for _ in range(rounds):
         total = [1.0 + sum(n * (q if y else 1 - q) for (_, n), q in zip(patterns, good, strict=True)) for y in (0, 1)]
         weights = []
@@ -117,7 +118,8 @@ def fit_weights(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -
             for (p, n), q in zip(patterns, good, strict=True):
                 share[p[j]][0] += n * (1 - q)
                 share[p[j]][1] += n * q
-            weights.append({v: math.log(b / (total[1] + 2)) - math.log(a / (total[0] + 2)) for v, (a, b) in share.items()})
+            found = {v: math.log(b / (total[1] + 2)) - math.log(a / (total[0] + 2)) for v, (a, b) in share.items()}
+            weights.append({-1: min(found[-1], 0.0), 0: found[0] if share[0] != [1.0, 1.0] else 0.0, 1: max(found[1], 0.0)})
         prior = math.log(total[1] / total[0])
         good = [1 / (1 + math.exp(-max(-35.0, min(35.0, prior + sum(w[v] for w, v in zip(weights, p, strict=True)))))) for p, _ in patterns]
     return prior, weights
@@ -128,7 +130,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     measured = written(text_measures(docs), "text-measures")
     rules = votes()
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    counts = measured.select(*[rule.alias(name) for name, rule in rules.items()]).groupBy(*rules).count().collect()
+    # Texts that fail anyway would only teach the rules what those look like.
+    counts = measured.where(~failed).select(*[rule.alias(name) for name, rule in rules.items()]).groupBy(*rules).count().collect()
     prior, weights = fit_weights([(tuple(row)[:-1], row["count"]) for row in counts])
     odds = F.lit(prior)
     for rule, weight in zip(rules.values(), weights, strict=False):
