@@ -41,8 +41,11 @@ def fitting_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column
     return found
 
 
-def _shrunk(groups: DataFrame, key: str, parent: Column) -> DataFrame:
-    """Adds the posterior share ``{key}_share`` and its weight in pages ``{key}_weight``, shrunk towards ``parent``."""
+def _shrunk(groups: DataFrame, key: str, parent: Column, doubt: Column) -> DataFrame:
+    """Adds the posterior share ``{key}_share``, shrunk towards ``parent``, and its variance ``{key}_doubt``.
+
+    The less a group has pages of its own, the more of its parent's variance it takes over.
+    """
     n, good = F.col("n"), F.col("good")
     # Spread between groups beyond what binomial chance explains gives the prior's weight.
     moments = groups.where(n > 0).select(parent.alias("m"), n.cast("double").alias("n"), (good / n).alias("p")).agg(
@@ -54,7 +57,9 @@ def _shrunk(groups: DataFrame, key: str, parent: Column) -> DataFrame:
     room = (moments["scale"] or 0.0) - (moments["chance"] or 0.0)
     correlation = min(max(excess / room, 0.001), 0.5) if room > 0 else 0.1
     weight = 1 / correlation - 1
-    return groups.withColumn(f"{key}_share", (parent * weight + good) / (n + weight)).withColumn(f"{key}_weight", n + weight)
+    share = F.col(f"{key}_share")
+    variance = share * (1 - share) / (n + weight + 1) + F.pow(weight / (n + weight), 2) * doubt
+    return groups.withColumn(f"{key}_share", (parent * weight + good) / (n + weight)).withColumn(f"{key}_doubt", variance)
 
 
 def host_reputation(pages: DataFrame) -> DataFrame:
@@ -68,12 +73,15 @@ def host_reputation(pages: DataFrame) -> DataFrame:
     domains = hosts.groupBy("suffix", "domain").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
     total = suffixes.agg(*sums).first()
-    overall = F.lit((float(total["good"] or 0) + 1) / (float(total["n"] or 0) + 2))
-    suffixes = _shrunk(suffixes, "suffix", overall).select("suffix", "suffix_share")
-    domains = _shrunk(domains.join(suffixes, "suffix"), "domain", F.col("suffix_share")).select("domain", "domain_share")
-    found = _shrunk(hosts.join(domains, "domain"), "host", F.col("domain_share"))
+    pages_known = float(total["n"] or 0)
+    overall = (float(total["good"] or 0) + 1) / (pages_known + 2)
+    suffixes = _shrunk(suffixes, "suffix", F.lit(overall), F.lit(overall * (1 - overall) / (pages_known + 3)))
+    domains = domains.join(suffixes.select("suffix", "suffix_share", "suffix_doubt"), "suffix")
+    domains = _shrunk(domains, "domain", F.col("suffix_share"), F.col("suffix_doubt"))
+    hosts = hosts.join(domains.select("domain", "domain_share", "domain_doubt"), "domain")
+    found = _shrunk(hosts, "host", F.col("domain_share"), F.col("domain_doubt"))
     share = F.col("host_share")
-    upper = share + UPPER_DEVIATIONS * F.sqrt(share * (1 - share) / (F.col("host_weight") + 1))
+    upper = share + UPPER_DEVIATIONS * F.sqrt("host_doubt")
     return found.select("host", share.alias("share"), F.least(upper, F.lit(1.0)).alias("upper"))
 
 

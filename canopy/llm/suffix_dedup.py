@@ -342,8 +342,11 @@ def _with_ranges(docs: DataFrame, length: int, schema: str | object, row: Callab
             ]
             yield row(own, left)
 
+    spare = "_ranges"
+    while spare in docs.columns:
+        spare += "_"
     joined = docs.join(found, docs["doc_id"].cast("bigint") == found["_range_id"], "left")
-    return joined.select(*[docs[c] for c in docs.columns], found["_ranges"]).mapInArrow(run, schema)
+    return joined.select(*[docs[c] for c in docs.columns], found["_ranges"].alias(spare)).mapInArrow(run, schema)
 
 
 def removal_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
