@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Nodes up to this many (weighted) rows rank candidates by an exactly rounded
-# rational: numerator and denominator of the gain stay below 2**53.
-EXACT_GAIN_MAX_ROWS = 13000
+# Holds counts, their squares and their products for nodes of up to 10**12 rows.
+WIDE = "decimal(38,0)"
+
+# Fractions over denominators below 10**24 differ within their first 48 decimal places.
+QUOTIENT_GROUPS = 4
+GROUP_SCALE = 10**14
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
@@ -19,25 +22,31 @@ def gini_from_sums(n: Column, s2: Column) -> Column:
     return F.when(n > 0, F.lit(1.0) - s2.cast("double") / (nd * nd)).otherwise(F.lit(0.0))
 
 
+def quotient_digits(a: Column, d: Column) -> list[Column]:
+    """The exact quotient of two whole numbers as numbers to compare in turn: its whole part, then groups of 14 decimals."""
+    digits, rest = [F.call_function("div", a, d)], a % d
+    for _ in range(QUOTIENT_GROUPS):
+        scaled = rest.cast(WIDE) * F.lit(GROUP_SCALE).cast(WIDE)
+        digits.append(F.call_function("div", scaled, d))
+        rest = scaled % d
+    return digits
+
+
 def split_key(n: Column, s2: Column, n_left: Column, s_left: Column, n_right: Column, s_right: Column) -> tuple[Column, Column]:
-    """Ranking key and Gini gain of a binary split.
+    """Ranking key (the smallest is best) and Gini gain of a binary split.
 
     ``s_left``/``s_right`` are the sums of squared class counts on each side.
-    gain = G(all) - nL/n G(left) - nR/n G(right)
-         = ((sL nR + sR nL) n - s2 nL nR) / (nL nR n^2).
-    For nodes of at most EXACT_GAIN_MAX_ROWS rows both integers are exact in a
-    double, so the quotient is the correctly rounded rational: equal rationals
-    give equal keys and ties resolve by feature and threshold. Larger nodes rank
-    by sL/nL + sR/nR, which orders the same way within a node.
+    Within a node, splits order as sL/nL + sR/nR = (sL nR + sR nL) / (nL nR), which is
+    compared exactly, so equal splits tie at any node size. The reported gain is
+    ((sL nR + sR nL) n - s2 nL nR) / (nL nR n^2), and never below 0.
     """
-    num = (s_left * n_right + s_right * n_left) * n - s2 * n_left * n_right
-    den = n_left * n_right * n * n
-    small = n <= EXACT_GAIN_MAX_ROWS
-    score = s_left.cast("double") / n_left.cast("double") + s_right.cast("double") / n_right.cast("double")
-    key = F.when(small, num.cast("double") / den.cast("double")).otherwise(score)
-    nd = n.cast("double")
-    gain = F.when(small, key).otherwise((score - s2.cast("double") / nd) / nd)
-    return key, gain
+    n, s2, n_left, s_left, n_right, s_right = (c.cast(WIDE) for c in (n, s2, n_left, s_left, n_right, s_right))
+    over, under = (s_left * n_right + s_right * n_left).cast(WIDE), (n_left * n_right).cast(WIDE)
+    key = F.struct(*[(-digit).alias(f"d{i}") for i, digit in enumerate(quotient_digits(over, under))])
+    exact = F.try_subtract(F.try_multiply(over, n), F.try_multiply(s2, under)).cast("double")
+    nd, dd = n.cast("double"), under.cast("double")
+    gain = F.coalesce(exact, over.cast("double") * nd - s2.cast("double") * dd) / (dd * nd * nd)
+    return key, F.greatest(gain, F.lit(0.0))
 
 
 def value_chunk(v: Column) -> Column:

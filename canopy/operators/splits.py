@@ -14,7 +14,7 @@ id (binned search). Work per level:
    n_left, the left sum of squares and the cross term of the right side.
 
 Candidates are every value but a part's last, with at least ``min_leaf`` rows on
-each side. Ranking keys are exact for nodes up to EXACT_GAIN_MAX_ROWS rows.
+each side. They are ranked by exact quotients at every node size.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from canopy.functions.columns import split_key, value_chunk
+from canopy.functions.columns import WIDE, split_key, value_chunk
 from canopy.operators.ranking import chunked_cumsum
 from canopy.operators.stats import group_stats
 
@@ -71,15 +71,15 @@ def split_candidates(
     else:
         counts = counts.withColumn("_chunk", F.lit(0).cast("bigint")).repartition(*keys, "feature")
     per_class = _running(counts, [*keys, "feature", "label"], ["d"], chunked, with_total=True)
-    before = F.col("d_cum") - F.col("d")
+    before, d = (F.col("d_cum") - F.col("d")).cast(WIDE), F.col("d").cast(WIDE)
     per_class = per_class.select(
         *keys,
         "feature",
         "_chunk",
         "value",
         "d",
-        (F.lit(2) * before * F.col("d") + F.col("d") * F.col("d")).alias("dl"),
-        (F.col("d_tot") * F.col("d")).alias("dx"),
+        (F.lit(2) * before * d + d * d).cast(WIDE).alias("dl"),
+        (F.col("d_tot").cast(WIDE) * d).cast(WIDE).alias("dx"),
     )
     per_value = per_class.groupBy(*keys, "feature", "_chunk", "value").agg(
         F.sum("d").alias("nv"), F.sum("dl").alias("dl"), F.sum("dx").alias("dx")
@@ -111,8 +111,8 @@ def midpoint(c: DataFrame) -> DataFrame:
 
 
 def best_per(c: DataFrame, keys: Sequence[str], payload: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Arg-max of rank_key within ``keys``; ties go to the smallest ``order`` columns."""
-    best = F.min_by(F.struct(*payload), F.struct(-F.col("rank_key"), *[F.col(o) for o in order]))
+    """The best candidate by rank_key within ``keys``; ties go to the smallest ``order`` columns."""
+    best = F.min_by(F.struct(*payload), F.struct(F.col("rank_key"), *[F.col(o) for o in order]))
     return c.groupBy(*keys).agg(best.alias("_b")).select(*keys, "_b.*")
 
 

@@ -13,8 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from canopy.functions.columns import day_utc, gini_from_sums
-from canopy.plans.session import broadcast_if_small, cut_lineage
+from canopy.functions.columns import WIDE, day_utc, gini_from_sums
 
 
 def class_counts(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -27,7 +26,7 @@ def reduce_class_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """keys..., n, s2, label (majority, smallest on ties), n_label, n_classes, gini."""
     out = counts.groupBy(*keys).agg(
         F.sum("c").cast("bigint").alias("n"),
-        F.sum(F.col("c") * F.col("c")).cast("bigint").alias("s2"),
+        F.sum((F.col("c").cast(WIDE) * F.col("c").cast(WIDE)).cast(WIDE)).alias("s2"),
         F.min_by(F.struct("label", "c"), F.struct(-F.col("c"), F.col("label"))).alias("_maj"),
         F.count("*").cast("int").alias("n_classes"),
     )
@@ -106,33 +105,14 @@ def feature_profile(clean: DataFrame) -> DataFrame:
     )
 
 
-# Below this estimate a group's distinct values are counted exactly: there one
-# register collision in the sketch is already more than the allowed 5%, while
-# the exact count stays cheap (at most this many values per group are shuffled).
-EXACT_DISTINCT_BELOW = 10_000
+# A sketch keeps up to this many (as a power of two) distinct hashes: exact below, 0.8% standard error above.
+DISTINCT_SKETCH_BITS = 14
 
 
-def approx_feature_distinct(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct values per (dataset, feature), within 5% of the exact count.
-
-    One HyperLogLog++ sketch per group (1% relative standard deviation, so 5%
-    is five deviations) gives the estimate in a single pass with no value
-    shuffle. Groups estimated below EXACT_DISTINCT_BELOW are then counted
-    exactly from their distinct values, pre-aggregated before the shuffle.
-    """
-    long = explode_features(clean, ["dataset"])
-    est = cut_lineage(long.groupBy("dataset", "feature").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct")))
-    small = est.where(F.col("approx_distinct") < EXACT_DISTINCT_BELOW).select("dataset", "feature")
-    exact = (
-        long.join(broadcast_if_small(small), ["dataset", "feature"], "left_semi")
-        .select("dataset", "feature", "value")
-        .distinct()
-        .groupBy("dataset", "feature")
-        .agg(F.count("*").alias("exact"))
-    )
-    return est.join(exact, ["dataset", "feature"], "left").select(
-        "dataset", "feature", F.coalesce(F.col("exact"), F.col("approx_distinct")).cast("bigint").alias("approx_distinct")
-    )
+def approx_feature_distinct(clean: DataFrame) -> DataFrame:
+    """Distinct values per (dataset, feature), within 5% of the exact count, from one theta sketch per group in one pass."""
+    sketch = F.theta_sketch_agg("value", DISTINCT_SKETCH_BITS)
+    return explode_features(clean, ["dataset"]).groupBy("dataset", "feature").agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("approx_distinct"))
 
 
 def class_distribution_daily(curated_with_time: DataFrame) -> DataFrame:

@@ -308,9 +308,11 @@ def train_and_publish_model(
     """
     registry = read_table(spark, folder, "models")
     if out is not None:
-        if path_exists(spark, f"{out.rstrip('/')}/registry"):
-            appended = spark.read.parquet(f"{out.rstrip('/')}/registry")
-            registry = registry.select("model_id").unionByName(appended.select("model_id"))
+        # A run that ended early may have stored nodes without registering their model.
+        for stored in ("registry", "tree_nodes"):
+            if path_exists(spark, f"{out.rstrip('/')}/{stored}"):
+                appended = spark.read.parquet(f"{out.rstrip('/')}/{stored}")
+                registry = registry.select("model_id").unionByName(appended.select("model_id").distinct())
     row, nodes, table = evaluation.publish_model(
         clean_rows(spark, folder), registry, dataset, model_kind, split_method, n_trees, max_depth, min_samples_leaf, feature_subset, seed
     )
@@ -357,6 +359,11 @@ def split_feature_usage(spark: SparkSession, folder: str) -> DataFrame:
     return models.split_feature_usage(read_table(spark, folder, "tree_nodes"))
 
 
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model and feature: how much its splits lower Gini impurity, and its share of the model's sum."""
+    return models.feature_importance(read_table(spark, folder, "tree_nodes"))
+
+
 # ---------------------------------------------------------------- scoring
 
 
@@ -459,7 +466,8 @@ def per_tree_accuracy(spark: SparkSession, folder: str, dataset: str = SCORED_DA
     model = _active(spark, folder, "forest", dataset)
     scored = scoring.score_status(scoring.predict_with_model(req, model, nodes).withColumn("known", F.lit(True)))
     truth = outcomes.merge_outcomes(read_table(spark, folder, "outcomes"), req)
-    return outcomes.per_tree_accuracy(outcomes.scored_with_truth(scored, truth))
+    trees = nodes.join(F.broadcast(model.select("model_id")), "model_id", "left_semi")
+    return outcomes.per_tree_accuracy(outcomes.scored_with_truth(scored, truth), trees)
 
 
 # ---------------------------------------------------------------- CSV

@@ -45,12 +45,14 @@ root AS (
     FROM (SELECT dataset, label, count(*) AS c FROM clean GROUP BY dataset, label) GROUP BY dataset
 )"""
 
-# Gini gain of a split from side counts and sums of squared class counts (exact rational for small nodes).
-_GAIN = """CASE WHEN n <= 13000
-            THEN CAST((s_left * n_right + s_right * n_left) * n - s2 * n_left * n_right AS DOUBLE)
-                 / CAST(n_left * n_right * n * n AS DOUBLE)
-            ELSE ((CAST(s_left AS DOUBLE) / CAST(n_left AS DOUBLE) + CAST(s_right AS DOUBLE) / CAST(n_right AS DOUBLE))
-                  - CAST(s2 AS DOUBLE) / CAST(n AS DOUBLE)) / CAST(n AS DOUBLE) END"""
+# Gini gain of a split from side counts and sums of squared class counts, and the quotient that ranks splits, digit by digit.
+_OVER = "(CAST(s_left AS HUGEINT) * n_right + CAST(s_right AS HUGEINT) * n_left)"
+_UNDER = "(CAST(n_left AS HUGEINT) * n_right)"
+_GAIN = f"CAST({_OVER} * n - CAST(s2 AS HUGEINT) * {_UNDER} AS DOUBLE) / (CAST({_UNDER} AS DOUBLE) * n * n)"
+_REST = [f"({_OVER} % {_UNDER})"]
+for _ in range(3):
+    _REST.append(f"({_REST[-1]} * 100000000000000 % {_UNDER})")
+_RANK = f"[{_OVER} // {_UNDER}, {', '.join(f'{rest} * 100000000000000 // {_UNDER}' for rest in _REST)}]"
 
 
 def _hash(parts: str) -> str:
@@ -181,19 +183,19 @@ sides AS (
            sl AS s_left, s2 - 2 * xl + sl AS s_right, n, s2
     FROM run JOIN root USING (dataset)
     WHERE nl >= 1 AND n - nl >= 1),
-cands AS (SELECT dataset, feature, threshold, n_left, n_right, {_GAIN} AS gain FROM sides)"""
+cands AS (SELECT dataset, feature, threshold, n_left, n_right, {_GAIN} AS gain, {_RANK} AS rank FROM sides)"""
 
 EXACT_SPLIT_CANDIDATES_SQL = f"""WITH {_CURATED}, {_EXACT}
 SELECT dataset, feature, threshold, n_left, n_right, gain FROM cands"""
 
 BEST_SPLIT_PER_FEATURE_SQL = f"""WITH {_CURATED}, {_EXACT}
 SELECT dataset, feature, threshold, n_left, n_right, gain FROM (
-    SELECT *, row_number() OVER (PARTITION BY dataset, feature ORDER BY gain DESC, threshold) AS rn FROM cands)
+    SELECT *, row_number() OVER (PARTITION BY dataset, feature ORDER BY rank DESC, threshold) AS rn FROM cands)
 WHERE rn = 1"""
 
 BEST_SPLIT_SQL = f"""WITH {_CURATED}, {_EXACT}
 SELECT dataset, feature, threshold, n_left, n_right, gain FROM (
-    SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY gain DESC, feature, threshold) AS rn FROM cands)
+    SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY rank DESC, feature, threshold) AS rn FROM cands)
 WHERE rn = 1"""
 
 # Candidates at every bin b of an edge table: left = rows whose bin <= b.
@@ -208,7 +210,7 @@ sides AS (
            CAST(sum(c.cl * t.t) AS BIGINT) AS xl
     FROM cum c JOIN tot t USING (dataset, feature, label) GROUP BY ALL),
 cands AS (
-    SELECT dataset, feature, bin, e.upper_edge AS threshold, n_left, n_right, {_GAIN} AS gain
+    SELECT dataset, feature, bin, e.upper_edge AS threshold, n_left, n_right, {_GAIN} AS gain, {_RANK} AS rank
     FROM (SELECT s.*, r.n, r.s2, r.n - s.n_left AS n_right, r.s2 - 2 * s.xl + s.s_left AS s_right
           FROM sides s JOIN root r USING (dataset)) q
     JOIN edges e USING (dataset, feature, bin)
@@ -219,7 +221,7 @@ SELECT dataset, feature, bin, threshold, n_left, n_right, gain FROM cands"""
 
 BEST_HISTOGRAM_SPLIT_SQL = f"""WITH {_CURATED}, {_EDGES}, {_BINNED_CANDS}
 SELECT dataset, feature, bin, threshold, n_left, n_right, gain FROM (
-    SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY gain DESC, feature, bin) AS rn FROM cands)
+    SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY rank DESC, feature, bin) AS rn FROM cands)
 WHERE rn = 1"""
 
 _QUANTILE_EDGES = """srt AS (
@@ -247,7 +249,7 @@ binned AS (
     FROM long l JOIN edge_lists x USING (dataset, feature)),
 {_BINNED_CANDS}
 SELECT dataset, feature, bin, threshold, n_left, n_right, gain FROM (
-    SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY gain DESC, feature, bin) AS rn FROM cands WHERE bin <= 30)
+    SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY rank DESC, feature, bin) AS rn FROM cands WHERE bin <= 30)
 WHERE rn = 1"""
 
 # ---------------------------------------------------------------- model tables
