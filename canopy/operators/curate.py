@@ -16,11 +16,16 @@ STATUS_CLEAN = "clean"
 
 
 def latest_versions(examples: DataFrame) -> DataFrame:
-    """One row per (dataset, row_key): the version with the latest observed_at, ties to the larger example_id."""
+    """One row per (dataset, row_key): the version with the latest observed_at, ties to the larger example_id.
+
+    ``dataset`` is never null. Saying so here gives the rows and the widths
+    computed from them the same plan, so that they share one scan and one shuffle.
+    """
     ordering = F.struct("observed_at", "example_id")
     payload = F.struct("example_id", "features", "label", "observed_at", "loaded_at")
     return (
-        examples.groupBy("dataset", "row_key")
+        examples.where(F.col("dataset").isNotNull())
+        .groupBy("dataset", "row_key")
         .agg(F.max_by(payload, ordering).alias("v"))
         .select("dataset", "row_key", "v.*")
     )

@@ -1,12 +1,13 @@
-"""Scoring rows with stored trees and forests, entirely inside the JVM.
+"""Scoring rows with stored trees and forests.
 
-A model's node table is packed into one row of parallel arrays (feature,
-threshold, left, right, label, indexed by position = tree offset + node id)
-plus the root position of every tree. Rows meet their model's packed row in a
-join (broadcast when the checked node count is small, else a shuffle join that
-AQE splits when one model takes most rows), and each tree is walked with an
-``aggregate`` over ``depth`` steps: no Python, no per-level shuffle, and a
-streaming DataFrame can be scored the same way.
+The node tables of the models in use are held once per worker as flat arrays,
+and every Arrow batch of rows walks all trees of its models together, one
+comparison per level. Only a row's model key and features go to the walk and
+only the leaves come back, so no row ever carries a model, nothing is shuffled,
+and a streaming DataFrame is scored the same way.
+
+Models are broadcast in blocks of whole trees, each of a checked number of
+nodes; a model store of several blocks is walked one block after the other.
 
 Routing: ``features[feature] <= threshold`` (in double) goes left, anything
 else (greater, NaN, null element) goes right. A row is bad in a tree when its
@@ -16,15 +17,23 @@ array is null or too short for a feature read on its path.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canopy.plans.session import broadcast_if_small
+from canopy.plans.session import broadcast_if_small, cut_data
+
+# Nodes broadcast at once (about 32 bytes each): the node table is a model
+# store, not data, but its size is still checked.
+BLOCK_MAX_NODES = 2_000_000
+# (row, tree) pairs walked at once, so that large forests keep a batch's memory bounded.
+WALK_MAX_PAIRS = 1_000_000
 
-# Packed models are broadcast up to this many nodes in total; the node table
-# is a model store, not data, but its size is still checked before broadcasting.
-BROADCAST_MAX_NODES = 4_000_000
+LEAF = "tree_id int, bad boolean, node_id int, depth int, label int"
 
 
 def scoring_table(nodes: DataFrame, keys: Sequence[str] = ("model_id",)) -> DataFrame:
@@ -53,85 +62,139 @@ def scoring_table(nodes: DataFrame, keys: Sequence[str] = ("model_id",)) -> Data
     )
 
 
-def pack_models(nodes: DataFrame, keys: Sequence[str] = ("model_id",)) -> DataFrame:
-    """One row per model: keys..., n_trees, n_nodes, steps, roots, tree_ids and the parallel node arrays."""
-    keys = list(keys)
-    st = scoring_table(nodes, keys).join(
-        nodes.select(*keys, F.col("tree_id").cast("int").alias("tree_id"), F.col("node_id").cast("int").alias("node_id"), "depth"),
-        [*keys, "tree_id", "node_id"],
-    )
-    packed = st.groupBy(*keys).agg(
-        F.array_sort(
-            F.collect_list(F.struct("position", "feature", "threshold", "left", "right", "label", "tree_id", "node_id", "depth"))
-        ).alias("_n"),
-        F.max("depth").cast("int").alias("steps"),
-        F.count("*").alias("n_nodes"),
-        F.array_sort(F.collect_set(F.struct("tree_id", "tree_offset"))).alias("_t"),
-    )
-    return packed.select(
-        *keys,
-        F.size("_t").cast("int").alias("n_trees"),
-        "n_nodes",
-        "steps",
-        F.transform("_t", lambda t: t["tree_offset"].cast("int")).alias("roots"),
-        F.transform("_t", lambda t: t["tree_id"]).alias("tree_ids"),
-        F.transform("_n", lambda n: n["feature"]).alias("feat"),
-        F.transform("_n", lambda n: n["threshold"]).alias("thr"),
-        F.transform("_n", lambda n: n["left"].cast("int")).alias("lft"),
-        F.transform("_n", lambda n: n["right"].cast("int")).alias("rgt"),
-        F.transform("_n", lambda n: n["label"]).alias("lab"),
-        F.transform("_n", lambda n: n["node_id"]).alias("nid"),
-        F.transform("_n", lambda n: n["depth"]).alias("dep"),
-    )
-
+@dataclass
+class TreeBlock:
+    """Trees as flat arrays: the nodes of all trees one after the other, children as offsets within their tree.
 
-def attach_models(rows: DataFrame, packed: DataFrame, keys: Sequence[str] = ("model_id",), how: str = "left") -> DataFrame:
-    """Join rows to their packed model; broadcast when the total node count is within BROADCAST_MAX_NODES."""
-    total = packed.agg(F.sum("n_nodes")).first()[0] or 0
-    side = F.broadcast(packed) if total <= BROADCAST_MAX_NODES else packed
-    return rows.join(side, list(keys), how)
+    ``models`` gives, by model key, the range of the model's trees in ``tree_ids`` and ``roots``.
+    """
 
+    models: dict[str, tuple[int, int]]
+    tree_ids: np.ndarray
+    roots: np.ndarray
+    nodes: dict[str, np.ndarray]
 
-def _walk(root: Column, feats: Column) -> Column:
-    """struct(pos, bad): the leaf position reached from ``root``, or bad when a needed element is missing."""
-    start = F.struct(root.alias("pos"), F.lit(False).alias("bad"))
 
-    def step(acc, _):
-        pos = acc["pos"]
-        f = F.get(F.col("feat"), pos)
-        done = acc["bad"] | (f < 0)
-        missing = feats.isNull() | (F.size(feats) <= f)
-        nxt = F.when(F.get(feats, f).cast("double") <= F.get(F.col("thr"), pos), F.get(F.col("lft"), pos)).otherwise(
-            F.get(F.col("rgt"), pos)
-        )
-        return F.when(done, acc).otherwise(
-            F.when(missing, F.struct(pos.alias("pos"), F.lit(True).alias("bad"))).otherwise(
-                F.struct(nxt.alias("pos"), F.lit(False).alias("bad"))
-            )
-        )
+def _model_key(keys: Sequence[str]) -> Column:
+    return F.to_json(F.struct(*[F.col(k) for k in keys]))
 
-    return F.aggregate(F.array_repeat(F.lit(0), F.col("steps")), start, step)
 
+def tree_blocks(nodes: DataFrame, keys: Sequence[str] = ("model_id",)) -> list[Broadcast]:
+    """The models of ``nodes`` (one per combination of ``keys``), broadcast in blocks of whole trees.
 
-def with_leaves(rows: DataFrame, features: str = "features") -> DataFrame:
-    """Adds ``walks``: per tree, struct(tree_id, pos, bad, node_id, depth, label) of the leaf reached (rows joined to packed models)."""
-    feats = F.col(features)
-    walks = F.transform(
-        F.arrays_zip(F.col("roots").alias("r"), F.col("tree_ids").alias("t")),
-        lambda z: _walk(z["r"], feats).withField("tree_id", z["t"]),
-    )
-    leaves = F.transform(
-        walks,
-        lambda w: F.struct(
-            w["tree_id"].alias("tree_id"),
-            w["pos"].alias("pos"),
-            w["bad"].alias("bad"),
-            F.get(F.col("nid"), w["pos"]).alias("node_id"),
-            F.get(F.col("dep"), w["pos"]).alias("depth"),
-            F.get(F.col("lab"), w["pos"]).alias("label"),
-        ),
-    )
-    return rows.withColumn("walks", leaves)
+    A block holds at most BLOCK_MAX_NODES nodes, unless a single tree is larger.
+    """
+    spark = nodes.sparkSession
+    keyed = nodes.withColumn("_key", _model_key(keys))
+    order = ["_key", "tree_id"]
+    trees = keyed.groupBy(*order).agg(F.count("*").alias("size")).orderBy(*order).toArrow().to_pydict()
+    sizes = np.array(trees["size"], dtype=np.int64)
+    cuts, held = [0], 0
+    for i, size in enumerate(sizes):
+        if held and held + size > BLOCK_MAX_NODES:
+            cuts.append(i)
+            held = 0
+        held += size
+    columns = ["feature", "threshold", "left_child", "right_child", "label", "node_id", "depth"]
+    blocks = []
+    for start, end in zip(cuts, [*cuts[1:], len(sizes)]):
+        part = keyed
+        if len(cuts) > 1:
+            place = F.struct("_key", "tree_id")
+            first, last = ((trees["_key"][i], trees["tree_id"][i]) for i in (start, end - 1))
+            bound = lambda t: F.struct(F.lit(t[0]).alias("_key"), F.lit(t[1]).cast(nodes.schema["tree_id"].dataType).alias("tree_id"))
+            part = keyed.where((place >= bound(first)) & (place <= bound(last)))
+        table = part.orderBy(*order, "node_id").select(*columns).toArrow()
+        models: dict[str, tuple[int, int]] = {}
+        for i, key in enumerate(trees["_key"][start:end]):
+            models[key] = (models.get(key, (i, i))[0], i + 1)
+        block = TreeBlock(
+            models,
+            np.array(trees["tree_id"][start:end], dtype=np.int32),
+            np.cumsum(sizes[start:end]) - sizes[start:end],
+            {c: table[c].to_numpy().astype(np.float64 if c == "threshold" else np.int32) for c in columns},
+        )
+        blocks.append(spark.sparkContext.broadcast(block))
+    return blocks
+
+
+def _walk(block: TreeBlock, keys: pa.Array, features: pa.Array, paths: bool) -> pa.Array:
+    """Per row, the leaves it reaches in the trees of its model; with ``paths``, also every node on the way."""
+    coded = keys.dictionary_encode()
+    ranges = np.array([block.models.get(k, (0, 0)) for k in coded.dictionary.to_pylist()], dtype=np.int64).reshape(-1, 2)
+    first, last = ranges[coded.indices.to_numpy(zero_copy_only=False)].T
+    n_trees = last - first
+    row = np.repeat(np.arange(len(keys)), n_trees)
+    ends = np.concatenate([[0], np.cumsum(n_trees)])
+    tree = np.arange(len(row)) - ends[row] + first[row]
+
+    starts = features.offsets.to_numpy().astype(np.int64)
+    widths = np.where(features.is_null().to_numpy(zero_copy_only=False), 0, np.diff(starts))[row]
+    values = features.values.to_numpy(zero_copy_only=False).astype(np.float64)
+    starts = starts[:-1][row]
+
+    node, root = block.nodes, block.roots[tree]
+    at, bad = root.copy(), np.zeros(len(row), dtype=bool)
+    moving = np.arange(len(row))
+    steps = [(moving, at)]
+    while True:
+        moving = moving[node["feature"][at[moving]] >= 0]
+        feature = node["feature"][at[moving]]
+        short = widths[moving] <= feature
+        bad[moving[short]] = True
+        moving, feature = moving[~short], feature[~short]
+        if not len(moving):
+            break
+        here = at[moving]
+        left = values[starts[moving] + feature] <= node["threshold"][here]
+        at[moving] = root[moving] + np.where(left, node["left_child"][here], node["right_child"][here])
+        if paths:
+            steps.append((moving, at[moving]))
+
+    fields = {"tree_id": pa.array(block.tree_ids[tree]), "bad": pa.array(bad)}
+    fields |= {c: pa.array(node[c][at]) for c in ("node_id", "depth", "label")}
+    if paths:
+        steps[0] = (steps[0][0], root)
+        pair, seen = (np.concatenate(part) for part in zip(*steps))
+        seen = seen[np.argsort(pair, kind="stable")]
+        path_ends = np.concatenate([[0], np.cumsum(np.bincount(pair, minlength=len(row)))]).astype(np.int32)
+        visited = pa.StructArray.from_arrays([pa.array(node[c][seen]) for c in ("node_id", "label")], ["node_id", "label"])
+        fields["path"] = pa.ListArray.from_arrays(pa.array(path_ends), visited)
+    leaves = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), leaves)
+
+
+def _leaves_of(trees: Broadcast, paths: bool):
+    leaf = LEAF + (", path array<struct<node_id: int, label: int>>" if paths else "")
+
+    def leaves(keys: pa.Array, features: pa.Array) -> pa.Array:
+        block = trees.value
+        most = max((last - first for first, last in block.models.values()), default=1)
+        rows = max(1, WALK_MAX_PAIRS // most)
+        parts = [_walk(block, keys.slice(i, rows), features.slice(i, rows), paths) for i in range(0, max(len(keys), 1), rows)]
+        return pa.concat_arrays(parts)
+
+    # Marked as nondeterministic so that filters on the leaves do not repeat the walk.
+    return F.arrow_udf(leaves, f"array<struct<{leaf}>>").asNondeterministic()
+
+
+def with_leaves(rows: DataFrame, trees: list[Broadcast], keys: Sequence[str] = ("model_id",), features: str = "features", paths: bool = False) -> DataFrame:
+    """Adds ``walks``: per tree of the row's model, in order, struct(tree_id, bad, node_id, depth, label) of the leaf reached.
+
+    With ``paths``, each also has ``path``: node_id and label of every node on the way, root first.
+    A row whose model is not in ``trees`` has no walks.
+    """
+    values = F.col(features).cast("array<double>")
+    if not trees:
+        leaf = LEAF + (", path array<struct<node_id: int, label: int>>" if paths else "")
+        return rows.withColumn("walks", F.array().cast(f"array<struct<{leaf}>>"))
+    out = rows.withColumn("walks", _leaves_of(trees[0], paths)(_model_key(keys), values))
+    for block in trees[1:]:
+        # A written table between the blocks keeps only one of them in a worker's memory; a stream can't have one.
+        out = out if rows.isStreaming else cut_data(out)
+        out = out.withColumn("_more", _leaves_of(block, paths)(_model_key(keys), values))
+        out = out.withColumn("walks", F.concat("walks", "_more")).drop("_more")
+    return out
 
 
 def vote(walks: Column) -> Column:
@@ -151,21 +214,20 @@ def vote(walks: Column) -> Column:
 
 
 def score_rows(rows: DataFrame, nodes: DataFrame, keys: Sequence[str] = ("model_id",), features: str = "features") -> DataFrame:
-    """Rows with ``prediction``, ``votes``, ``bad`` and ``known`` (the model has nodes) from their keys' model."""
-    return score_packed(rows, pack_models(nodes, keys), keys, features)
+    """Rows with ``walks``, ``prediction``, ``votes``, ``bad`` and ``known`` (the model has nodes) from their keys' model."""
+    return score_with(rows, tree_blocks(nodes, keys), keys, features)
 
 
-def score_packed(rows: DataFrame, packed: DataFrame, keys: Sequence[str] = ("model_id",), features: str = "features") -> DataFrame:
-    """``score_rows`` with models already packed; ``rows`` may be a streaming DataFrame."""
-    j = with_leaves(attach_models(rows, packed, keys), features)
-    out = j.withColumn("_v", vote(F.col("walks"))).withColumn("known", F.col("n_nodes").isNotNull())
+def score_with(rows: DataFrame, trees: list[Broadcast], keys: Sequence[str] = ("model_id",), features: str = "features") -> DataFrame:
+    """``score_rows`` with models already broadcast; ``rows`` may be a streaming DataFrame."""
+    out = with_leaves(rows, trees, keys, features).withColumn("_v", vote(F.col("walks")))
     return out.select(
         *rows.columns,
         "walks",
-        "known",
+        (F.size("walks") > 0).alias("known"),
         F.col("_v.prediction").alias("prediction"),
         F.col("_v.votes").alias("votes"),
-        F.coalesce(F.col("_v.bad"), F.lit(False)).alias("bad"),
+        F.col("_v.bad").alias("bad"),
     )
 
 
@@ -182,10 +244,10 @@ def unique_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def batch_score(requests: DataFrame, nodes: DataFrame) -> DataFrame:
-    """request_id, model_id, prediction, status for every distinct request, scored with its model_id's nodes."""
+def batch_score(requests: DataFrame, nodes: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """request_id, model_id, prediction, status (and ``extra`` request columns) of every distinct request, scored with its model_id's nodes."""
     scored = score_status(score_rows(requests, nodes.where(F.col("model_id").isNotNull())))
-    return scored.select("request_id", "model_id", F.col("prediction").cast("int"), "status").dropDuplicates(["request_id"])
+    return scored.select("request_id", "model_id", F.col("prediction").cast("int"), "status", *extra).dropDuplicates(["request_id"])
 
 
 def predict_with_model(requests: DataFrame, model: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -242,27 +304,3 @@ def active_model(models: DataFrame, dataset: str, kind: str) -> DataFrame:
     return models.where((F.col("status") == "active") & (F.col("dataset") == dataset) & (F.col("model_kind") == kind)).select(
         "model_id", "dataset"
     )
-
-
-def with_path_labels(rows: DataFrame, features: str = "features") -> DataFrame:
-    """Adds ``path_labels``: for the first tree of the row's model, the stored label of each node on the row's path, root first.
-
-    The label a tree cut at depth d gives the row is ``path_labels[min(d, size - 1)]``,
-    so one walk scores every depth limit at once.
-    """
-    feats = F.col(features)
-    root = F.get(F.col("roots"), 0)
-    start = F.struct(root.alias("pos"), F.array(root).alias("path"))
-
-    def step(acc, _):
-        pos = acc["pos"]
-        f = F.get(F.col("feat"), pos)
-        nxt = F.when(F.get(feats, f).cast("double") <= F.get(F.col("thr"), pos), F.get(F.col("lft"), pos)).otherwise(
-            F.get(F.col("rgt"), pos)
-        )
-        return F.when(f < 0, acc).otherwise(
-            F.struct(nxt.alias("pos"), F.concat(acc["path"], F.array(nxt)).alias("path"))
-        )
-
-    walked = F.aggregate(F.array_repeat(F.lit(0), F.col("steps")), start, step)
-    return rows.withColumn("path_labels", F.transform(walked["path"], lambda p: F.get(F.col("lab"), p)))

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,27 +101,26 @@ def _fixed_table(spark: SparkSession, path: str, build) -> DataFrame:
 # ---------------------------------------------------------------- scoring streams
 
 
-def _packed_models(spark: SparkSession, folder: str) -> DataFrame:
-    nodes = read_table(spark, folder, "tree_nodes").where(F.col("model_id").isNotNull())
-    return cut_lineage(scoring.pack_models(nodes))
+def _models(spark: SparkSession, folder: str) -> list[Broadcast]:
+    return scoring.tree_blocks(read_table(spark, folder, "tree_nodes").where(F.col("model_id").isNotNull()))
 
 
-def _scored(requests: DataFrame, packed: DataFrame) -> DataFrame:
-    return scoring.score_status(scoring.score_packed(requests, packed))
+def _scored(requests: DataFrame, trees: list[Broadcast]) -> DataFrame:
+    return scoring.score_status(scoring.score_with(requests, trees))
 
 
 def stream_score_requests(spark: SparkSession, folder: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """request_id, model_id, prediction, status of every request, scored once per request_id as requests stream in.
 
     Retries are dropped by a stateful dedup on request_id (kept without a time
-    bound, since a retry may come arbitrarily late); scoring is a stream-static
-    join with the packed models; the Parquet file sink, partitioned by status,
+    bound, since a retry may come arbitrarily late); every micro-batch is scored
+    with the broadcast models; the Parquet file sink, partitioned by status,
     writes predictions and rejected requests exactly once.
     """
     out = _out(spark, out, "stream-scores")
-    packed = _packed_models(spark, folder)
+    trees = _models(spark, folder)
     requests = stream_table(spark, folder, "score_requests", max_files_per_trigger).dropDuplicates(["request_id"])
-    scored = _scored(requests, packed).select("request_id", "model_id", F.col("prediction").cast("int"), "status")
+    scored = _scored(requests, trees).select("request_id", "model_id", F.col("prediction").cast("int"), "status")
     run_available(scored.writeStream.format("parquet").partitionBy("status").outputMode("append"), f"{out}/_progress/scores", f"{out}/scores")
     return spark.read.parquet(f"{out}/scores").select("request_id", "model_id", "prediction", "status")
 
@@ -135,13 +135,13 @@ def stream_prediction_counts(spark: SparkSession, folder: str, out: str | None =
     as a delta; the table is the sum of the deltas.
     """
     out = _out(spark, out, "stream-counts")
-    packed = _packed_models(spark, folder)
+    trees = _models(spark, folder)
     requests = (
         stream_table(spark, folder, "score_requests", max_files_per_trigger)
         .withWatermark("requested_at", f"{COUNT_LATENESS_HOURS + 1} hours")
         .dropDuplicates(["request_id", "requested_at"])
     )
-    scored = _scored(requests, packed).where(F.col("status") == "ok").select("model_id", "prediction", "requested_at", "received_at")
+    scored = _scored(requests, trees).where(F.col("status") == "ok").select("model_id", "prediction", "requested_at", "received_at")
     deltas = f"{out}/deltas"
 
     def add_counts(batch: DataFrame, batch_id: int) -> None:
@@ -173,10 +173,10 @@ def stream_accuracy_monitor(spark: SparkSession, folder: str, out: str | None =
     truth, exactly as the batch monitor chooses it.
     """
     out = _out(spark, out, "stream-monitor")
-    packed = _packed_models(spark, folder)
+    trees = _models(spark, folder)
 
     requests = stream_table(spark, folder, "score_requests", max_files_per_trigger).withWatermark("requested_at", REQUEST_LATENESS)
-    scored = _scored(requests.dropDuplicates(["request_id", "requested_at"]), packed).select(
+    scored = _scored(requests.dropDuplicates(["request_id", "requested_at"]), trees).select(
         "request_id", "model_id", "requested_at", F.col("prediction").cast("int"), "status"
     )
     run_available(scored.writeStream.format("parquet").outputMode("append"), f"{out}/_progress/requests", f"{out}/requests")
