@@ -2,8 +2,12 @@
 
 Every operator is a function from DataFrames to a DataFrame. Training grows
 all trees of all fit groups level by level with aggregations and windows;
-scoring walks packed trees inside the JVM; randomness is a keyed hash of a
+scoring walks all trees of a model in one pass; randomness is a keyed hash of a
 seed and row keys, so results never depend on partitioning.
 """
 
+from canopy.sources.csv_lines import read_labeled_csv
+from canopy.trees import fit, predict
+
+__all__ = ["fit", "predict", "read_labeled_csv"]
 __version__ = "0.1.0"

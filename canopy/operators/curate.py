@@ -7,6 +7,7 @@ The dataset width is a small per-dataset aggregate joined back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,13 +63,6 @@ def curate(examples: DataFrame) -> DataFrame:
     )
 
 
-def curate_report(examples: DataFrame) -> DataFrame:
-    """dataset, row_key, example_id, status, label, n_features: one row per kept (dataset, row_key)."""
-    return curate(examples).select(
-        "dataset", "row_key", "example_id", "status", F.col("label").cast("int"), "n_features"
-    )
-
-
 def clean_examples(examples: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The published clean table: dataset, row_key, features, label (plus ``extra`` version columns)."""
     return curate(examples).where(F.col("status") == STATUS_CLEAN).select(
@@ -76,22 +70,20 @@ def clean_examples(examples: DataFrame, extra: tuple[str, ...] = ()) -> DataFram
     )
 
 
-def quarantined_examples(examples: DataFrame) -> DataFrame:
-    """Kept rows that are not clean, with their reason."""
-    return curate(examples).where(F.col("status") != STATUS_CLEAN).select(
-        "dataset", "row_key", "example_id", "features", "label", F.col("status").alias("reason")
-    )
-
+def write_curated(examples: DataFrame, out: str) -> DataFrame:
+    """Write the ``clean`` (by dataset), ``quarantine`` and ``report`` tables under ``out``; returns the report.
 
-def write_curated(examples: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write the clean and quarantined tables. Rewriting from the same input gives the same tables."""
-    cur = curate(examples)
-    cur.where(F.col("status") == STATUS_CLEAN).select("dataset", "row_key", "features", "label").write.mode(
-        "errorifexists"
-    ).partitionBy("dataset").parquet(clean_path)
+    The three are written from one computation of the curated rows.
+    """
+    cur = curate(examples).persist(StorageLevel.DISK_ONLY)
+    cur.where(F.col("status") == STATUS_CLEAN).select("dataset", "row_key", "features", "label").write.partitionBy("dataset").parquet(f"{out}/clean")
     cur.where(F.col("status") != STATUS_CLEAN).select(
         "dataset", "row_key", "example_id", "features", "label", F.col("status").alias("reason")
-    ).write.mode("errorifexists").parquet(quarantine_path)
+    ).write.parquet(f"{out}/quarantine")
+    report = cur.select("dataset", "row_key", "example_id", "status", F.col("label").cast("int"), "n_features")
+    report.write.parquet(f"{out}/report")
+    cur.unpersist()
+    return examples.sparkSession.read.schema(report.schema).parquet(f"{out}/report")
 
 
 def validate_examples(examples: DataFrame) -> DataFrame:

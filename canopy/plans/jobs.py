@@ -2,11 +2,12 @@
 
 Each job takes a SparkSession and the folder holding the Parquet tables
 (``examples``, ``raw_lines``, ``models``, ``tree_nodes``, ``score_requests``,
-``outcomes``, ``run_configs``), returns its result as a DataFrame, and, when
-given ``out`` (a folder on shared storage), also writes the tables it
-publishes there. Published folders are never replaced: a job fails rather
-than delete an existing table, so give each run its own ``out``. Parameters
-keep the defaults stated in each docstring.
+``outcomes``, ``run_configs``) and returns its result as a DataFrame. Jobs that
+publish tables write them to ``out``, by default a fresh folder under the
+session's checkpoint dir. Published folders are never replaced: a job fails
+rather than delete an existing table, so give each run its own ``out``. The
+keyed tables of ``merge_outcomes`` and ``upsert_predictions`` are the exception:
+further runs with the same ``out`` merge into them.
 """
 
 from __future__ import annotations
@@ -17,20 +18,21 @@ from pyspark.sql import functions as F
 from canopy.operators import binning, curate, models, outcomes, sampling, scoring, splits, stats
 from canopy.plans import evaluation, fitting
 from canopy.sources import csv_lines
-from canopy.plans.session import broadcast_if_small, cut_lineage
+from canopy.plans.session import broadcast_if_small, cut_lineage, work_folder
 from canopy.sources.tables import path_exists, read_table
 
 DEFAULT_DATASET = "cell_nuclei"
 SCORED_DATASET = "terrain_cover"
 
 
-def _write(df: DataFrame, out: str | None, name: str, partition_by: str | None = None) -> None:
-    if out is None:
-        return
+def _write(df: DataFrame, out: str | None, name: str, partition_by: str | None = None) -> DataFrame:
+    """Writes ``df`` as table ``name`` of ``out`` and returns the written table."""
+    path = f"{(out or work_folder(df.sparkSession, name)).rstrip('/')}/{name}"
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(partition_by)
-    w.parquet(f"{out.rstrip('/')}/{name}")
+    w.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def clean_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,13 +46,10 @@ def clean_rows(spark: SparkSession, folder: str) -> DataFrame:
 def curate_examples(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """One row per (dataset, row_key): latest version, its status ('clean' or a quarantine reason), label, n_features.
 
-    With ``out``, publishes ``clean`` (partitioned by dataset) and ``quarantine``;
-    both are pure functions of the input, so a rerun rewrites the same tables.
+    Publishes ``clean`` (partitioned by dataset), ``quarantine`` and this report. They depend
+    on the input alone, so a rerun into another folder gives the same tables.
     """
-    ex = read_table(spark, folder, "examples")
-    if out is not None:
-        curate.write_curated(ex, f"{out.rstrip('/')}/clean", f"{out.rstrip('/')}/quarantine")
-    return curate.curate_report(ex)
+    return curate.write_curated(read_table(spark, folder, "examples"), (out or work_folder(spark, "curated")).rstrip("/"))
 
 
 def validate_examples(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,12 +102,11 @@ def class_distribution_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, folder: str, ratio: float = 0.2, seed: int = 42, out: str | None = None) -> DataFrame:
-    """Per dataset, exactly floor(n * ratio) clean rows marked as test by a keyed hash; with ``out``, writes train and test."""
+    """Per dataset, exactly floor(n * ratio) clean rows marked as test by a keyed hash; writes train and test tables."""
     split = sampling.train_test_split(clean_rows(spark, folder), ratio, seed)
-    if out is not None:
-        _write(split.where(~F.col("is_test")).drop("is_test"), out, "train", "dataset")
-        _write(split.where(F.col("is_test")).drop("is_test"), out, "test", "dataset")
-    return split.select("dataset", "row_key", "is_test")
+    train = _write(split.where(~F.col("is_test")).drop("is_test"), out, "train", "dataset").withColumn("is_test", F.lit(False))
+    test = _write(split.where(F.col("is_test")).drop("is_test"), out, "test", "dataset").withColumn("is_test", F.lit(True))
+    return train.unionByName(test).select("dataset", "row_key", "is_test")
 
 
 def cap_rows(spark: SparkSession, folder: str, max_rows: int = 1000, seed: int = 42) -> DataFrame:
@@ -190,9 +188,7 @@ def approx_best_split(spark: SparkSession, folder: str, min_samples_leaf: int =
 
 def _fit(spark, folder, out, dataset, **params) -> DataFrame:
     rows = clean_rows(spark, folder).where(F.col("dataset") == dataset)
-    nodes = fitting.fit_model(rows, **params)
-    _write(nodes, out, "nodes")
-    return nodes
+    return _write(fitting.fit_model(rows, **params), out, "nodes")
 
 
 def fit_tree_exact(spark: SparkSession, folder: str, dataset: str = DEFAULT_DATASET, max_depth: int = 7, min_samples_leaf: int = 2, out: str | None = None) -> DataFrame:
@@ -246,10 +242,8 @@ def fit_forest_histogram(
 
 
 def fit_tree_per_dataset(spark: SparkSession, folder: str, max_depth: int = 7, min_samples_leaf: int = 2, out: str | None = None) -> DataFrame:
-    """Node tables of one exact tree per dataset, all grown in the same passes; with ``out``, written partitioned by dataset."""
-    nodes = fitting.fit_per_dataset(clean_rows(spark, folder), max_depth, min_samples_leaf)
-    _write(nodes, out, "nodes", "dataset")
-    return nodes
+    """Node tables of one exact tree per dataset, all grown in the same passes and written partitioned by dataset."""
+    return _write(fitting.fit_per_dataset(clean_rows(spark, folder), max_depth, min_samples_leaf), out, "nodes", "dataset")
 
 
 # ---------------------------------------------------------------- evaluation
@@ -284,8 +278,7 @@ def dataset_benchmark_suite(spark: SparkSession, folder: str, out: str | None =
     """Every benchmark configuration validated, split, fitted and scored; invalid ones are reported, not fitted."""
     report, nodes = evaluation.benchmark_suite(clean_rows(spark, folder), read_table(spark, folder, "run_configs"))
     _write(nodes, out, "nodes", "config_id")
-    _write(report, out, "report")
-    return report
+    return _write(report, out, "report")
 
 
 def train_and_publish_model(
@@ -301,27 +294,26 @@ def train_and_publish_model(
     seed: int = 42,
     out: str | None = None,
 ) -> DataFrame:
-    """Fit, check and register a model; with ``out``, stores its node and scoring tables and appends the registry row.
+    """Fit, check and register a model: stores its node and scoring tables and appends the registry row.
 
     The registry is the ``models`` table plus rows appended under ``out``, so
-    a second run registers a second model id.
+    a second run with the same ``out`` registers a second model id.
     """
+    out = (out or work_folder(spark, "published")).rstrip("/")
     registry = read_table(spark, folder, "models")
-    if out is not None:
-        # A run that ended early may have stored nodes without registering their model.
-        for stored in ("registry", "tree_nodes"):
-            if path_exists(spark, f"{out.rstrip('/')}/{stored}"):
-                appended = spark.read.parquet(f"{out.rstrip('/')}/{stored}")
-                registry = registry.select("model_id").unionByName(appended.select("model_id").distinct())
+    # A run that ended early may have stored nodes without registering their model.
+    for stored in ("registry", "tree_nodes"):
+        if path_exists(spark, f"{out}/{stored}"):
+            appended = spark.read.parquet(f"{out}/{stored}")
+            registry = registry.select("model_id").unionByName(appended.select("model_id").distinct())
     row, nodes, table = evaluation.publish_model(
         clean_rows(spark, folder), registry, dataset, model_kind, split_method, n_trees, max_depth, min_samples_leaf, feature_subset, seed
     )
-    if out is not None:
-        row = cut_lineage(row)
-        # Node and scoring tables carry the new model_id, so appending keeps every published model.
-        nodes.write.mode("append").parquet(f"{out.rstrip('/')}/tree_nodes")
-        table.write.mode("append").parquet(f"{out.rstrip('/')}/scoring_tables")
-        row.write.mode("append").parquet(f"{out.rstrip('/')}/registry")
+    row = cut_lineage(row)
+    # Node and scoring tables carry the new model_id, so appending keeps every published model.
+    nodes.write.mode("append").parquet(f"{out}/tree_nodes")
+    table.write.mode("append").parquet(f"{out}/scoring_tables")
+    row.write.mode("append").parquet(f"{out}/registry")
     return row
 
 
@@ -344,9 +336,7 @@ def validate_model_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_scoring_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every model's trees concatenated with start offsets, diagnostics dropped."""
-    table = scoring.scoring_table(read_table(spark, folder, "tree_nodes"))
-    _write(table, out, "scoring_table")
-    return table
+    return _write(scoring.scoring_table(read_table(spark, folder, "tree_nodes")), out, "scoring_table")
 
 
 def model_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,32 +381,38 @@ def leaf_assignment(spark: SparkSession, folder: str, dataset: str = SCORED_DATA
     return scoring.leaf_assignment(read_table(spark, folder, "score_requests"), _active(spark, folder, "forest", dataset), read_table(spark, folder, "tree_nodes"))
 
 
-def batch_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """request_id, model_id, prediction, status of every distinct request (persisted: several reports reuse it)."""
-    return scoring.batch_score(read_table(spark, folder, "score_requests"), read_table(spark, folder, "tree_nodes"))
+def batch_scores(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """request_id, model_id, prediction, status (and ``extra`` request columns) of every distinct request."""
+    return scoring.batch_score(read_table(spark, folder, "score_requests"), read_table(spark, folder, "tree_nodes"), extra)
 
 
 def batch_score_requests(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Every request scored with the model it names; with ``out``, writes predictions and rejected requests apart."""
+    """Every request scored with the model it names; predictions and rejected requests are written apart."""
     scores = batch_scores(spark, folder)
-    if out is not None:
-        _write(scores.where(F.col("status") == "ok"), out, "predictions")
-        _write(scores.where(F.col("status") != "ok"), out, "rejected")
-    return scores
-
+    ok = _write(scores.where(F.col("status") == "ok"), out, "predictions")
+    return ok.unionByName(_write(scores.where(F.col("status") != "ok"), out, "rejected"))
 
-def upsert_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest ok prediction per (model_id, row_key)."""
-    req = read_table(spark, folder, "score_requests")
-    scores = batch_scores(spark, folder)
-    keyed = req.select("request_id", "row_key", "requested_at").dropDuplicates(["request_id"]).join(scores, "request_id")
-    return outcomes_latest_prediction(keyed)
 
+def upsert_predictions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Latest ok prediction per (model_id, row_key), merged into the keyed table under ``out``.
 
-def outcomes_latest_prediction(keyed: DataFrame) -> DataFrame:
-    ok = keyed.where((F.col("status") == "ok") & F.col("row_key").isNotNull())
+    The table is stored as the versions that were the latest of their key when they
+    came; an older or repeated request adds none, and readers take the latest.
+    """
+    path = f"{(out or work_folder(spark, 'keyed-predictions')).rstrip('/')}/predictions"
+    new = latest_predictions(batch_scores(spark, folder, ("row_key", "requested_at")).where((F.col("status") == "ok") & F.col("row_key").isNotNull()))
+    if path_exists(spark, path):
+        order = F.struct("requested_at", "request_id")
+        stored = latest_predictions(spark.read.parquet(path)).select("model_id", "row_key", order.alias("_stored"))
+        new = new.join(stored, ["model_id", "row_key"], "left").where(F.col("_stored").isNull() | (order > F.col("_stored"))).drop("_stored")
+    new.write.mode("append").parquet(path)
+    return latest_predictions(spark.read.parquet(path))
+
+
+def latest_predictions(predictions: DataFrame) -> DataFrame:
+    """The prediction of the latest request (ties: larger request_id) per (model_id, row_key)."""
     win = F.max_by(F.struct("request_id", "requested_at", "prediction"), F.struct("requested_at", "request_id"))
-    return ok.groupBy("model_id", "row_key").agg(win.alias("w")).select(
+    return predictions.groupBy("model_id", "row_key").agg(win.alias("w")).select(
         "model_id", "row_key", "w.request_id", "w.requested_at", F.col("w.prediction").cast("int").alias("prediction")
     )
 
@@ -430,18 +426,23 @@ def node_occupancy(spark: SparkSession, folder: str, dataset: str = SCORED_DATAS
 # ---------------------------------------------------------------- outcomes and serving quality
 
 
-def merge_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Current true class per request: latest labelled outcome, orphans ignored."""
-    return outcomes.merge_outcomes(read_table(spark, folder, "outcomes"), read_table(spark, folder, "score_requests"))
+def merge_outcomes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Current true class per request: latest labelled outcome, orphans ignored, merged into the table under ``out``.
 
+    The table keeps every labelled outcome once, by outcome_id, so batches may come in
+    any order or twice, and an outcome counts as soon as its request is known.
+    """
+    path = f"{(out or work_folder(spark, 'keyed-outcomes')).rstrip('/')}/outcomes"
+    new = read_table(spark, folder, "outcomes").where(F.col("label").isNotNull())
+    if path_exists(spark, path):
+        new = new.join(spark.read.parquet(path).select("outcome_id"), "outcome_id", "left_anti")
+    new.write.mode("append").parquet(path)
+    return outcomes.merge_outcomes(spark.read.parquet(path), read_table(spark, folder, "score_requests"))
 
-def _scored_with_truth(spark, folder, with_time: bool = False) -> DataFrame:
-    req = read_table(spark, folder, "score_requests")
-    scores = batch_scores(spark, folder)
-    if with_time:
-        scores = scores.join(req.select("request_id", "requested_at").dropDuplicates(["request_id"]), "request_id")
-    truth = outcomes.merge_outcomes(read_table(spark, folder, "outcomes"), req)
-    return outcomes.scored_with_truth(scores, truth)
+
+def _scored_with_truth(spark, folder, extra: tuple[str, ...] = ()) -> DataFrame:
+    truth = outcomes.merge_outcomes(read_table(spark, folder, "outcomes"), read_table(spark, folder, "score_requests"))
+    return outcomes.scored_with_truth(batch_scores(spark, folder, extra), truth)
 
 
 def accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -454,9 +455,14 @@ def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.confusion_matrix(_scored_with_truth(spark, folder))
 
 
+def classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model and class: support, precision, recall and F1 on labelled ok requests, and the model's mean F1."""
+    return outcomes.classification_report(_scored_with_truth(spark, folder))
+
+
 def accuracy_monitor_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per model and UTC day of request: requests, rejected, labelled, correct and accuracy."""
-    return outcomes.accuracy_monitor_daily(_scored_with_truth(spark, folder, with_time=True))
+    return outcomes.accuracy_monitor_daily(_scored_with_truth(spark, folder, ("requested_at",)))
 
 
 def per_tree_accuracy(spark: SparkSession, folder: str, dataset: str = SCORED_DATASET) -> DataFrame:
@@ -474,11 +480,10 @@ def per_tree_accuracy(spark: SparkSession, folder: str, dataset: str = SCORED_DA
 
 
 def load_labeled_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Per received file: ok, data rows, features and first bad line; with ``out``, writes the prepared rows of ok files."""
+    """Per received file: ok, data rows, features and first bad line; writes the prepared rows of ok files."""
     report, prepared = csv_lines.parse_labeled_lines(read_table(spark, folder, "raw_lines"))
     _write(prepared, out, "prepared")
-    _write(report, out, "file_report")
-    return report
+    return _write(report, out, "file_report")
 
 
 def filter_well_formed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -489,13 +494,12 @@ def filter_well_formed_lines(spark: SparkSession, folder: str) -> DataFrame:
 def export_labeled_csv(
     spark: SparkSession, folder: str, dataset: str = DEFAULT_DATASET, max_rows: int | None = None, digits: int | None = None, seed: int = 42, out: str | None = None
 ) -> DataFrame:
-    """row_key, line of the dataset's clean rows as headerless CSV with encoded labels; with ``out``, writes the files."""
+    """row_key, line of the dataset's clean rows as headerless CSV with encoded labels, also written as text files."""
     rows = clean_rows(spark, folder).where(F.col("dataset") == dataset)
     codes = stats.encode_labels(rows).select("dataset", "label", "code")
     if max_rows is not None:
         rows = sampling.cap_rows(rows, max_rows, seed)
     coded = rows.join(broadcast_if_small(codes), ["dataset", "label"])
     lines = coded.select("row_key", csv_lines.format_line("features", "code", digits).alias("line"))
-    if out is not None:
-        csv_lines.write_lines(lines, f"{out.rstrip('/')}/csv")
+    csv_lines.write_lines(lines, f"{(out or work_folder(spark, 'csv')).rstrip('/')}/csv")
     return lines

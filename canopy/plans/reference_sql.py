@@ -388,6 +388,20 @@ CONFUSION_MATRIX_SQL = f"""WITH RECURSIVE {_WALK}, {_TRUTH}
 SELECT s.model_id, t.label, s.prediction, count(*) AS n
 FROM scores s JOIN truth t USING (request_id) WHERE s.status = 'ok' GROUP BY ALL"""
 
+CLASSIFICATION_REPORT_SQL = f"""WITH RECURSIVE {_WALK}, {_TRUTH},
+pairs AS (SELECT s.model_id, t.label AS truth, s.prediction FROM scores s JOIN truth t USING (request_id) WHERE s.status = 'ok'),
+classes AS (SELECT model_id, truth AS label FROM pairs UNION SELECT model_id, prediction FROM pairs),
+counts AS (
+    SELECT c.model_id, c.label, count(*) FILTER (WHERE p.truth = c.label) AS support,
+           count(*) FILTER (WHERE p.prediction = c.label) AS n_predicted,
+           count(*) FILTER (WHERE p.truth = c.label AND p.prediction = c.label) AS hits
+    FROM classes c JOIN pairs p USING (model_id) GROUP BY ALL),
+measures AS (
+    SELECT model_id, label, support, n_predicted, coalesce(hits / nullif(n_predicted, 0), 0.0) AS precision,
+           coalesce(hits / nullif(support, 0), 0.0) AS recall, 2 * hits / (support + n_predicted) AS f1
+    FROM counts)
+SELECT *, avg(f1) OVER (PARTITION BY model_id) AS macro_f1 FROM measures"""
+
 ACCURACY_MONITOR_DAILY_SQL = f"""WITH RECURSIVE {_WALK}, {_TRUTH},
 agg AS (
     SELECT s.model_id, {_utc_day('s.requested_at')} AS day, count(DISTINCT s.request_id) AS n_requests,
@@ -439,6 +453,7 @@ STATEMENTS = {
     "upsert_predictions": UPSERT_PREDICTIONS_SQL,
     "accuracy": ACCURACY_SQL,
     "confusion_matrix": CONFUSION_MATRIX_SQL,
+    "classification_report": CLASSIFICATION_REPORT_SQL,
     "accuracy_monitor_daily": ACCURACY_MONITOR_DAILY_SQL,
     "per_tree_accuracy": PER_TREE_ACCURACY_SQL,
 }

@@ -89,11 +89,6 @@ def materialised(
     return out, out.count()
 
 
-def materialise(df: DataFrame, rows_hint: int | None = None) -> DataFrame:
-    """Persist ``df`` in memory and on disk and compute it now."""
-    return materialised(df, rows_hint)[0]
-
-
 # Cached tables keep about this many rows per partition at most. Below it, a
 # table of per-node statistics or a routed training table that has mostly
 # reached leaves would otherwise keep one (mostly empty) partition per shuffle

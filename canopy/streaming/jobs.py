@@ -35,10 +35,9 @@ from canopy.sources import csv_lines
 from canopy.sources.tables import path_exists, read_table
 from canopy.streaming.sources import run_available, stream_table
 
-# Late data is held this long by the deduplicating and joining streams
-# before its state is dropped; within it, arrival order does not matter.
-REQUEST_LATENESS = "30 days"
-OUTCOME_LATENESS = "30 days"
+# Requests are stored in arrival order. A retry is the same row with the same
+# arrival time, so the ids seen are remembered for this much arrival time.
+ARRIVAL_DISORDER = "1 day"
 # An outcome counts only within this long after its request.
 OUTCOME_WINDOW_DAYS = 14
 # Hourly prediction counts accept a request up to this long after its window ends.
@@ -128,18 +127,17 @@ def stream_score_requests(spark: SparkSession, folder: str, out: str | None = No
 def stream_prediction_counts(spark: SparkSession, folder: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """model_id, window_start, prediction, n: ok predictions per UTC hour of request time.
 
-    A request counts when it arrives at most 24 hours after its hour ends. The
-    dedup state is bounded by a watermark on requested_at 25 hours behind the
-    newest request seen: a request older than that, arriving after the newer
-    ones, is past its 24-hour allowance anyway. Each micro-batch adds its counts
+    A request counts when it arrives at most 24 hours after its hour ends,
+    whatever the clocks of other callers say: the dedup state is bounded by
+    arrival time, not by the callers' request times. Each micro-batch adds its counts
     as a delta; the table is the sum of the deltas.
     """
     out = _out(spark, out, "stream-counts")
     trees = _models(spark, folder)
     requests = (
         stream_table(spark, folder, "score_requests", max_files_per_trigger)
-        .withWatermark("requested_at", f"{COUNT_LATENESS_HOURS + 1} hours")
-        .dropDuplicates(["request_id", "requested_at"])
+        .withWatermark("received_at", ARRIVAL_DISORDER)
+        .dropDuplicates(["request_id", "received_at"])
     )
     scored = _scored(requests, trees).where(F.col("status") == "ok").select("model_id", "prediction", "requested_at", "received_at")
     deltas = f"{out}/deltas"
@@ -165,47 +163,30 @@ def stream_prediction_counts(spark: SparkSession, folder: str, out: str | None =
 def stream_accuracy_monitor(spark: SparkSession, folder: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """model_id, day, n_requests, n_rejected, n_labelled, n_correct, accuracy from two streams.
 
-    Scored requests stream to one file sink. Outcomes stream into a
-    stream-stream join with the requests, bounded by labelled_at <= requested_at
-    + 14 days, to a second sink; both sides carry watermarks so join state is
-    dropped once it can no longer match. The daily table is rebuilt from the
-    two sinks after each run: per request the latest counted outcome is the
-    truth, exactly as the batch monitor chooses it.
+    Requests are scored as they arrive and outcomes kept as they arrive, each in
+    its own exactly-once file sink, so neither stream holds state and nothing is
+    dropped for being late. After each run the daily table is computed from the
+    two: an outcome counts when it was labelled at most 14 days after its request,
+    and the latest counted one is the truth, as in the batch monitor.
     """
     out = _out(spark, out, "stream-monitor")
-    trees = _models(spark, folder)
-
-    requests = stream_table(spark, folder, "score_requests", max_files_per_trigger).withWatermark("requested_at", REQUEST_LATENESS)
-    scored = _scored(requests.dropDuplicates(["request_id", "requested_at"]), trees).select(
+    scored = _scored(stream_table(spark, folder, "score_requests", max_files_per_trigger), _models(spark, folder)).select(
         "request_id", "model_id", "requested_at", F.col("prediction").cast("int"), "status"
     )
     run_available(scored.writeStream.format("parquet").outputMode("append"), f"{out}/_progress/requests", f"{out}/requests")
+    labelled = stream_table(spark, folder, "outcomes", max_files_per_trigger).where(F.col("label").isNotNull())
+    run_available(labelled.writeStream.format("parquet").outputMode("append"), f"{out}/_progress/outcomes", f"{out}/outcomes")
 
-    req_side = (
-        stream_table(spark, folder, "score_requests", max_files_per_trigger)
-        .withWatermark("requested_at", REQUEST_LATENESS)
-        .select(F.col("request_id").alias("r_id"), "requested_at")
-    )
-    outs = (
-        stream_table(spark, folder, "outcomes", max_files_per_trigger)
-        .where(F.col("label").isNotNull())
-        .withWatermark("labelled_at", OUTCOME_LATENESS)
-        .select("outcome_id", "request_id", "label", "labelled_at", "source")
-    )
-    bound = F.expr(f"labelled_at <= requested_at + INTERVAL {OUTCOME_WINDOW_DAYS} DAYS")
-    matched = outs.join(req_side, (F.col("request_id") == F.col("r_id")) & bound).select(
-        "outcome_id", "request_id", "label", "labelled_at", "source"
-    )
-    run_available(matched.writeStream.format("parquet").outputMode("append"), f"{out}/_progress/outcomes", f"{out}/outcomes")
-
-    scored_all = spark.read.parquet(f"{out}/requests").dropDuplicates(["request_id"])
+    requests = spark.read.schema(scored.schema).parquet(f"{out}/requests").dropDuplicates(["request_id"])
+    in_time = F.expr(f"labelled_at <= requested_at + INTERVAL {OUTCOME_WINDOW_DAYS} DAYS")
     counted = (
-        spark.read.parquet(f"{out}/outcomes")
-        if path_exists(spark, f"{out}/outcomes")
-        else spark.createDataFrame([], "outcome_id bigint, request_id bigint, label int, labelled_at timestamp, source string")
+        spark.read.schema(labelled.schema)
+        .parquet(f"{out}/outcomes")
+        .dropDuplicates(["outcome_id"])
+        .join(requests.select("request_id", "requested_at"), "request_id")
+        .where(in_time)
     )
-    truth = outcomes.latest_outcome(counted.dropDuplicates(["outcome_id"]))
-    daily = outcomes.accuracy_monitor_daily(outcomes.scored_with_truth(scored_all, truth))
+    daily = outcomes.accuracy_monitor_daily(outcomes.scored_with_truth(requests, outcomes.latest_outcome(counted)))
     daily_path = _run_folder(out, "daily")
     daily.write.parquet(daily_path)
     return spark.read.parquet(daily_path)

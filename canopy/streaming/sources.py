@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from canopy.sources.tables import path_exists, table_path
+from canopy.sources.tables import table_path
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
@@ -42,10 +42,3 @@ def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None =
     if q.exception() is not None:
         raise RuntimeError(f"stream {q.name or q.id} failed: {q.exception()}")
     return q
-
-
-def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """A table written by a stream, or None while nothing has been written yet."""
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path)

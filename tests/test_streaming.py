@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 import shutil
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -28,6 +30,15 @@ def _rows(df, cols=None):
     return Counter(tuple(_hashable(v) for v in r) for r in (df.select(*cols) if cols else df).collect())
 
 
+def _with_wrong_clocks(table):
+    """The first request to arrive is dated 90 days ahead, the last one 40 days back (made up for the test)."""
+    ids, times = table["request_id"], table["requested_at"]
+    for row, days in ((0, 90), (table.num_rows - 1, -40)):
+        moved = pc.add(times, pa.scalar(datetime.timedelta(days=days), pa.duration("us")))
+        times = pc.if_else(pc.equal(ids, ids[row]), moved, times)
+    return table.set_column(table.schema.get_field_index("requested_at"), "requested_at", times.cast(table.schema.field("requested_at").type))
+
+
 @pytest.fixture()
 def parted(small_tables, tmp_path):
     """Two copies of the small tables: ``first`` holds the first arrival-ordered part of each streamed table, ``full`` all parts."""
@@ -40,6 +51,8 @@ def parted(small_tables, tmp_path):
     for name, order in ARRIVAL.items():
         table = pq.read_table(os.path.join(small_tables, f"{name}.parquet"))
         table = table.take(pc.sort_indices(table, sort_keys=[(order, "ascending")]))
+        if name == "score_requests":
+            table = _with_wrong_clocks(table)
         step = -(-table.num_rows // PARTS)
         for target, parts in ((first, 1), (full, PARTS)):
             folder = target / f"{name}.parquet"
