@@ -10,6 +10,8 @@ Three steps:
    array, built in two stages: only suffixes smaller than their successors are
    sorted directly; scans over the buckets of first bytes put the others in
    place. Neighbours whose common prefix has ``length`` bytes are equal windows.
+   The segments around one frequent passage may be too many for one task: they
+   are cut into windows and dealt out anew by the content of each.
 3. The windows found repeated are cut out of their texts.
 
 Earlier means a smaller doc_id, or the same document and a smaller start. Null
@@ -35,9 +37,11 @@ LENGTH = 100
 GRAM = 32
 # A suffix array is built over whole anchor groups holding at least this many bytes together.
 ARRAY_BYTES = 2_000_000
+# Anchor groups above this many bytes are dealt out window by window.
+GROUP_BYTES = 8_000_000
 _BYTE_CODE = np.random.default_rng(3).integers(0, 2**64, 256, dtype=np.uint64, endpoint=False)
 _POSITION = np.uint64((1 << 24) - 1)
-_RANGES = "array<struct<start:bigint,n:bigint>>"
+_SEGMENTS = "anchor bigint, doc_id bigint, start bigint, n bigint, bytes binary"
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -260,11 +264,17 @@ def _runs(flags: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def _sorted_in_arrays(cut: DataFrame, length: int) -> DataFrame:
-    """Ranges of repeated windows among segments (anchor, doc_id, start, bytes), a suffix array for some groups at a time."""
+    """Ranges of repeated windows among segments (``_SEGMENTS``), a suffix array for some groups at a time.
+
+    Segments without bytes are ranges found before and pass through.
+    """
 
     def flush(rows: list[tuple]) -> pa.RecordBatch:
-        rows = sorted(set((d, s, b) for _, d, s, b in rows if len(b) >= length))
-        found = [(d, s + at, n) for (d, s, _), flags in zip(rows, repeated_windows([b for *_, b in rows], length), strict=True) for at, n in _runs(flags)] if rows else []
+        found = [(d, s, n) for _, d, s, n, b in rows if b is None]
+        rows = sorted(set((d, s, b) for _, d, s, _, b in rows if b is not None and len(b) >= length))
+        if rows:
+            repeated = repeated_windows([b for *_, b in rows], length)
+            found += [(d, s + at, n) for (d, s, _), flags in zip(rows, repeated, strict=True) for at, n in _runs(flags)]
         columns = zip(*found, strict=True) if found else ([], [], [])
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "n"])
 
@@ -276,39 +286,69 @@ def _sorted_in_arrays(cut: DataFrame, length: int) -> DataFrame:
                     yield flush(held)
                     held, size = [], 0
                 held.append(row)
-                size += len(row[3])
+                size += len(row[4] or b"")
         if held:
             yield flush(held)
 
     return cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "doc_id bigint, start bigint, n bigint")
 
 
-def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """doc_id, ranges: per document, the starts of windows that also occur earlier, as (start, number of windows)."""
+def _window_by_window(parts: list[tuple[int, int, bytes]], length: int) -> Iterator[tuple]:
+    """Segments (doc_id, start, bytes) cut into windows that have their own content as anchor.
+
+    Windows that repeat earlier ones of these very segments are known by that and leave
+    without bytes, under spread anchors, so few copies of a frequent window meet in a task.
+    """
+    parts = sorted(set(parts))
+    for (doc, start, raw), repeated in zip(parts, repeated_windows([b for *_, b in parts], length), strict=True):
+        for at, n in _runs(repeated):
+            yield xxhash.xxh3_64_intdigest(f"{doc} {start + at}"), doc, start + at, n, None
+        for at in np.flatnonzero(~repeated).tolist():
+            window = raw[at : at + length]
+            yield xxhash.xxh3_64_intdigest(window), doc, start + at, 1, window
+
+
+def _segment_batch(rows: list[tuple]) -> pa.RecordBatch:
+    anchors, ids, starts, sizes, parts = zip(*rows, strict=True) if rows else ([],) * 5
+    anchors = np.array([a % 2**64 for a in anchors], np.uint64).view(np.int64)
+    columns = [pa.array(anchors), *(pa.array(c, pa.int64()) for c in (ids, starts, sizes)), pa.array(parts, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "start", "n", "bytes"])
+
+
+def repeated_ranges(docs: DataFrame, length: int = LENGTH, group_bytes: int = GROUP_BYTES) -> DataFrame:
+    """doc_id, ranges: per document, the starts of windows that also occur earlier, as (start, number of windows).
+
+    Groups of segments with one anchor are sorted in one task up to ``group_bytes``, larger ones window by window.
+    """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     occurrences = Window.partitionBy("anchor", "content").orderBy("doc_id", "start")
     group = Window.partitionBy("anchor")
     found = _segment_table(docs, length).withColumn("later", F.col("known") | (F.rank().over(occurrences) > 1))
     found = found.withColumn("contested", F.min("content").over(group) != F.max("content").over(group))
+    found = found.withColumn("large", F.sum(F.when(~F.col("later"), F.col("n") + length - 1)).over(group) > group_bytes)
     found = written(found.where("later or contested").drop("content", "contested", "known"), "repeated-segments")
 
-    spots = found.where("not later").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("spots"))
+    spots = found.where("not later").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n", "large")).alias("spots"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            anchors, ids, starts, parts = [], [], [], []
+            rows, large, size = [], [], 0
             for doc, text, spots in zip(*(column(batch, c) for c in ("doc_id", "text", "spots")), strict=True):
                 raw, doc = (text.as_py() or "").encode("utf-8", "surrogatepass"), doc.as_py()
                 for spot in spots.as_py():
-                    anchors.append(spot["anchor"])
-                    ids.append(doc)
-                    starts.append(spot["start"])
-                    parts.append(raw[spot["start"] : spot["start"] + spot["n"] + length - 1])
-            columns = [pa.array(anchors, pa.int64()), pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(parts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "start", "bytes"])
+                    part = raw[spot["start"] : spot["start"] + spot["n"] + length - 1]
+                    if not spot["large"]:
+                        rows.append((spot["anchor"], doc, spot["start"], spot["n"], part))
+                    elif len(part) >= length:
+                        large.append((doc, spot["start"], part))
+                        size += len(part)
+                if size >= ARRAY_BYTES // 4:
+                    yield _segment_batch(list(_window_by_window(large, length)))
+                    large, size = [], 0
+            yield _segment_batch(rows + list(_window_by_window(large, length)))
 
     texts = docs.join(spots, "doc_id").select("doc_id", "text", "spots")
-    sorted_ = _sorted_in_arrays(texts.mapInArrow(cut, "anchor bigint, doc_id bigint, start bigint, bytes binary"), length)
+    sorted_ = _sorted_in_arrays(texts.mapInArrow(cut, _SEGMENTS), length)
     whole = found.where("later").select("doc_id", "start", F.col("n").cast("bigint").alias("n"))
     return whole.unionByName(sorted_).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
 

@@ -51,6 +51,26 @@ def test_repeats_are_cut_as_by_brute_force(docs, texts):
     assert got == kept_after_repeats(texts.items(), 100)
 
 
+def test_large_groups_give_the_same_ranges_window_by_window(spark):
+    """Made-up texts around one passage; every group is over the limit in one of the runs."""
+    rng = random.Random(8)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(130))
+    around = lambda: "".join(rng.choice("abcdefgh ") for _ in range(rng.randint(0, 90)))
+    own = [(k, around() + passage + around() + (passage if k % 7 == 0 else "")) for k in range(80)] + [(80, "a" * 400), (81, "a" * 300), (82, None)]
+    rows = spark.createDataFrame(own, "doc_id bigint, text string").repartition(5)
+
+    def windows(group_bytes):
+        found = suffix_dedup.repeated_ranges(rows, 100, group_bytes).collect()
+        return {(r["doc_id"], s["start"] + k) for r in found for s in r["ranges"] for k in range(s["n"])}
+
+    seen, want = set(), set()
+    for doc, text in own:
+        for k in range(len(text or "") - 99):
+            want |= {(doc, k)} if text[k : k + 100] in seen else set()
+            seen.add(text[k : k + 100])
+    assert windows(suffix_dedup.GROUP_BYTES) == windows(0) == want
+
+
 def test_cut_documents_keep_their_columns_and_repeated_rows_stay(docs, texts):
     twice = docs.where("doc_id = 60").unionByName(docs.where("doc_id in (60, 61)"))
     left = suffix_dedup.remove_repeats(twice)
