@@ -108,12 +108,15 @@ def tree_blocks(nodes: DataFrame, keys: Sequence[str] = ("model_id",)) -> list[B
         models: dict[str, tuple[int, int]] = {}
         for i, key in enumerate(trees["_key"][start:end]):
             models[key] = (models.get(key, (i, i))[0], i + 1)
-        block = TreeBlock(
-            models,
-            np.array(trees["tree_id"][start:end], dtype=np.int32),
-            np.cumsum(sizes[start:end]) - sizes[start:end],
-            {c: table[c].to_numpy().astype(np.float64 if c == "threshold" else np.int32) for c in columns},
-        )
+        roots = np.cumsum(sizes[start:end]) - sizes[start:end]
+        arrays = {c: table[c].to_numpy().astype(np.float64 if c == "threshold" else np.int32) for c in columns}
+        # Node ids of a pruned tree have gaps; the walk needs the places of the children.
+        tree = np.repeat(np.arange(end - start), sizes[start:end])
+        ids = (tree << 32) + arrays["node_id"]
+        for side in ("left_child", "right_child"):
+            place = np.searchsorted(ids, (tree << 32) + arrays[side]) - roots[tree]
+            arrays[side] = np.where(arrays[side] < 0, -1, place).astype(np.int32)
+        block = TreeBlock(models, np.array(trees["tree_id"][start:end], dtype=np.int32), roots, arrays)
         blocks.append(spark.sparkContext.broadcast(block))
     return blocks
 

@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.operators import binning, curate, models, outcomes, sampling, scoring, splits, stats
-from canopy.plans import evaluation, fitting
+from canopy.operators import binning, curate, drift, models, outcomes, sampling, scoring, splits, stats
+from canopy.plans import evaluation, fitting, uploads
 from canopy.sources import csv_lines
 from canopy.plans.session import broadcast_if_small, cut_lineage, work_folder
 from canopy.sources.tables import path_exists, read_table
@@ -281,6 +281,11 @@ def dataset_benchmark_suite(spark: SparkSession, folder: str, out: str | None =
     return _write(report, out, "report")
 
 
+def out_of_bag_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per forest of the benchmark grid: its accuracy on all clean rows, each scored by the trees that did not train on it."""
+    return evaluation.out_of_bag_accuracy(clean_rows(spark, folder), read_table(spark, folder, "run_configs"))
+
+
 def train_and_publish_model(
     spark: SparkSession,
     folder: str,
@@ -354,6 +359,12 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return models.feature_importance(read_table(spark, folder, "tree_nodes"))
 
 
+def prune_trees(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Node tables of all active single-tree models, pruned against the current clean rows of their datasets."""
+    active = read_table(spark, folder, "models").where("status = 'active' and model_kind = 'tree'")
+    return _write(models.prune_trees(clean_rows(spark, folder), active, read_table(spark, folder, "tree_nodes")), out, "nodes")
+
+
 # ---------------------------------------------------------------- scoring
 
 
@@ -423,6 +434,12 @@ def node_occupancy(spark: SparkSession, folder: str, dataset: str = SCORED_DATAS
     return models.node_occupancy(rows, _active(spark, folder, "forest", dataset), read_table(spark, folder, "tree_nodes"))
 
 
+def request_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per active model, week and feature: how far the requested values are from the dataset's clean rows."""
+    active = read_table(spark, folder, "models").where("status = 'active'")
+    return drift.request_drift(read_table(spark, folder, "score_requests"), active, clean_rows(spark, folder))
+
+
 # ---------------------------------------------------------------- outcomes and serving quality
 
 
@@ -486,6 +503,13 @@ def load_labeled_csv(spark: SparkSession, folder: str, out: str | None = None) -
     return _write(report, out, "file_report")
 
 
+def score_csv_uploads(spark: SparkSession, folder: str, max_depth: int = 7, min_samples_leaf: int = 2, out: str | None = None) -> DataFrame:
+    """Predictions for every row of the received files, by a tree fitted to their dataset; rejected files are written with their reason."""
+    predictions, rejected = uploads.score_uploads(clean_rows(spark, folder), read_table(spark, folder, "raw_lines"), max_depth, min_samples_leaf)
+    _write(rejected, out, "rejected_files")
+    return _write(predictions, out, "predictions")
+
+
 def filter_well_formed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines with their file's expected field count, fields trimmed."""
     return csv_lines.filter_well_formed_lines(read_table(spark, folder, "raw_lines"))

@@ -552,3 +552,39 @@ STATEMENTS.update(
         "node_occupancy": NODE_OCCUPANCY_SQL,
     }
 )
+
+REQUEST_DRIFT_SQL = f"""WITH {_CURATED}, {_EDGES},
+usual AS (SELECT dataset, feature, bin, count(*) AS c, sum(count(*)) OVER (PARTITION BY dataset, feature) AS n FROM binned GROUP BY dataset, feature, bin),
+sent AS (
+    SELECT DISTINCT ON (r.request_id) r.model_id, m.dataset, r.features,
+           {_utc_day("r.requested_at")} - CAST(isodow({_utc_day("r.requested_at")}) - 1 AS INTEGER) AS week
+    FROM score_requests r JOIN models m USING (model_id) WHERE m.status = 'active'),
+elements AS (
+    SELECT s.model_id, s.dataset, s.week, x.feature, x.e, CAST(s.features[x.feature + 1] AS DOUBLE) AS v
+    FROM sent s JOIN edge_lists x USING (dataset)),
+placed AS (
+    SELECT model_id, dataset, week, feature,
+           CASE WHEN isfinite(v) THEN least(len(list_filter(e, lambda u: u < v)), 31) END AS bin
+    FROM elements),
+sizes AS (SELECT model_id, dataset, week, feature, count(bin) AS n_values, count(*) - count(bin) AS n_missing FROM placed GROUP BY ALL),
+now AS (SELECT model_id, dataset, week, feature, bin, count(*) AS c FROM placed GROUP BY ALL)
+SELECT s.model_id, s.week, s.feature, any_value(s.n_values) AS n_values, any_value(s.n_missing) AS n_missing,
+       CASE WHEN any_value(s.n_values) > 0 THEN sum(abs(coalesce(p.c, 0) / s.n_values - coalesce(u.c / u.n, 0))) / 2 END AS drift
+FROM sizes s CROSS JOIN range(32) t(b)
+LEFT JOIN now p ON p.model_id = s.model_id AND p.week = s.week AND p.feature = s.feature AND p.bin = b
+LEFT JOIN usual u ON u.dataset = s.dataset AND u.feature = s.feature AND u.bin = b
+GROUP BY s.model_id, s.week, s.feature"""
+
+FEATURE_IMPORTANCE_SQL = """WITH decreases AS (
+    SELECT p.model_id, p.feature,
+           p.sample_count * p.gini - coalesce(l.sample_count * l.gini, 0) - coalesce(r.sample_count * r.gini, 0) AS d
+    FROM tree_nodes p
+    LEFT JOIN tree_nodes l ON l.model_id = p.model_id AND l.tree_id = p.tree_id AND l.node_id = p.left_child
+    LEFT JOIN tree_nodes r ON r.model_id = p.model_id AND r.tree_id = p.tree_id AND r.node_id = p.right_child
+    WHERE NOT p.is_leaf),
+per_feature AS (SELECT model_id, CAST(feature AS INTEGER) AS feature, sum(d) AS gini_decrease FROM decreases GROUP BY ALL),
+totals AS (SELECT model_id, sum(gini_decrease) AS total FROM per_feature GROUP BY model_id)
+SELECT model_id, feature, gini_decrease, CASE WHEN total > 1e-9 THEN gini_decrease / total END AS importance
+FROM per_feature JOIN totals USING (model_id)"""
+
+STATEMENTS.update({"request_drift": REQUEST_DRIFT_SQL, "feature_importance": FEATURE_IMPORTANCE_SQL})
