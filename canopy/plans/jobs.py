@@ -304,16 +304,20 @@ def train_and_publish_model(
     The registry is the ``models`` table plus rows appended under ``out``, so
     a second run with the same ``out`` registers a second model id.
     """
+    params = (dataset, model_kind, split_method, n_trees, max_depth, min_samples_leaf, feature_subset, seed)
+    return _publish(clean_rows(spark, folder), read_table(spark, folder, "models"), out, *params)
+
+
+def _publish(clean: DataFrame, registry: DataFrame, out: str | None, *params) -> DataFrame:
+    """Fits a model with ``params`` of ``publish_model`` and appends its tables and registry row under ``out``."""
+    spark = clean.sparkSession
     out = (out or work_folder(spark, "published")).rstrip("/")
-    registry = read_table(spark, folder, "models")
     # A run that ended early may have stored nodes without registering their model.
     for stored in ("registry", "tree_nodes"):
         if path_exists(spark, f"{out}/{stored}"):
             appended = spark.read.parquet(f"{out}/{stored}")
             registry = registry.select("model_id").unionByName(appended.select("model_id").distinct())
-    row, nodes, table = evaluation.publish_model(
-        clean_rows(spark, folder), registry, dataset, model_kind, split_method, n_trees, max_depth, min_samples_leaf, feature_subset, seed
-    )
+    row, nodes, table = evaluation.publish_model(clean, registry, *params)
     row = cut_lineage(row)
     # Node and scoring tables carry the new model_id, so appending keeps every published model.
     nodes.write.mode("append").parquet(f"{out}/tree_nodes")
@@ -322,6 +326,17 @@ def train_and_publish_model(
     return row
 
 
+def tune_and_publish_model(spark: SparkSession, folder: str, dataset: str = DEFAULT_DATASET, folds: int = 5, seed: int = 42, out: str | None = None) -> DataFrame:
+    """Cross-validates the dataset's configurations of the benchmark grid, then fits the best on all clean rows and registers it."""
+    clean, configs = clean_rows(spark, folder), read_table(spark, folder, "run_configs")
+    report = cut_lineage(evaluation.cross_validation(clean, configs, dataset, folds, seed))
+    best = configs.join(report.where("is_winner and n_rows > 0").select("config_id"), "config_id").first()
+    if best is not None:
+        names = ("dataset", "model_kind", "split_method", "n_trees", "max_depth", "min_samples_leaf", "feature_subset", "seed", "n_bins")
+        _publish(clean, read_table(spark, folder, "models"), out, *(best[name] for name in names))
+    return report
+
+
 def prediction_agreement(spark: SparkSession, folder: str, dataset: str = DEFAULT_DATASET) -> DataFrame:
     """Disagreements and accuracies of the dataset's active forest (a) and active tree (b) on its clean rows."""
     m = read_table(spark, folder, "models")

@@ -94,6 +94,19 @@ def test_out_of_bag_accuracy(spark):
     assert tuple(got[4])[1:] == (0, 0, 0, 0.0)
 
 
+def test_tuning_scores_every_row_once_and_publishes_the_winner(spark, small_tables, scratch):
+    report = {r["config_id"]: r for r in jobs.tune_and_publish_model(spark, small_tables, out=scratch).collect()}
+    n_rows = jobs.clean_rows(spark, small_tables).where("dataset = 'cell_nuclei'").count()
+    assert report and {r["n_rows"] for r in report.values()} == {n_rows}
+    (winner,) = (r for r in report.values() if r["is_winner"])
+    assert (-winner["n_correct"], winner["config_id"]) == min((-r["n_correct"], r["config_id"]) for r in report.values())
+    config = spark.read.parquet(f"{small_tables}/run_configs.parquet").where(F.col("config_id") == winner["config_id"]).first()
+    registered = spark.read.parquet(f"{scratch}/registry").first()
+    assert all(registered[c] == config[c] for c in ("dataset", "model_kind", "split_method", "n_trees", "max_depth", "seed"))
+    assert registered["status"] == "active"
+    assert {r["model_id"] for r in spark.read.parquet(f"{scratch}/tree_nodes").collect()} == {registered["model_id"]}
+
+
 def test_uploaded_files_are_scored_by_their_datasets_tree(spark):
     """Made-up files: a good one with a wrong label and a NaN, and one for every reason to reject."""
     clean = labelled(spark, list(range(20)), [int(x >= 10) for x in range(20)], "steps")
