@@ -12,25 +12,72 @@ empty or null block has no tokens. Rows that repeat a block count twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canopy.llm.texts import column
 
 TOKEN_BYTES = 2
+# A task reads about this many bytes of token files.
+TASK_BYTES = 128_000_000
 
 
-def read_token_files(spark: SparkSession, path: str, block_tokens: int = 1 << 20, token_bytes: int = TOKEN_BYTES) -> DataFrame:
-    """Blocks (file, block, tokens) of flat little-endian token files; a file must fit in a task's memory."""
+def open_shared(uri: str) -> pa.NativeFile:
+    store, path = fs.FileSystem.from_uri(uri)
+    return store.open_input_file(path)
+
+
+def read_token_files(
+    spark: SparkSession,
+    path: str | list[str],
+    block_tokens: int = 1 << 20,
+    token_bytes: int = TOKEN_BYTES,
+    open_file: Callable[[str], BinaryIO | pa.NativeFile] = open_shared,
+) -> DataFrame:
+    """Blocks (file, block, tokens) of flat little-endian token files of any size.
+
+    Tasks open the files by their URIs with ``open_file`` and read only the ranges of their blocks.
+    In a store where that fails, Spark loads each file whole, which it refuses above 2 GB; an
+    ``open_file`` made for the store lifts that limit.
+    """
     files = spark.read.format("binaryFile").load(path)
     size = block_tokens * token_bytes
     last = F.greatest(F.ceil(F.col("length") / size) - 1, F.lit(0))
-    blocks = files.select(F.col("path").alias("file"), "content", F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("block"))
-    return blocks.select("file", "block", F.substring("content", (F.col("block") * size + 1).cast("int"), F.lit(size)).alias("tokens"))
+    block = F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("block")
+
+    def try_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for uri in column(batch, "uri").to_pylist():
+                try:
+                    open_file(uri).close()
+                except (OSError, ValueError, NotImplementedError):
+                    continue
+                yield pa.RecordBatch.from_arrays([pa.array([uri])], ["uri"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, uri, length, k in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                with open_file(uri) as source:
+                    source.seek(k * size)
+                    tokens = source.read(min(size, length - k * size))
+                if len(tokens) != min(size, length - k * size):
+                    raise OSError(f"{file} ended within block {k}")
+                yield pa.RecordBatch.from_arrays([pa.array([file]), pa.array([k]), pa.array([tokens], pa.binary())], ["file", "block", "tokens"])
+
+    uri = F.col("_metadata.file_path").alias("uri")
+    if files.select(uri).limit(1).mapInArrow(try_open, "uri string").isEmpty():
+        blocks = files.select(F.col("path").alias("file"), "content", block)
+        return blocks.select("file", "block", F.substring("content", (F.col("block") * size + 1).cast("int"), F.lit(size)).alias("tokens"))
+    total = files.agg(F.sum("length")).first()[0]
+    tasks = max(spark.sparkContext.defaultParallelism, -(-total // TASK_BYTES))
+    ranges = files.select(F.col("path").alias("file"), uri, "length", block).repartition(tasks)
+    return ranges.mapInArrow(read, "file string, block bigint, tokens binary")
 
 
 def count_document_tokens(blocks: DataFrame, end_id: int, token_bytes: int = TOKEN_BYTES) -> DataFrame:

@@ -208,6 +208,30 @@ def test_token_files_cut_anywhere(spark, scratch):
     assert len(got) == len(want)
 
 
+def test_token_files_above_two_gigabytes(spark, scratch):
+    """A made-up file of zeros, stored sparsely, with three end ids."""
+    size, ends = (1 << 31) + 6, [5, 1 << 29, (1 << 30) + 1]
+    with open(f"{scratch}/large file%.bin", "wb") as out:
+        out.truncate(size)
+        for end in ends:
+            out.seek(2 * end)
+            out.write(b"\x09\x00")
+    got = token_counts.count_document_tokens(token_counts.read_token_files(spark, scratch), end_id=9).collect()
+    starts = [0, *(e + 1 for e in ends)]
+    want = [(s, e - s, True) for s, e in zip(starts, ends, strict=False)] + [(starts[-1], size // 2 - starts[-1], False)]
+    assert sorted(tuple(r)[1:] for r in got) == want
+
+
+def test_token_files_that_only_spark_can_open(spark, scratch):
+    def refuse(uri):
+        raise OSError(uri)
+
+    np.array([7, 7, 9, 7, 9], "<u2").tofile(f"{scratch}/a.bin")
+    blocks = token_counts.read_token_files(spark, scratch, block_tokens=2, open_file=refuse)
+    got = token_counts.count_document_tokens(blocks, end_id=9).collect()
+    assert sorted(tuple(r)[1:] for r in got) == [(0, 2, True), (3, 1, True)]
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("doc_id < 0")
     model = language_id.fit_language_model(none)
