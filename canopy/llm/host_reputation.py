@@ -6,6 +6,10 @@ How strongly is estimated at each level from how much the groups differ (beta-bi
 by moments). A host is blocked when even the upper bound of its posterior share is low,
 so hosts with few or no labelled pages follow their domain.
 
+A registered domain is a public suffix and one more label. Suffixes of several labels
+are those given; elsewhere the last label is the suffix. An IP address is a domain of
+its own, and all addresses share one suffix.
+
 Explicit rules come first: ``host/path`` fits the host and its subdomains where the
 url's path starts with the rule's, and the longest fitting rule decides. A null url, or
 one without ``://``, has an empty host and path.
@@ -13,13 +17,38 @@ one without ``://``, has an empty host and path.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER_DEVIATIONS = 1.645
 LEAST_SHARE = 0.5
+# Common public suffixes of two labels, by their last one.
+_SECOND_LABELS = {
+    "ar": "com edu gob net org",
+    "au": "com edu gov id net org",
+    "br": "com edu gov net org",
+    "cn": "ac com edu gov net org",
+    "hk": "com edu gov net org",
+    "id": "ac co go or",
+    "il": "ac co gov net org",
+    "in": "ac co gov net org",
+    "jp": "ac co go ne or",
+    "kr": "ac co go ne or",
+    "mx": "com edu gob net org",
+    "my": "com edu gov net org",
+    "nz": "ac co govt net org",
+    "sg": "com edu gov net org",
+    "th": "ac co go in or",
+    "tr": "com edu gov net org",
+    "tw": "com edu gov net org",
+    "ua": "com edu gov net org",
+    "uk": "ac co gov ltd me net nhs org plc sch",
+    "za": "ac co gov net org",
+}
+PUBLIC_SUFFIXES = frozenset(f"{label}.{last}" for last, labels in _SECOND_LABELS.items() for label in labels.split())
+_ADDRESSES = "[]"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -41,6 +70,20 @@ def fitting_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column
     return found
 
 
+def suffix_and_domain(host: Column, suffixes: Collection[str] = PUBLIC_SUFFIXES) -> tuple[Column, Column]:
+    """The longest of ``suffixes`` that ends ``host``, or its last label, and the registered domain under it."""
+    name = F.regexp_replace(host, r"\.?(:\d*)?$", "")
+    suffix, domain = F.substring_index(name, ".", -1), F.substring_index(name, ".", -2)
+    by_labels: dict[int, list[str]] = {}
+    for known in suffixes:
+        by_labels.setdefault(known.count(".") + 1, []).append(known)
+    for labels, known in sorted(by_labels.items()):
+        end = F.substring_index(name, ".", -labels)
+        suffix, domain = F.when(end.isin(known), end).otherwise(suffix), F.when(end.isin(known), F.substring_index(name, ".", -labels - 1)).otherwise(domain)
+    address = name.rlike(r"^(\d+(\.\d+){3}|\[.*\])$")
+    return F.when(address, _ADDRESSES).otherwise(suffix), F.when(address, name).otherwise(domain)
+
+
 def _shrunk(groups: DataFrame, key: str, parent: Column, doubt: Column) -> DataFrame:
     """Adds the posterior share ``{key}_share``, shrunk towards ``parent``, and its variance ``{key}_doubt``.
 
@@ -62,21 +105,20 @@ def _shrunk(groups: DataFrame, key: str, parent: Column, doubt: Column) -> DataF
     return groups.withColumn(f"{key}_share", (parent * weight + good) / (n + weight)).withColumn(f"{key}_doubt", variance)
 
 
-def host_reputation(pages: DataFrame) -> DataFrame:
+def host_reputation(pages: DataFrame, suffixes: Collection[str] = PUBLIC_SUFFIXES) -> DataFrame:
     """host, share (posterior mean of good pages) and upper (its bound) from pages (host, good: true, false or null)."""
     counts = [F.count("good").alias("n"), F.coalesce(F.sum(F.col("good").cast("bigint")), F.lit(0)).alias("good")]
     sums = [F.sum("n").alias("n"), F.sum("good").alias("good")]
     hosts = pages.groupBy("host").agg(*counts)
-    name = F.regexp_replace("host", r":\d*$", "")
-    hosts = hosts.withColumn("domain", F.coalesce(F.nullif(F.regexp_extract(name, r"([^.]+\.[^.]+)$", 1), F.lit("")), name))
-    hosts = hosts.withColumn("suffix", F.substring_index("domain", ".", -1))
+    suffix, domain = suffix_and_domain(F.col("host"), suffixes)
+    hosts = hosts.withColumns({"suffix": suffix, "domain": domain})
     domains = hosts.groupBy("suffix", "domain").agg(*sums)
-    suffixes = domains.groupBy("suffix").agg(*sums)
-    total = suffixes.agg(*sums).first()
+    endings = domains.groupBy("suffix").agg(*sums)
+    total = endings.agg(*sums).first()
     pages_known = float(total["n"] or 0)
     overall = (float(total["good"] or 0) + 1) / (pages_known + 2)
-    suffixes = _shrunk(suffixes, "suffix", F.lit(overall), F.lit(overall * (1 - overall) / (pages_known + 3)))
-    domains = domains.join(suffixes.select("suffix", "suffix_share", "suffix_doubt"), "suffix")
+    endings = _shrunk(endings, "suffix", F.lit(overall), F.lit(overall * (1 - overall) / (pages_known + 3)))
+    domains = domains.join(endings.select("suffix", "suffix_share", "suffix_doubt"), "suffix")
     domains = _shrunk(domains, "domain", F.col("suffix_share"), F.col("suffix_doubt"))
     hosts = hosts.join(domains.select("domain", "domain_share", "domain_doubt"), "domain")
     found = _shrunk(hosts, "host", F.col("domain_share"), F.col("domain_doubt"))
@@ -85,7 +127,7 @@ def host_reputation(pages: DataFrame) -> DataFrame:
     return found.select("host", share.alias("share"), F.least(upper, F.lit(1.0)).alias("upper"))
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Mapping[str, str], suffixes: Collection[str] = PUBLIC_SUFFIXES) -> DataFrame:
     """page_id, host, path, rule, verdict and the host's share of good pages for every page.
 
     ``outcomes`` (outcome_id, good) labels pages whose url path holds that number.
@@ -93,7 +135,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Mapping[str, str])
     url = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     number = F.expr(r"try_cast(nullif(regexp_extract(path, '/(\\d+)', 1), '') AS bigint)")
     labelled = url.select("host", number.alias("outcome_id")).join(outcomes.groupBy("outcome_id").agg(F.min("good").alias("good")), "outcome_id", "left")
-    judged = url.join(host_reputation(labelled), "host", "left")
+    judged = url.join(host_reputation(labelled, suffixes), "host", "left")
     judged = judged.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     action = F.lit(None).cast("string")
     for rule, verdict in rules.items():

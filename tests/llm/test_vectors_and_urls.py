@@ -52,3 +52,28 @@ def test_rules_and_reputation(spark):
     assert {got[k]["verdict"] for k in range(1000, 1060)} == {"block"}
     assert {got[k]["verdict"] for k in range(2000, 2060)} == {"allow"}
     assert host_reputation.judge_urls(pages.where("page_id < 0"), outcomes, RULES).count() == 0
+
+
+def test_sites_under_a_suffix_of_two_labels_have_their_own_reputation(spark):
+    sites = {"bad.co.uk": False, "good.co.uk": True}
+    rows = [(f"h{k}.{site}", good) for site, good in sites.items() for k in range(20) for _ in range(5)]
+    rows += [(f"new.{site}", None) for site in sites] + [("10.0.3.4", False)] * 40 + [("10.9.3.4:80", None)]
+    share = {r["host"]: r["share"] for r in host_reputation.host_reputation(spark.createDataFrame(rows, "host string, good boolean")).collect()}
+    assert len(share) == 44
+    assert share["new.bad.co.uk"] < 0.3 and share["new.good.co.uk"] > 0.7
+
+
+def test_registered_domains(spark):
+    want = {
+        "a.b.shop.co.uk:80": ("co.uk", "shop.co.uk"),
+        "co.uk": ("co.uk", "co.uk"),
+        "www.shop.com.": ("com", "shop.com"),
+        "x.y.city.kobe.jp": ("city.kobe.jp", "y.city.kobe.jp"),
+        "localhost": ("localhost", "localhost"),
+        "10.0.3.4:8080": ("[]", "10.0.3.4"),
+        "[::1]:80": ("[]", "[::1]"),
+        "": ("", ""),
+    }
+    hosts = spark.createDataFrame([(h,) for h in want], "host string")
+    found = hosts.select("host", *host_reputation.suffix_and_domain(hosts["host"], ["co.uk", "kobe.jp", "city.kobe.jp"])).collect()
+    assert {r[0]: (r[1], r[2]) for r in found} == want
