@@ -315,18 +315,27 @@ def _segment_batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "start", "n", "bytes"])
 
 
+def undecided_segments(found: DataFrame, length: int, group_bytes: int) -> DataFrame:
+    """Segments that are ``later`` copies of others, or that share an anchor with different ones; ``large`` marks groups over ``group_bytes``."""
+    occurrences = Window.partitionBy("anchor", "content").orderBy("doc_id", "start")
+    found = found.withColumn("later", F.col("known") | (F.rank().over(occurrences) > 1))
+    first_bytes = F.sum(F.when(~F.col("later"), F.col("n") + length - 1))
+    groups = found.withColumn("new", F.row_number().over(occurrences) == 1).groupBy("anchor")
+    groups = groups.agg(F.count_if("new").alias("contents"), first_bytes.alias("size")).where("contents > 1")
+    groups = groups.select(F.col("anchor").alias("key"), (F.col("size") > group_bytes).alias("large"))
+    # A null-safe join deals out both sides anew, without which Spark does not split a frequent anchor, and filters
+    # neither before that, so that both read the segments of one shuffle.
+    joined = found.join(groups, F.col("anchor").eqNullSafe(F.col("key")), "left")
+    return joined.where("later or key is not null").select("anchor", "doc_id", "start", "n", "later", "large")
+
+
 def repeated_ranges(docs: DataFrame, length: int = LENGTH, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """doc_id, ranges: per document, the starts of windows that also occur earlier, as (start, number of windows).
 
     Groups of segments with one anchor are sorted in one task up to ``group_bytes``, larger ones window by window.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    occurrences = Window.partitionBy("anchor", "content").orderBy("doc_id", "start")
-    group = Window.partitionBy("anchor")
-    found = _segment_table(docs, length).withColumn("later", F.col("known") | (F.rank().over(occurrences) > 1))
-    found = found.withColumn("contested", F.min("content").over(group) != F.max("content").over(group))
-    found = found.withColumn("large", F.sum(F.when(~F.col("later"), F.col("n") + length - 1)).over(group) > group_bytes)
-    found = written(found.where("later or contested").drop("content", "contested", "known"), "repeated-segments")
+    found = written(undecided_segments(_segment_table(docs, length), length, group_bytes), "repeated-segments")
 
     spots = found.where("not later").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n", "large")).alias("spots"))
 

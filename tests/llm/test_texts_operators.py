@@ -71,6 +71,28 @@ def test_large_groups_give_the_same_ranges_window_by_window(spark):
     assert windows(suffix_dedup.GROUP_BYTES) == windows(0) == want
 
 
+def test_segments_around_one_passage_spread_over_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    segments = spark.range(40_000).selectExpr("if(id % 2 = 0, 7, -id) anchor", "xxhash64(id) content", "id doc_id", "0L start", "1 n", "false known")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = suffix_dedup.undecided_segments(segments, 100, 1000).selectExpr("*", "spark_partition_id() task").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(found) == 20_000
+    assert {(r["anchor"], r["later"], r["large"]) for r in found} == {(7, False, True)}
+    assert len({r["task"] for r in found}) > 3
+
+
 def test_cut_documents_keep_their_columns_and_repeated_rows_stay(docs, texts):
     twice = docs.where("doc_id = 60").unionByName(docs.where("doc_id in (60, 61)"))
     left = suffix_dedup.remove_repeats(twice)
