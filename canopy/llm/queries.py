@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.llm import (
@@ -13,6 +13,7 @@ from canopy.llm import (
     host_reputation,
     language_id,
     packing,
+    personal_data,
     quality_trees,
     simhash,
     suffix_dedup,
@@ -84,3 +85,16 @@ def documents_by_rules(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors of equal labels linked by a cosine of at least 0.98."""
     return embedding_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what its form gives away, and all spans with what the corpus adds."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("seeds", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed("seeds"), 256).alias("base_sha256"), listed("spans").alias("spans"))
