@@ -63,18 +63,40 @@ def bin_of(value, edges_of_feature):
     return F.least(F.size(F.filter(edges_of_feature, lambda e: e < v)), F.size(edges_of_feature) - 1)
 
 
-def with_bins(rows: DataFrame, edges: DataFrame, n_bins: int = N_BINS, keys: Sequence[str] = ("dataset",)) -> DataFrame:
+def uniform_bin_of(value, edges_of_feature):
+    """``bin_of`` for equal-width edges: the bin is computed, then held against its own edge and the one below.
+
+    Rounding can put a value one bin off. Where neither that bin nor its neighbours fit,
+    as with edges too close to tell apart, all edges are compared.
+    """
+    v, edges = value.cast("double"), edges_of_feature
+    last, first_edge = F.size(edges) - 1, F.get(edges, F.lit(0))
+    steps = F.try_divide((v - first_edge) * last, F.get(edges, last) - first_edge)
+    guess = F.greatest(F.lit(0), F.least(last, F.ceil(steps))).cast("int")
+
+    def fits(b):
+        return ((b == last) | (F.get(edges, b) >= v)) & ((b == 0) | (F.get(edges, b - 1) < v))
+
+    def corrected(b):
+        near = F.when(fits(b), b).when((b > 0) & fits(b - 1), b - 1).when((b < last) & fits(b + 1), b + 1)
+        return near.otherwise(bin_of(value, edges))
+
+    # The one-element array keeps the guess from being computed again at every use.
+    return F.get(F.transform(F.array(guess), corrected), F.lit(0))
+
+
+def with_bins(rows: DataFrame, edges: DataFrame, keys: Sequence[str] = ("dataset",), find_bin=uniform_bin_of) -> DataFrame:
     """Adds ``bins ARRAY<INT>`` to each row from its group's edges (broadcast: groups x features x bins)."""
     keys = list(keys)
     arr = broadcast_if_small(edge_arrays(edges, keys))
     return rows.join(arr, keys).withColumn(
-        "bins", F.transform("features", lambda x, i: bin_of(x, F.get(F.col("edges"), i)))
+        "bins", F.transform("features", lambda x, i: find_bin(x, F.get(F.col("edges"), i)))
     ).drop("edges")
 
 
 def assign_bins(clean: DataFrame, n_bins: int = N_BINS) -> DataFrame:
     edges = uniform_bin_edges(clean, n_bins)
-    binned = with_bins(clean, edges, n_bins)
+    binned = with_bins(clean, edges)
     return binned.select("dataset", "row_key", F.posexplode("bins").alias("feature", "bin")).select(
         "dataset", "row_key", F.col("feature").cast("int"), F.col("bin").cast("int")
     )
@@ -82,7 +104,7 @@ def assign_bins(clean: DataFrame, n_bins: int = N_BINS) -> DataFrame:
 
 def class_histogram(clean: DataFrame, n_bins: int = N_BINS, edges: DataFrame | None = None) -> DataFrame:
     edges = uniform_bin_edges(clean, n_bins) if edges is None else edges
-    binned = with_bins(clean, edges, n_bins)
+    binned = with_bins(clean, edges)
     return (
         binned.select("dataset", "label", F.posexplode("bins").alias("feature", "bin"))
         .groupBy("dataset", F.col("feature").cast("int").alias("feature"), F.col("bin").cast("int").alias("bin"), "label")
@@ -90,14 +112,14 @@ def class_histogram(clean: DataFrame, n_bins: int = N_BINS, edges: DataFrame | N
     )
 
 
-def binned_root_candidates(clean: DataFrame, edges: DataFrame, n_bins: int, min_leaf: int) -> DataFrame:
+def binned_root_candidates(clean: DataFrame, edges: DataFrame, min_leaf: int, only_best: bool = False, find_bin=uniform_bin_of) -> DataFrame:
     """Sparse candidates at occupied bins of each dataset's root: value = bin id."""
-    binned = with_bins(clean, edges, n_bins)
+    binned = with_bins(clean, edges, find_bin=find_bin)
     long = binned.select("dataset", "label", F.posexplode("bins").alias("feature", "_b")).select(
         "dataset", F.col("feature").cast("int").alias("feature"), F.col("_b").cast("double").alias("value"), "label", F.lit(1).cast("bigint").alias("w")
     )
     _, nodes = root_inputs(clean, min_leaf)
-    return split_candidates(long, ["dataset"], nodes).withColumn("bin", F.col("value").cast("int"))
+    return split_candidates(long, ["dataset"], nodes, only_best=only_best).withColumn("bin", F.col("value").cast("int"))
 
 
 HIST_COLUMNS = ["feature", "bin", "threshold", "n_left", "n_right", "gain"]
@@ -114,7 +136,7 @@ def histogram_split_candidates(clean: DataFrame, min_leaf: int = 1, n_bins: int
     candidate covers the bins up to the next occupied one.
     """
     edges = uniform_bin_edges(clean, n_bins)
-    sparse = binned_root_candidates(clean, edges, n_bins, min_leaf)
+    sparse = binned_root_candidates(clean, edges, min_leaf)
     upto = F.coalesce(F.col("next_value").cast("int"), F.lit(n_bins)) - 1
     dense = sparse.select("dataset", "feature", F.explode(F.sequence(F.col("bin"), upto)).alias("bin"), "n_left", "n_right", "gain")
     return attach_edge(dense, edges).select("dataset", *HIST_COLUMNS)
@@ -122,7 +144,7 @@ def histogram_split_candidates(clean: DataFrame, min_leaf: int = 1, n_bins: int
 
 def best_histogram_split(clean: DataFrame, min_leaf: int = 1, n_bins: int = N_BINS) -> DataFrame:
     edges = uniform_bin_edges(clean, n_bins)
-    c = binned_root_candidates(clean, edges, n_bins, min_leaf)
+    c = binned_root_candidates(clean, edges, min_leaf, only_best=True)
     best = best_per(c, ["dataset"], ["feature", "bin", "n_left", "n_right", "gain"], ["feature", "bin"])
     return attach_edge(best, edges).select("dataset", *HIST_COLUMNS)
 
@@ -186,16 +208,19 @@ def approx_quantile_bin_edges(rows: DataFrame, n_bins: int = N_BINS, rel_error:
     )
 
 
-def best_split_over_edges(clean: DataFrame, edges: DataFrame, n_bins: int, min_leaf: int) -> DataFrame:
-    """Best root split when candidates are the given edges, last edge excluded; lowest feature, then bin, on ties."""
-    c = binned_root_candidates(clean, edges, n_bins, min_leaf).where(F.col("bin") <= n_bins - 2)
+def best_split_over_edges(clean: DataFrame, edges: DataFrame, min_leaf: int) -> DataFrame:
+    """Best root split when candidates are the given edges; lowest feature, then bin, on ties.
+
+    The last edge is no candidate: every value lies at or below its bin, which leaves no row on the right.
+    """
+    c = binned_root_candidates(clean, edges, min_leaf, only_best=True, find_bin=bin_of)
     best = best_per(c, ["dataset"], ["feature", "bin", "n_left", "n_right", "gain"], ["feature", "bin"])
     return attach_edge(best, edges).select("dataset", *HIST_COLUMNS)
 
 
 def quantile_best_split(clean: DataFrame, min_leaf: int = 1, n_bins: int = N_BINS) -> DataFrame:
-    return best_split_over_edges(clean, quantile_bin_edges(clean, n_bins), n_bins, min_leaf)
+    return best_split_over_edges(clean, quantile_bin_edges(clean, n_bins), min_leaf)
 
 
 def approx_best_split(clean: DataFrame, min_leaf: int = 1, n_bins: int = N_BINS, rel_error: float = 0.001) -> DataFrame:
-    return best_split_over_edges(clean, approx_quantile_bin_edges(clean, n_bins, rel_error), n_bins, min_leaf)
+    return best_split_over_edges(clean, approx_quantile_bin_edges(clean, n_bins, rel_error), min_leaf)

@@ -58,20 +58,9 @@ def cap_rows(rows: DataFrame, max_rows: int = 1000, seed=42, keys: Sequence[str]
     return r.where(F.col("_rank") < _col(max_rows)).drop("_h", "_rank", "_n")
 
 
-def bootstrap_weights(rows: DataFrame, n_trees=10, seed=42, keys: Sequence[str] = ("dataset",)) -> DataFrame:
-    """keys..., tree_id, row_key, weight >= 1 (plus the other row columns): exactly N draws with replacement per tree.
-
-    ``n_trees`` and ``seed`` are values or column names (one value per group).
-    Rows get a dense index 0..N-1 by h('index', seed, row_key); draw j of tree t
-    picks index h('boot', seed, t, j) mod N, so tree t's weights depend only on
-    (seed, t, N) and the first k trees of a larger forest are the k-tree forest.
-    Draws are generated in chunks of DRAW_CHUNK spread over tasks and counted
-    with a partial aggregate, so no task holds a whole group's draws.
-    """
-    keys = list(keys)
-    seed_c = F.lit(str(seed)) if isinstance(seed, int) else _col(seed).cast("string")
-    r = ranked(rows.withColumn("_seed", seed_c).withColumn("_trees", _col(n_trees).cast("int")), keys, "index", F.col("_seed"))
-    sizes = r.groupBy(*keys).agg(F.first("_n").alias("_n"), F.first("_seed").alias("_seed"), F.first("_trees").alias("_trees"))
+def _draws(ranked_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """keys..., tree_id, _rank: N draws per tree from the groups' _n, _seed and _trees."""
+    sizes = ranked_rows.groupBy(*keys).agg(F.first("_n").alias("_n"), F.first("_seed").alias("_seed"), F.first("_trees").alias("_trees"))
     chunks = sizes.select(
         *keys, "_n", "_seed", F.explode(F.sequence(F.lit(0), F.col("_trees") - 1)).alias("tree_id")
     ).select(
@@ -91,7 +80,40 @@ def bootstrap_weights(rows: DataFrame, n_trees=10, seed=42, keys: Sequence[str]
             F.sequence(F.col("_c") * DRAW_CHUNK, F.least((F.col("_c") + 1) * DRAW_CHUNK, F.col("_n")) - 1)
         ).alias("_j"),
     )
-    draws = draws.select(*keys, "tree_id", F.pmod(keyed_hash("boot", F.col("_seed"), F.col("tree_id"), F.col("_j")), F.col("_n")).alias("_rank"))
-    weights = draws.groupBy(*keys, "tree_id", "_rank").agg(F.count("*").alias("weight"))
+    return draws.select(*keys, "tree_id", F.pmod(keyed_hash("boot", F.col("_seed"), F.col("tree_id"), F.col("_j")), F.col("_n")).alias("_rank"))
+
+
+def _indexed(rows: DataFrame, n_trees, seed, keys: Sequence[str]) -> DataFrame:
+    """``rows`` with the dense index (_rank) that draws refer to, and their group's _n, _seed and _trees."""
+    seed_c = F.lit(str(seed)) if isinstance(seed, int) else _col(seed).cast("string")
+    return ranked(rows.withColumn("_seed", seed_c).withColumn("_trees", _col(n_trees).cast("int")), keys, "index", F.col("_seed"))
+
+
+def bootstrap_weights(rows: DataFrame, n_trees=10, seed=42, keys: Sequence[str] = ("dataset",)) -> DataFrame:
+    """keys..., tree_id, row_key, weight >= 1 (plus the other row columns): exactly N draws with replacement per tree.
+
+    ``n_trees`` and ``seed`` are values or column names (one value per group).
+    Rows get a dense index 0..N-1 by h('index', seed, row_key); draw j of tree t
+    picks index h('boot', seed, t, j) mod N, so tree t's weights depend only on
+    (seed, t, N) and the first k trees of a larger forest are the k-tree forest.
+    Draws are generated in chunks of DRAW_CHUNK spread over tasks and counted
+    with a partial aggregate, so no task holds a whole group's draws.
+    """
+    keys = list(keys)
+    r = _indexed(rows, n_trees, seed, keys)
+    weights = _draws(r, keys).groupBy(*keys, "tree_id", "_rank").agg(F.count("*").alias("weight"))
     rest = [c for c in rows.columns if c not in (*keys, "row_key")]
     return r.join(weights, [*keys, "_rank"]).select(*keys, F.col("tree_id").cast("int"), "row_key", "weight", *rest)
+
+
+def bootstrap_members(rows: DataFrame, n_trees=10, seed=42, keys: Sequence[str] = ("dataset",)) -> DataFrame:
+    """The draws of ``bootstrap_weights`` with one row per example: ``rows`` with trees ARRAY<INT> and weights ARRAY<BIGINT>.
+
+    Both arrays are in the order of the trees; examples that no tree drew are absent. The draws are
+    gathered by example before they meet the rows, so features are not copied per tree.
+    """
+    keys = list(keys)
+    r = _indexed(rows, n_trees, seed, keys)
+    draws = _draws(r, keys).repartition(*keys, "_rank").groupBy(*keys, "_rank", "tree_id").agg(F.count("*").alias("weight"))
+    drawn = draws.groupBy(*keys, "_rank").agg(F.array_sort(F.collect_list(F.struct(F.col("tree_id").cast("int").alias("tree_id"), "weight"))).alias("_drawn"))
+    return r.join(drawn, [*keys, "_rank"]).select(*rows.columns, F.col("_drawn.tree_id").alias("trees"), F.col("_drawn.weight").alias("weights"))

@@ -14,14 +14,15 @@ id (binned search). Work per level:
    n_left, the left sum of squares and the cross term of the right side.
 
 Candidates are every value but a part's last, with at least ``min_leaf`` rows on
-each side. They are ranked by exact quotients at every node size.
+each side. They are ranked by exact quotients at every node size; where only the
+best one counts, scores in double precision first drop those that cannot be it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.columns import WIDE, split_key, value_chunk
@@ -32,6 +33,13 @@ from canopy.operators.stats import group_stats
 # Nodes with at most this many (weighted) rows run their running sums in one
 # window partition per (node, feature); larger nodes use value chunks.
 PLAIN_WINDOW_MAX_ROWS = 1 << 20
+# Small tables are swept in tasks of this many values; by size alone they would share one or two tasks.
+VALUES_PER_TASK = 25_000
+# Below this many rows, twice the square of a node's size fits a BIGINT, so sums of squares need no decimals.
+MAX_BIGINT_NODE = 1 << 31
+# A score in double precision comes from five roundings of at most 2**-53 each; two scores that lie further
+# apart than this share are ordered as their exact values are.
+SCORE_SLACK = 2.0**-48
 
 
 def largest_node(nodes: DataFrame) -> int:
@@ -39,6 +47,14 @@ def largest_node(nodes: DataFrame) -> int:
     return int(nodes.agg(F.max("n")).first()[0] or 0)
 
 
+def sweep_tasks(spark: SparkSession, n_values: int | None) -> list[int]:
+    """The number of tasks for ``n_values`` rows, or nothing where the session's own number of partitions serves."""
+    if n_values is None:
+        return []
+    tasks = max(1, -(-n_values // VALUES_PER_TASK))
+    return [tasks] if tasks < int(spark.conf.get("spark.sql.shuffle.partitions")) else []
+
+
 def _running(df: DataFrame, part: list[str], sums: list[str], chunked: bool, with_next=False, with_total=False) -> DataFrame:
     if chunked:
         return chunked_cumsum(df, part, "value", "_chunk", sums, with_next=with_next, with_total=with_total)
@@ -53,33 +69,42 @@ def _running(df: DataFrame, part: list[str], sums: list[str], chunked: bool, wit
 
 
 def split_candidates(
-    long: DataFrame, keys: Sequence[str], nodes: DataFrame, broadcast_nodes: bool = True, chunked: bool | None = None
+    long: DataFrame,
+    keys: Sequence[str],
+    nodes: DataFrame,
+    broadcast_nodes: bool = True,
+    chunked: bool | None = None,
+    max_n: int | None = None,
+    only_best: bool = False,
+    n_values: int | None = None,
 ) -> DataFrame:
     """All split candidates of every node.
 
     ``long``: keys..., feature, value DOUBLE, label, w BIGINT.
     ``nodes``: keys..., n, s2, min_leaf (one row per node).
-    ``chunked``: force or skip value chunks; by default decided from the largest node.
-    Returns keys..., feature, value, next_value, n_left, n_right, rank_key, gain.
+    ``chunked``: force or skip value chunks; by default decided from ``max_n``, the rows of the largest node.
+    ``n_values``: about how many rows ``long`` has, where known; the sweeps of small tables then still use all cores.
+    ``only_best``: return only candidates that may be the best of their feature, so that few need exact quotients.
+    Returns keys..., feature, value, next_value, n_left, n_right, s_left, s_right, rank_key, gain.
     """
     keys = list(keys)
-    if chunked is None:
-        chunked = largest_node(nodes) > PLAIN_WINDOW_MAX_ROWS
+    max_n = largest_node(nodes) if max_n is None else max_n
+    chunked = max_n > PLAIN_WINDOW_MAX_ROWS if chunked is None else chunked
+    whole = "bigint" if max_n < MAX_BIGINT_NODE else WIDE
     counts = long.groupBy(*keys, "feature", "value", "label").agg(F.sum("w").cast("bigint").alias("d"))
-    if chunked:
-        counts = counts.withColumn("_chunk", value_chunk(F.col("value"))).repartition(*keys, "feature", "_chunk")
-    else:
-        counts = counts.withColumn("_chunk", F.lit(0).cast("bigint")).repartition(*keys, "feature")
+    chunk = value_chunk(F.col("value")) if chunked else F.lit(0).cast("bigint")
+    part = [*keys, "feature", "_chunk"] if chunked else [*keys, "feature"]
+    counts = counts.withColumn("_chunk", chunk).repartition(*sweep_tasks(long.sparkSession, n_values), *part)
     per_class = _running(counts, [*keys, "feature", "label"], ["d"], chunked, with_total=True)
-    before, d = (F.col("d_cum") - F.col("d")).cast(WIDE), F.col("d").cast(WIDE)
+    before, d = (F.col("d_cum") - F.col("d")).cast(whole), F.col("d").cast(whole)
     per_class = per_class.select(
         *keys,
         "feature",
         "_chunk",
         "value",
         "d",
-        (F.lit(2) * before * d + d * d).cast(WIDE).alias("dl"),
-        (F.col("d_tot").cast(WIDE) * d).cast(WIDE).alias("dx"),
+        (F.lit(2) * before * d + d * d).cast(whole).alias("dl"),
+        (F.col("d_tot").cast(whole) * d).cast(whole).alias("dx"),
     )
     per_value = per_class.groupBy(*keys, "feature", "_chunk", "value").agg(
         F.sum("d").alias("nv"), F.sum("dl").alias("dl"), F.sum("dx").alias("dx")
@@ -90,8 +115,13 @@ def split_candidates(
     n_left = F.col("nv_cum")
     n_right = F.col("n") - F.col("nv_cum")
     s_left = F.col("dl_cum")
-    s_right = F.col("s2") - F.lit(2) * F.col("dx_cum") + F.col("dl_cum")
+    s_right = (F.col("s2").cast(whole) - F.lit(2) * F.col("dx_cum") + F.col("dl_cum")).cast(whole)
     c = c.where((n_left >= F.col("min_leaf")) & (n_right >= F.col("min_leaf")))
+    if only_best:
+        score = s_left.cast("double") / n_left.cast("double") + s_right.cast("double") / n_right.cast("double")
+        c = c.withColumn("_score", score)
+        highest = F.max("_score").over(Window.partitionBy(*keys, "feature", "_chunk"))
+        c = c.withColumn("_highest", highest).where(F.col("_score") >= F.col("_highest") * (1 - SCORE_SLACK))
     rank_key, gain = split_key(F.col("n"), F.col("s2"), n_left, s_left, n_right, s_right)
     return c.select(
         *keys,
@@ -100,6 +130,8 @@ def split_candidates(
         F.col("_next").alias("next_value"),
         n_left.alias("n_left"),
         n_right.alias("n_right"),
+        s_left.alias("s_left"),
+        s_right.alias("s_right"),
         rank_key.alias("rank_key"),
         gain.alias("gain"),
     )
@@ -136,7 +168,7 @@ def exact_split_candidates(clean: DataFrame, min_leaf: int = 1) -> DataFrame:
 
 def best_split_per_feature(clean: DataFrame, min_leaf: int = 1) -> DataFrame:
     long, nodes = root_inputs(clean, min_leaf)
-    c = midpoint(split_candidates(long, ["dataset"], nodes))
+    c = midpoint(split_candidates(long, ["dataset"], nodes, only_best=True))
     return best_per(c, ["dataset", "feature"], ["threshold", "n_left", "n_right", "gain"], ["threshold"]).select(
         "dataset", *EXACT_COLUMNS
     )
@@ -144,5 +176,5 @@ def best_split_per_feature(clean: DataFrame, min_leaf: int = 1) -> DataFrame:
 
 def best_split(clean: DataFrame, min_leaf: int = 1) -> DataFrame:
     long, nodes = root_inputs(clean, min_leaf)
-    c = midpoint(split_candidates(long, ["dataset"], nodes))
+    c = midpoint(split_candidates(long, ["dataset"], nodes, only_best=True))
     return best_per(c, ["dataset"], EXACT_COLUMNS, ["feature", "threshold"]).select("dataset", *EXACT_COLUMNS)

@@ -2,23 +2,21 @@
 
 Every fit group (a dataset, a benchmark configuration, a model kind...) and
 every tree of a forest is one more grouping key, so one pass per depth level
-serves all trees: node statistics, split search and row routing are each one
-distributed job over the whole frontier. Per level:
-
-1. class counts per (group, tree, node) give size, impurity, majority label
-   and the stop decision;
-2. rows of open nodes are exploded to (feature, value) for the node's allowed
-   features (all, or k drawn by a keyed hash of seed, tree and node);
-3. ``split_candidates`` ranks every threshold; the arg-max per node is a
-   partial+final aggregate;
-4. winners get breadth-first child ids and rows are routed with a join to the
-   frontier table (broadcast when its checked row count is small).
-
-Rows of leaves drop out at the routing join. The training table's lineage is
-cut with reliable checkpoints every few levels; the node table is small and
-persisted per level and unioned once at the end.
-
-``rows``: keys..., tree_id INT, features ARRAY<FLOAT>, label INT, weight BIGINT.
+serves all trees. An example is stored once, whatever the number of trees: with
+its features it carries the trees that drew it, their weights, and the node it
+has reached in each. Per level:
+
+1. one scan counts classes per (node, feature, value) for the features that open
+   nodes may split on: all, or k drawn by a keyed hash of seed, tree and node;
+2. ``split_candidates`` ranks the thresholds; the arg-max per node is a
+   partial+final aggregate. The winner's sums tell the size and purity of both
+   children, and so which of them stay open;
+3. children get breadth-first ids, and every example moves on in all its trees.
+
+Labels and impurities need class counts. They are taken once at the end, from the
+leaves that the examples have reached, and added up over each leaf's ancestors.
+
+``rows``: keys..., features ARRAY<FLOAT>, label INT, trees ARRAY<INT>, weights ARRAY<BIGINT>.
 ``params``: keys..., max_depth, min_leaf, n_features, k, seed, method
 ('exact' or 'histogram'); k >= n_features means all features at every node.
 ``edges``: keys..., feature, bin, upper_edge, for histogram groups.
@@ -28,15 +26,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from canopy.functions.columns import WIDE
 from canopy.functions.hashing import keyed_hash
-from canopy.operators.binning import N_BINS, bin_of, edge_arrays
+from canopy.operators.binning import edge_arrays, uniform_bin_of
 from canopy.operators.splits import PLAIN_WINDOW_MAX_ROWS, best_per, split_candidates
-from canopy.operators.stats import group_stats
-from canopy.plans.session import BROADCAST_MAX_ROWS, broadcast_if_small, checkpointed, cut_lineage, data_spread, materialised
+from canopy.operators.stats import group_stats, reduce_class_counts
+from canopy.plans.session import BROADCAST_MAX_ROWS, broadcast_if_small, checkpointed, cut_lineage, cut_with, data_spread
 
 NODE_COLUMNS = [
     "tree_id",
@@ -53,10 +51,12 @@ NODE_COLUMNS = [
 ]
 
 CHECKPOINT_EVERY = 4
+# Feature draws are broadcast up to this many feature numbers.
+BROADCAST_MAX_DRAWS = 16_000_000
 
 
-def _maybe_broadcast(df: DataFrame, n_rows: int) -> DataFrame:
-    return F.broadcast(df) if n_rows <= BROADCAST_MAX_ROWS else df
+def _maybe_broadcast(df: DataFrame, fits: bool) -> DataFrame:
+    return F.broadcast(df) if fits else df
 
 
 def allowed_features(n_features, k, seed, tree_id, node_id):
@@ -75,179 +75,210 @@ def allowed_features(n_features, k, seed, tree_id, node_id):
     return F.when(k >= n_features, every).otherwise(F.array_sort(drawn))
 
 
-def prepare_rows(rows: DataFrame, keys: list[str], params: DataFrame, edges: DataFrame | None, n_bins: int, n_groups: int | None = None) -> DataFrame:
-    """Training rows with ``vals``: feature values (exact groups) or bin ids (histogram groups), as doubles."""
-    r = rows.join(broadcast_if_small(params.select(*keys, "method"), n_groups), keys)
-    as_double = F.transform("features", lambda x: x.cast("double"))
-    if edges is not None:
-        r = r.join(broadcast_if_small(edge_arrays(edges, keys), n_groups), keys, "left")
-        binned = F.transform("features", lambda x, i: bin_of(x, F.get(F.col("edges"), i)).cast("double"))
-        vals = F.when(F.col("method") == "histogram", binned).otherwise(as_double)
-    else:
-        vals = as_double
-    return r.select(
-        *keys,
-        F.col("tree_id").cast("int").alias("tree_id"),
-        F.lit(0).alias("node_id"),
-        vals.alias("vals"),
-        F.col("label").cast("int").alias("label"),
-        F.col("weight").cast("bigint").alias("weight"),
+def prepare_rows(rows: DataFrame, keys: list[str], params: DataFrame, edge_arr: DataFrame | None, n_groups: int) -> DataFrame:
+    """Training rows with ``vals`` (feature values, or bin ids in histogram groups) and ``nodes``, the root in every tree.
+
+    A node of ``nodes`` that is still open stands as its id, a leaf as ``-1 - id``.
+    """
+    vals = F.col("features").cast("array<float>")
+    if edge_arr is not None:
+        rows = rows.join(_maybe_broadcast(params.select(*keys, "method"), n_groups <= BROADCAST_MAX_ROWS), keys).join(edge_arr, keys, "left")
+        binned = F.transform("features", lambda x, i: uniform_bin_of(x, F.get(F.col("edges"), i)).cast("float"))
+        vals = F.when(F.col("method") == "histogram", binned).otherwise(vals)
+    roots = F.transform("trees", lambda _: F.lit(0))
+    return rows.select(*keys, vals.alias("vals"), F.col("label").cast("int").alias("label"), "trees", "weights", roots.alias("nodes"))
+
+
+def _members(rows: DataFrame, keys: list[str], *more: str) -> DataFrame:
+    """One row per example and tree: keys..., label, tree_id, node (as in ``nodes``), w and the columns of ``more``."""
+    each = rows.select(*keys, *more, "label", "trees", "weights", F.posexplode("nodes").alias("_i", "node"))
+    return each.select(
+        *keys, *more, "label", F.get("trees", "_i").alias("tree_id"), "node", F.get("weights", "_i").cast("bigint").alias("w")
     )
 
 
-def grow(
-    rows: DataFrame,
-    keys: Sequence[str],
-    params: DataFrame,
-    edges: DataFrame | None = None,
-    n_bins: int = N_BINS,
-    n_groups: int | None = None,
-) -> DataFrame:
+def _open_values(rows: DataFrame, keys: list[str], drawn: DataFrame | None) -> DataFrame:
+    """keys..., tree_id, node_id, feature, value, label, w for every feature that an open node may split on."""
+    node_keys = [*keys, "tree_id", "node_id"]
+    each = _members(rows, keys, "vals").where(F.col("node") >= 0).withColumnRenamed("node", "node_id")
+    if drawn is None:
+        long = each.select(*node_keys, "label", "w", F.posexplode("vals").alias("feature", "value"))
+    else:
+        each = each.join(drawn, node_keys).select(*node_keys, "label", "w", "vals", F.explode("allowed").alias("feature"))
+        long = each.withColumn("value", F.get("vals", "feature"))
+    return long.select(*node_keys, F.col("feature").cast("int").alias("feature"), F.col("value").cast("double").alias("value"), "label", "w")
+
+
+def _next_node(value: Column, node: Column) -> Column:
+    """Where an example goes from a node of the level: a child, or nowhere if the node could not be split."""
+    return F.when(value <= node["split_at"], node["left"]).otherwise(node["right"])
+
+
+def move_examples(rows: DataFrame, keys: list[str], level: DataFrame, n_nodes: int, limit: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``rows`` with ``nodes`` moved to the next level.
+
+    ``level`` holds every node of the level: keys..., tree_id, node_id, feature, split_at, left and right. It is broadcast
+    as one array per tree, in which a node is found by its id. Above ``limit`` nodes the examples are joined
+    instead, with one row per example and tree from then on.
+    """
+    if n_nodes > limit:
+        each = _members(rows, keys, "vals").withColumn("node_id", F.when(F.col("node") >= 0, F.col("node")))
+        each = each.join(level, [*keys, "tree_id", "node_id"], "left")
+        moved = F.when(F.col("node_id").isNull(), F.col("node")).when(F.col("feature").isNull(), -1 - F.col("node"))
+        moved = moved.otherwise(_next_node(F.get("vals", "feature"), F.struct("split_at", "left", "right")))
+        return each.select(*keys, "vals", "label", F.array("tree_id").alias("trees"), F.array("w").alias("weights"), F.array(moved).alias("nodes"))
+
+    node = F.struct("node_id", "feature", "split_at", "left", "right")
+    per_tree = level.groupBy(*keys, "tree_id").agg(F.struct(F.min("node_id").alias("first"), F.array_sort(F.collect_list(node)).alias("nodes")).alias("tree"))
+    routes = per_tree.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("tree_id", "tree"))).alias("routes"))
+
+    def moved(at: Column, i: Column) -> Column:
+        def within(tree: Column) -> Column:
+            return F.get(tree["nodes"], at - tree["first"])
+
+        def onward(node: Column) -> Column:
+            return F.when(node["feature"].isNull(), -1 - at).otherwise(_next_node(F.get(F.col("vals"), node["feature"]), node))
+
+        # One-element arrays keep the look-ups from being repeated for every use.
+        tree = F.array(F.element_at(F.col("routes"), F.get(F.col("trees"), i)))
+        return F.when(at < 0, at).otherwise(F.get(F.transform(F.transform(tree, within), onward), F.lit(0)))
+
+    return rows.join(F.broadcast(routes), keys, "left").select(*keys, "vals", "label", "trees", "weights", F.transform("nodes", moved).alias("nodes"))
+
+
+def _with_class_counts(nodes: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``nodes`` with label, gini and sample_count, from the leaves that ``rows`` have reached."""
+    node_keys = [*keys, "tree_id", "node_id"]
+    reached = F.when(F.col("node") >= 0, F.col("node")).otherwise(-1 - F.col("node"))  # a root that stays a leaf never moves
+    leaves = _members(rows, keys).withColumn("node_id", reached).groupBy(*node_keys, "label").agg(F.sum("w").alias("c"))
+    above = F.explode(F.concat("ancestors", F.array("node_id"))).alias("node_id")
+    counts = leaves.join(nodes.select(*node_keys, "ancestors"), node_keys).select(*keys, "tree_id", above, "label", "c")
+    counts = counts.groupBy(*node_keys, "label").agg(F.sum("c").alias("c"))
+    return nodes.join(reduce_class_counts(counts, node_keys).withColumnRenamed("n", "sample_count"), node_keys)
+
+
+def grow(rows: DataFrame, keys: Sequence[str], params: DataFrame, edges: DataFrame | None = None) -> DataFrame:
     """Node tables of all trees: keys..., tree_id, node_id, depth, feature, threshold, children, label, gini, sample_count, is_leaf.
 
-    Small per-level tables (node statistics, chosen splits) are checkpointed as
-    soon as they are computed: each is used by several later plans, and left
-    uncut their plans would nest the previous level's plan several times over.
-    The routed training table is persisted every level and cut with a reliable
-    checkpoint every CHECKPOINT_EVERY levels.
+    The small table of each level is checkpointed as soon as it is computed, as
+    later plans use it several times. The examples are persisted at every level
+    and cut with a reliable checkpoint every CHECKPOINT_EVERY levels.
     """
     keys = list(keys)
     node_keys = [*keys, "tree_id", "node_id"]
-    tree_keys = [*keys, "tree_id"]
-    params = cut_lineage(
-        params.select(
-            *keys,
-            F.col("max_depth").cast("int").alias("max_depth"),
-            F.col("min_leaf").cast("bigint").alias("min_leaf"),
-            F.col("n_features").cast("int").alias("n_features"),
-            F.col("k").cast("int").alias("k"),
-            F.col("seed").cast("bigint").alias("seed"),
-            F.col("method"),
-        )
+    params = params.select(
+        *keys,
+        F.col("max_depth").cast("int").alias("max_depth"),
+        F.col("min_leaf").cast("bigint").alias("min_leaf"),
+        F.col("n_features").cast("int").alias("n_features"),
+        F.col("k").cast("int").alias("k"),
+        F.col("seed").cast("bigint").alias("seed"),
+        "method",
     )
-    n_groups = params.count() if n_groups is None else n_groups
+    params, facts = cut_with(params, F.count("*").alias("n"), F.max(F.when(F.col("k") < F.col("n_features"), F.col("k"))).alias("draws"))
+    n_groups, draws = facts["n"], facts["draws"]
     # One row per fit group: the parameter and edge tables are as small as the list of fits.
     edge_arr = broadcast_if_small(cut_lineage(edge_arrays(edges, keys)), n_groups) if edges is not None else None
-    params_side = broadcast_if_small(params, n_groups)
 
-    # The training table is exploded into one value per allowed feature at every level.
     spread = data_spread(rows.sparkSession)
-    current, n_current = checkpointed(prepare_rows(rows, keys, params, edges, n_bins, n_groups), **spread)
+    current = checkpointed(prepare_rows(rows, keys, params, edge_arr, n_groups), **spread)[0]
+    roots = group_stats(_members(current, keys), [*keys, "tree_id"], "w").select(*keys, "tree_id", F.lit(0).alias("node_id"), "n", "s2")
+    roots = roots.withColumn("ancestors", F.array().cast("array<int>")).join(_maybe_broadcast(params, n_groups <= BROADCAST_MAX_ROWS), keys)
+
+    def is_open(n: Column, s2: Column, depth: int) -> Column:
+        pure = s2.cast(WIDE) == (n.cast(WIDE) * n.cast(WIDE)).cast(WIDE)
+        return ~pure & (n >= 2 * F.col("min_leaf")) & (F.col("max_depth") > depth)
+
+    state = ["ancestors", "n", "s2", "max_depth", "min_leaf", "n_features", "k", "seed", "method", "open"]
+    own = F.when(F.col("open"), F.col("n"))
+    n_values = F.sum(own * F.least("k", "n_features"))
+    counted = [F.count_if("open").alias("n_open"), F.max(own).alias("max_n"), n_values.alias("n_values"), F.count("*").alias("n")]
+    frontier, facts = cut_with(roots.withColumn("open", is_open(F.col("n"), F.col("s2"), 0)).select(*node_keys, *state), *counted)
     levels: list[DataFrame] = []
+    passed: list[DataFrame] = []
     depth = 0
-    while True:
-        stop = (F.col("n_classes") == 1) | (F.col("n") < 2 * F.col("min_leaf")) | (F.col("max_depth") <= depth)
-        stats = cut_lineage(
-            group_stats(current, node_keys, "weight").join(params_side, keys).withColumn("stop", stop)
+    while facts["n_open"]:
+        open_nodes = frontier.where("open")
+        small = facts["n_open"] <= BROADCAST_MAX_ROWS
+        drawn = None
+        if draws is not None:
+            allowed = allowed_features(F.col("n_features"), F.col("k"), F.col("seed"), F.col("tree_id"), F.col("node_id")).alias("allowed")
+            drawn = _maybe_broadcast(open_nodes.select(*node_keys, allowed), facts["n_open"] * draws <= BROADCAST_MAX_DRAWS and small)
+        candidates = split_candidates(
+            _open_values(current, keys, drawn),
+            node_keys,
+            open_nodes.select(*node_keys, "n", "s2", "min_leaf"),
+            broadcast_nodes=small,
+            max_n=facts["max_n"],
+            only_best=True,
+            n_values=facts["n_values"],
         )
-        summary = stats.agg(
-            F.count_if(~F.col("stop")).alias("n_open"), F.max(F.when(~F.col("stop"), F.col("n"))).alias("max_n")
-        ).first()
-        n_open, max_n = int(summary["n_open"]), int(summary["max_n"] or 0)
-
-        if n_open > 0:
-            open_nodes = stats.where(~F.col("stop")).select(
-                *node_keys,
-                "n",
-                "s2",
-                "min_leaf",
-                allowed_features(F.col("n_features"), F.col("k"), F.col("seed"), F.col("tree_id"), F.col("node_id")).alias("allowed"),
-            )
-            ex = current.join(_maybe_broadcast(open_nodes.select(*node_keys, "allowed"), n_open), node_keys)
-            long = ex.select(
-                *node_keys,
-                "label",
-                "weight",
-                F.explode(F.transform("allowed", lambda f: F.struct(f.alias("feature"), F.get(F.col("vals"), f).alias("value")))).alias("fv"),
-            ).select(*node_keys, "fv.feature", "fv.value", "label", F.col("weight").alias("w"))
-            cands = split_candidates(
-                long,
-                node_keys,
-                open_nodes.select(*node_keys, "n", "s2", "min_leaf"),
-                broadcast_nodes=n_open <= BROADCAST_MAX_ROWS,
-                chunked=max_n > PLAIN_WINDOW_MAX_ROWS,
-            )
-            best = best_per(cands, node_keys, ["feature", "value", "next_value", "gain"], ["feature", "value"])
-        else:
-            best = stats.where(F.lit(False)).select(
-                *node_keys,
-                F.lit(None).cast("int").alias("feature"),
-                F.lit(None).cast("double").alias("value"),
-                F.lit(None).cast("double").alias("next_value"),
-                F.lit(None).cast("double").alias("gain"),
-            )
-
-        level = stats.join(best, node_keys, "left")
+        best = best_per(candidates, node_keys, ["feature", "value", "next_value", "n_left", "s_left", "n_right", "s_right"], ["feature", "value"])
+
+        level = frontier.join(best, node_keys, "left")
+        midpoint = (F.col("value") + F.col("next_value")) / F.lit(2.0)
+        split_at, threshold = midpoint, midpoint
         if edge_arr is not None:
             level = level.join(edge_arr, keys, "left")
-            edge_threshold = F.get(F.get(F.col("edges"), F.col("feature")), F.col("value").cast("int"))
-        else:
-            edge_threshold = F.lit(None).cast("double")
-        is_hist = F.col("method") == "histogram"
-        is_leaf = F.col("stop") | F.col("feature").isNull()
-        midpoint = (F.col("value") + F.col("next_value")) / F.lit(2.0)
+            binned = F.col("method") == "histogram"
+            split_at = F.when(binned, F.col("value")).otherwise(midpoint)
+            threshold = F.when(binned, F.get(F.get(F.col("edges"), F.col("feature")), F.col("value").cast("int"))).otherwise(midpoint)
+        tree = Window.partitionBy(*keys, "tree_id")
+        splits_before = F.count("feature").over(tree.orderBy("node_id").rowsBetween(Window.unboundedPreceding, -1))
+        left = (F.max("node_id").over(tree) + 1 + 2 * splits_before).cast("int")
+        level = level.withColumns({"split_at": split_at, "threshold": threshold, "left_child": F.when(F.col("feature").isNotNull(), left)})
+
+        def child(side: str, node_id: Column) -> Column:
+            """A child as the next frontier sees it."""
+            n, s2 = F.col(f"n_{side}"), F.col(f"s_{side}").cast(WIDE)
+            return F.struct(node_id.alias("node_id"), n.alias("n"), s2.alias("s2"), is_open(n, s2, depth + 1).alias("open"))
+
         level = level.select(
-            *node_keys,
-            is_leaf.alias("is_leaf"),
-            F.when(is_hist, F.col("value")).otherwise(midpoint).alias("split_at"),
-            F.when(is_hist, edge_threshold).otherwise(midpoint).alias("split_threshold"),
-            "feature",
-            "label",
-            "gini",
-            "n",
-        )
-        wt = Window.partitionBy(*tree_keys)
-        split_rank = F.sum(F.when(~F.col("is_leaf"), 1).otherwise(0)).over(wt.orderBy("node_id").rowsBetween(Window.unboundedPreceding, -1))
-        base = F.max("node_id").over(wt) + 1
-        left = base + 2 * F.coalesce(split_rank, F.lit(0))
-        level = cut_lineage(
-            level.select(
-                *keys,
-                "tree_id",
-                "node_id",
-                F.lit(depth).alias("depth"),
-                F.when(F.col("is_leaf"), F.lit(-1)).otherwise(F.col("feature")).cast("int").alias("feature"),
-                F.when(F.col("is_leaf"), F.lit(0.0)).otherwise(F.col("split_threshold")).alias("threshold"),
-                F.when(F.col("is_leaf"), F.lit(-1)).otherwise(left).cast("int").alias("left_child"),
-                F.when(F.col("is_leaf"), F.lit(-1)).otherwise(left + 1).cast("int").alias("right_child"),
-                "label",
-                "gini",
-                F.col("n").alias("sample_count"),
-                "is_leaf",
-                F.when(F.col("is_leaf"), F.lit(None)).otherwise(F.col("split_at")).alias("split_at"),
-            )
-        )
-        n_split = level.where(~F.col("is_leaf")).count()
-        levels.append(level)
-        stats.unpersist()
-        if n_split == 0:
-            break
-
-        routes = level.where(~F.col("is_leaf")).select(*node_keys, "feature", "split_at", "left_child", "right_child")
-        routed = current.join(_maybe_broadcast(routes, n_split), node_keys)
-        go_left = F.get(F.col("vals"), F.col("feature")) <= F.col("split_at")
-        routed = routed.select(
-            *keys,
-            "tree_id",
-            F.when(go_left, F.col("left_child")).otherwise(F.col("right_child")).alias("node_id"),
-            "vals",
-            "label",
-            "weight",
+            *node_keys, *state, "feature", "threshold", "split_at", "left_child",
+            child("left", F.col("left_child")).alias("left"), child("right", F.col("left_child") + 1).alias("right"),
         )
-        previous = current
+        splits_found = F.count("feature").alias("n_split")
+        level, found = cut_with(level, splits_found)
+        levels.append(level.withColumn("depth", F.lit(depth)))
+
+        def code(side: str) -> Column:
+            return F.when(F.col(f"{side}.open"), F.col(f"{side}.node_id")).otherwise(-1 - F.col(f"{side}.node_id")).alias(side)
+
+        routes = level.select(*node_keys, "feature", "split_at", code("left"), code("right"))
+        moved = move_examples(current, keys, routes, facts["n"])
         depth += 1
         if depth % CHECKPOINT_EVERY == 0:
-            current, n_current = checkpointed(routed, **spread)
-        else:
-            current, n_current = materialised(routed, n_current, **spread)
-        previous.unpersist()
-
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    out = cut_lineage(out.select(*keys, *NODE_COLUMNS).coalesce(max(1, min(len(levels), 64))))
-    for lv in levels:
-        lv.unpersist()
-    current.unpersist()
-    params.unpersist()
+            moved = checkpointed(moved, **spread)[0]
+            passed.append(current)
+        for done in passed:
+            done.unpersist()
+        # Computed by the next level's scan; until then it reads the examples of this one.
+        passed = [current]
+        current = moved.persist()
+
+        children = level.where(F.col("feature").isNotNull()).withColumn("ancestors", F.concat("ancestors", F.array("node_id")))
+        kept = [c for c in state if c not in ("n", "s2", "open")]
+        frontier = children.select(*keys, "tree_id", *kept, F.explode(F.array("left", "right")).alias("_c")).select(*keys, "tree_id", *kept, "_c.*").select(*node_keys, *state)
+        facts = frontier.agg(*counted).first() if found["n_split"] else {"n_open": 0}
+
+    # What is left of the last frontier are leaves.
+    unsplit = {"feature": F.lit(None).cast("int"), "threshold": F.lit(None).cast("double"), "left_child": F.lit(None).cast("int"), "depth": F.lit(depth)}
+    shape = [*node_keys, "ancestors", *unsplit]
+    nodes = frontier.withColumns(unsplit).select(*shape)
+    for level in levels:
+        nodes = nodes.unionByName(level.select(*shape))
+    nodes = cut_lineage(nodes)
+    leaf = F.col("feature").isNull()
+    out = _with_class_counts(nodes, current, keys).withColumns(
+        {
+            "is_leaf": leaf,
+            "threshold": F.coalesce("threshold", F.lit(0.0)),
+            "right_child": F.when(leaf, -1).otherwise(F.col("left_child") + 1),
+            "left_child": F.coalesce("left_child", F.lit(-1)),
+            "feature": F.coalesce("feature", F.lit(-1)),
+        }
+    )
+    out = cut_lineage(out.select(*keys, *NODE_COLUMNS))
+    for done in [*passed, current]:
+        done.unpersist()
     return out

@@ -3,7 +3,8 @@
 A fit is described per group by a parameter table, so one level-wise pass can
 grow trees for one dataset, for every dataset, or for every benchmark
 configuration together. Forests train each tree on integer bootstrap weights
-(rows drawn k times carry weight k), which is the same as duplicating rows.
+(rows drawn k times carry weight k), which is the same as duplicating rows. An
+example is stored once with the weights of all its trees.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy.operators.binning import N_BINS, uniform_bin_edges
-from canopy.operators.sampling import bootstrap_weights
+from canopy.operators.sampling import bootstrap_members
 from canopy.operators.training import grow
 from canopy.plans.session import broadcast_if_small, cut_data, cut_lineage
 
@@ -89,21 +90,24 @@ def fit_groups(
             F.col("n_bins").cast("int").alias("n_bins"),
         )
     )
-    n_groups = params.count()
-    single = broadcast_if_small(params.where(F.col("model_kind") == "tree").select(*keys), n_groups)
-    rows_single = clean.join(single, keys).select(
-        *keys, F.lit(0).alias("tree_id"), "features", "label", F.lit(1).cast("bigint").alias("weight")
-    )
-    bag = params.where(F.col("model_kind") != "tree").select(*keys, "n_trees", "seed")
-    members = clean.join(broadcast_if_small(bag, n_groups), keys)
-    rows_bag = bootstrap_weights(members, n_trees="n_trees", seed="seed", keys=keys).select(
-        *keys, "tree_id", "features", "label", "weight"
-    )
-    rows = rows_single.unionByName(rows_bag)
-
-    hist = params.where(F.col("method") == "histogram").select(*keys, "n_bins")
-    edges = uniform_bin_edges(clean.join(broadcast_if_small(hist, n_groups), keys), F.col("n_bins"), keys)
-    nodes = grow(rows, keys, params, edges, n_groups=n_groups)
+    bagged, binned = F.col("model_kind") != "tree", F.col("method") == "histogram"
+    found = params.agg(F.count("*").alias("n"), F.count_if(bagged).alias("bagged"), F.count_if(binned).alias("binned")).first()
+    n_groups = found["n"]
+    # Each kind of fit adds its stages only where a group needs them.
+    parts = []
+    if found["bagged"] < n_groups or not n_groups:
+        members = clean if not found["bagged"] else clean.join(broadcast_if_small(params.where(~bagged).select(*keys), n_groups), keys)
+        once = F.array(F.lit(0)).alias("trees"), F.array(F.lit(1).cast("bigint")).alias("weights")
+        parts.append(members.select(*keys, "features", "label", *once))
+    if found["bagged"]:
+        members = clean.join(broadcast_if_small(params.where(bagged).select(*keys, "n_trees", "seed"), n_groups), keys)
+        parts.append(bootstrap_members(members, n_trees="n_trees", seed="seed", keys=keys).select(*keys, "features", "label", "trees", "weights"))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    edges = None
+    if found["binned"]:
+        hist = params.where(binned).select(*keys, "n_bins")
+        edges = uniform_bin_edges(clean.join(broadcast_if_small(hist, n_groups), keys), F.col("n_bins"), keys)
+    nodes = grow(rows, keys, params, edges)
     params.unpersist()
     clean.unpersist()
     return nodes

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 # Frontier tables (one row per open tree node) are broadcast up to this many rows;
@@ -75,6 +75,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return checkpointed(df)[0]
 
 
+def cut_with(df: DataFrame, *facts: Column) -> tuple[DataFrame, Row]:
+    """``cut_lineage`` that also returns aggregates of the table, taken by the job that computes it."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    found = cached.agg(F.count("*").alias("_n_rows"), *facts).first()
+    if checkpoint_dir(df.sparkSession) is None:
+        return cached, found
+    out = cached.coalesce(partitions_for(found["_n_rows"])).checkpoint(eager=True)
+    cached.unpersist()
+    return out, found
+
+
 def materialised(
     df: DataFrame, rows_hint: int | None = None, rows_per_partition: int | None = None, min_partitions: int = 1
 ) -> tuple[DataFrame, int]:

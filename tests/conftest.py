@@ -21,6 +21,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")

@@ -73,6 +73,16 @@ def test_forest(spark, method):
     _same(got, sorted(want))
 
 
+def test_bagging(spark):
+    xs, ys = _table(13, 40, 3, 2, 2)
+    rows = _rows(xs, ys)
+    want = []
+    for t, w in enumerate(brute_cart.bootstrap(rows, 3, 42)):
+        want += brute_cart.grow(rows, w, max_depth=3, min_leaf=2, tree_id=t)
+    got = node_rows(fitting.fit_model(labelled(spark, xs, ys), model_kind="bagging", n_trees=3, max_depth=3, min_samples_leaf=2))
+    _same(got, sorted(want))
+
+
 def test_forest_prefix_and_partitioning(spark):
     xs, ys = _table(12, 40, 3, 2, 2)
     df = labelled(spark, xs, ys)
