@@ -35,9 +35,6 @@ from canopy.sources import csv_lines
 from canopy.sources.tables import path_exists, read_table
 from canopy.streaming.sources import run_available, stream_table
 
-# Requests are stored in arrival order. A retry is the same row with the same
-# arrival time, so the ids seen are remembered for this much arrival time.
-ARRIVAL_DISORDER = "1 day"
 # An outcome counts only within this long after its request.
 OUTCOME_WINDOW_DAYS = 14
 # Hourly prediction counts accept a request up to this long after its window ends.
@@ -127,25 +124,22 @@ def stream_score_requests(spark: SparkSession, folder: str, out: str | None = No
 def stream_prediction_counts(spark: SparkSession, folder: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """model_id, window_start, prediction, n: ok predictions per UTC hour of request time.
 
-    A request counts when it arrives at most 24 hours after its hour ends,
-    whatever the clocks of other callers say: the dedup state is bounded by
-    arrival time, not by the callers' request times. Each micro-batch adds its counts
-    as a delta; the table is the sum of the deltas.
+    A request counts when it arrives at most 24 hours after its hour ends. That depends on
+    the request alone, so files may be read late, backfilled or out of order: no watermark
+    drops their rows, and request ids are remembered without a time bound. Requests that
+    come too late to count are not remembered. Each micro-batch adds its counts as a
+    delta; the table is the sum of the deltas.
     """
     out = _out(spark, out, "stream-counts")
     trees = _models(spark, folder)
-    requests = (
-        stream_table(spark, folder, "score_requests", max_files_per_trigger)
-        .withWatermark("received_at", ARRIVAL_DISORDER)
-        .dropDuplicates(["request_id", "received_at"])
-    )
-    scored = _scored(requests, trees).where(F.col("status") == "ok").select("model_id", "prediction", "requested_at", "received_at")
+    start = hour_start_utc(F.col("requested_at"))
+    in_time = F.col("received_at") <= start + F.expr(f"INTERVAL {COUNT_LATENESS_HOURS + 1} HOURS")
+    requests = stream_table(spark, folder, "score_requests", max_files_per_trigger).where(in_time).dropDuplicates(["request_id"])
+    scored = _scored(requests, trees).where(F.col("status") == "ok").select("model_id", "prediction", "requested_at")
     deltas = f"{out}/deltas"
 
     def add_counts(batch: DataFrame, batch_id: int) -> None:
-        start = hour_start_utc(F.col("requested_at"))
-        in_time = F.col("received_at") <= start + F.expr(f"INTERVAL {COUNT_LATENESS_HOURS + 1} HOURS")
-        counts = batch.where(in_time).groupBy("model_id", start.alias("window_start"), F.col("prediction").cast("int").alias("prediction")).agg(
+        counts = batch.groupBy("model_id", start.alias("window_start"), F.col("prediction").cast("int").alias("prediction")).agg(
             F.count("*").alias("n")
         )
         write_batch(counts, deltas, batch_id)

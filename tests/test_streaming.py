@@ -93,6 +93,18 @@ def test_stream_score_requests_restart(spark, parted, scratch):
     assert _rows(got, want.columns) == _rows(want)
 
 
+def test_prediction_counts_do_not_depend_on_file_order(spark, parted, scratch):
+    full = parted[1]
+    files = sorted(glob.glob(os.path.join(full, "score_requests.parquet", "*.parquet")))
+    found = []
+    for name, order in (("forward", files), ("backward", files[::-1])):
+        # File streams read the oldest files first.
+        for age, file in enumerate(order):
+            os.utime(file, (1_700_000_000 + 60 * age,) * 2)
+        found.append(_rows(streams.stream_prediction_counts(spark, full, os.path.join(scratch, name), max_files_per_trigger=1)))
+    assert found[0] == found[1] and found[0]
+
+
 def test_stream_prediction_counts_matches_batch(spark, parted, scratch):
     _, full = parted
     got = _restarted(spark, parted, streams.stream_prediction_counts, scratch)
