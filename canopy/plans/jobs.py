@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.operators import binning, curate, drift, models, outcomes, sampling, scoring, splits, stats
-from canopy.plans import evaluation, fitting, uploads
+from canopy.plans import evaluation, fitting, retraining, uploads
 from canopy.sources import csv_lines
 from canopy.plans.session import broadcast_if_small, cut_lineage, work_folder
 from canopy.sources.tables import path_exists, read_table
@@ -337,6 +337,24 @@ def tune_and_publish_model(spark: SparkSession, folder: str, dataset: str = DEFA
     return report
 
 
+def retrain_from_outcomes(spark: SparkSession, folder: str, cutoff: str = "2026-03-02T00:00:00Z", out: str | None = None) -> DataFrame:
+    """Refits every active model with the served requests whose class is known, and promotes refits that do better on newer ones.
+
+    Publishes the promoted refits' ``tree_nodes`` and the ``models`` registry, in which they replace the models they beat.
+    """
+    tables = (read_table(spark, folder, name) for name in ("examples", "models", "tree_nodes", "score_requests", "outcomes"))
+    report, registry, nodes = retraining.retrain_from_outcomes(*tables, cutoff)
+    out = out or work_folder(spark, "retrained")
+    _write(nodes, out, "tree_nodes")
+    _write(registry, out, "models")
+    return report
+
+
+def backtest_by_week(spark: SparkSession, folder: str, max_depth: int = 7, min_samples_leaf: int = 2) -> DataFrame:
+    """Per dataset and week: how well a tree of everything loaded before the week predicts the rows that the week brings."""
+    return retraining.backtest_by_week(read_table(spark, folder, "examples"), max_depth, min_samples_leaf)
+
+
 def prediction_agreement(spark: SparkSession, folder: str, dataset: str = DEFAULT_DATASET) -> DataFrame:
     """Disagreements and accuracies of the dataset's active forest (a) and active tree (b) on its clean rows."""
     m = read_table(spark, folder, "models")
