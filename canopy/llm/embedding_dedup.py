@@ -2,8 +2,10 @@
 
 Vectors are turned into the basis of their principal components, which leaves cosines
 unchanged and puts most of each vector into its leading coordinates. Two linked unit
-vectors differ by at most ``sqrt(2 - 2 * threshold)`` in the first coordinate, so
-vectors are dealt into cells of that width and only meet their own cell and the next.
+vectors lie at most ``sqrt(2 - 2 * threshold)`` apart. The leading coordinates are cut
+into cells of that width, and a vector visits every later cell that begins within this
+distance, so two vectors meet once, in the cell of one of them. The more vectors a label
+has, the more coordinates form its cells, so that cells keep about the same size.
 Large cells are split into blocks, and a task compares one pair of blocks. It multiplies
 leading coordinates first, bounds the rest of the product by the norms of what is left,
 and drops a pair as soon as its cosine cannot reach the threshold. Survivors are
@@ -17,19 +19,24 @@ repeat a vec_id count as further vectors.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from canopy.llm.components import connected_components, merge_roots
 from canopy.llm.texts import column, written
+from canopy.plans.session import broadcast_if_small
 
 THRESHOLD = 0.98
-BLOCK_ROWS = 2048
+# A vector is sent once for every block that it meets, so blocks are as large as a task's memory easily holds.
+BLOCK_ROWS = 16_384
+# Cells are meant to hold about this many vectors.
+CELL_ROWS = 16_384
 _STRIP_ROWS = 64
 _SLACK = 1e-9
 
@@ -112,34 +119,71 @@ def _block_links(table: pa.Table, basis: np.ndarray, threshold: float) -> pa.Tab
     return pa.table({"node": node[found], "links": links[found], "root": joined})
 
 
+def cell_dimensions(largest: int, width: int, reach: float, cell_rows: int = CELL_ROWS) -> int:
+    """Leading coordinates that form the cells of a label of ``largest`` vectors.
+
+    A coordinate counts as three cells, as most vectors lie in few of them. A cell's number must fit a BIGINT.
+    """
+    wanted = math.ceil(math.log(max(largest / cell_rows, 1), 3))
+    return max(1, min(wanted, width, int(62 // math.log2(_cells_across(reach)))))
+
+
+def _cells_across(reach: float) -> int:
+    return 2 * math.ceil(1 / reach) + 2
+
+
+def cells_near(leading: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Own cell of each row of leading coordinates; and (row, cell) for every later cell that begins within ``reach`` of a row."""
+    across = _cells_across(reach)
+    at = np.floor(leading / reach).astype(np.int64)
+    own = np.zeros(len(leading), np.int64)
+    row, cell, gap = np.arange(len(leading)), own.copy(), np.zeros(len(leading))
+    for k in range(leading.shape[1]):
+        own = own * across + at[:, k] + across // 2
+        inside = leading[row, k] - at[row, k] * reach
+        steps = []
+        for step, off in ((-1, inside), (0, np.zeros(len(row))), (1, reach - inside)):
+            total = gap + off**2
+            near = total <= reach**2
+            steps.append((row[near], cell[near] * across + at[row[near], k] + step + across // 2, total[near]))
+        row, cell, gap = (np.concatenate(x) for x in zip(*steps, strict=True))
+    later = cell > own[row]
+    return own, row[later], cell[later]
+
+
 def _block_pairs(vectors: DataFrame, block_rows: int) -> DataFrame:
     """Each vector once for every pair of blocks that it has to be compared in."""
     cell = ["label", "size", "cell"]
-    sizes = vectors.groupBy(*cell).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    order = Window.partitionBy("label", "size").orderBy("cell")
 
-    def beside(column_of, step: int):
-        return F.when(column_of("cell").over(order) == F.col("cell") + step, column_of("blocks").over(order)).otherwise(0)
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*cell).agg(F.ceil(F.count("*") / block_rows).alias(name))
 
-    sizes = sizes.withColumn("after", beside(F.lead, 1)).withColumn("before", beside(F.lag, -1))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    visits = vectors.withColumn("cell", F.explode("visits"))
+    sizes = blocks(vectors, "blocks").join(blocks(visits.select(*cell), "guests"), cell, "left").fillna(0, ["guests"])
+    sizes = broadcast_if_small(sizes)
 
-    def pair(cell_, next_: bool, i, j, side, cross):
-        named = [cell_.alias("cell"), F.lit(next_).alias("next"), i.alias("i"), j.alias("j"), cross.alias("cross")]
+    def pair(with_guests: bool, i, j, side, cross):
+        named = [F.col("cell").alias("cell"), F.lit(with_guests).alias("guests"), i.alias("i"), j.alias("j"), cross.alias("cross")]
         return F.struct(F.struct(*named).alias("pair"), side.cast("int").alias("side"))
 
     def up_to(n):
         return F.when(n > 0, F.sequence(F.lit(0).cast("bigint"), n.cast("bigint") - 1)).otherwise(F.array().cast("array<bigint>"))
 
-    b = F.col("own")
-    inside = F.transform(up_to(F.col("blocks")), lambda o: pair(F.col("cell"), False, F.least(b, o), F.greatest(b, o), b > o, b != o))
-    as_left = F.transform(up_to(F.col("after")), lambda o: pair(F.col("cell"), True, b, o, F.lit(0), F.lit(True)))
-    as_right = F.transform(up_to(F.col("before")), lambda o: pair(F.col("cell") - 1, True, o, b, F.lit(1), F.lit(True)))
-    dealt = vectors.join(sizes, cell).withColumn("own", own).withColumn("p", F.explode(F.concat(inside, as_left, as_right)))
-    return dealt.select("label", "size", "p.pair", "p.side", "node", "copies", "embedding")
+    def own(n: str):
+        return F.pmod(F.xxhash64("node"), F.col(n))
+
+    b = own("blocks")
+    inside = F.transform(up_to(F.col("blocks")), lambda o: pair(False, F.least(b, o), F.greatest(b, o), b > o, b != o))
+    as_host = F.transform(up_to(F.col("guests")), lambda o: pair(True, b, o, F.lit(0), F.lit(True)))
+    as_guest = F.transform(up_to(F.col("blocks")), lambda o: pair(True, o, own("guests"), F.lit(1), F.lit(True)))
+
+    def dealt(rows: DataFrame, pairs) -> DataFrame:
+        return rows.join(sizes, cell).withColumn("p", F.explode(pairs)).select("label", "size", "p.pair", "p.side", "node", "copies", "embedding")
 
+    return dealt(vectors, F.concat(inside, as_host)).unionByName(dealt(visits, as_guest))
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, block_rows: int = BLOCK_ROWS) -> DataFrame:
+
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, block_rows: int = BLOCK_ROWS, cell_rows: int = CELL_ROWS) -> DataFrame:
     """vec_id, n_links, component_id and kept for every row of (vec_id, embedding, label)."""
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<float>").alias("embedding"), "label")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -150,13 +194,19 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, blo
     basis = principal_basis(distinct, width)
     reach = float(np.sqrt(max(2 - 2 * threshold, 0))) + 1e-6
 
+    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    leading = basis[:, : cell_dimensions(largest, width, reach, cell_rows)]
+
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = _matrix(column(batch, "embedding"), width)
-            first = (x @ basis[:, 0]) / np.linalg.norm(x, axis=1)
-            yield batch.append_column("cell", pa.array(np.floor(first / reach).astype(np.int64)))
+            own, row, cell = cells_near((x @ leading) / np.linalg.norm(x, axis=1, keepdims=True), reach)
+            order = np.argsort(row, kind="stable")
+            offsets = np.searchsorted(row[order], np.arange(len(x) + 1)).astype(np.int32)
+            yield batch.append_column("cell", pa.array(own)).append_column("visits", pa.ListArray.from_arrays(offsets, cell[order]))
 
-    placed = distinct.mapInArrow(cells, StructType([*distinct.schema, StructField("cell", LongType())]))
+    schema = StructType([*distinct.schema, StructField("cell", LongType()), StructField("visits", ArrayType(LongType()))])
+    placed = distinct.mapInArrow(cells, schema)
     pairs = _block_pairs(written(placed, "vector-cells"), block_rows)
     compared = pairs.groupBy("label", "size", "pair").applyInArrow(lambda t: _block_links(t, basis, threshold), "node bigint, links bigint, root bigint")
     compared = written(compared, "vector-links")

@@ -9,8 +9,8 @@ from canopy.llm import embedding_dedup, host_reputation
 RULES = {"com/": "allow", "shop.com/x/": "block", "www.shop.com/x/": "allow"}
 
 
-@pytest.mark.parametrize("block_rows", [embedding_dedup.BLOCK_ROWS, 7])
-def test_vectors_link_as_by_brute_force(spark, block_rows):
+@pytest.mark.parametrize(("block_rows", "cell_rows"), [(embedding_dedup.BLOCK_ROWS, embedding_dedup.CELL_ROWS), (7, 100), (7, 2)])
+def test_vectors_link_as_by_brute_force(spark, block_rows, cell_rows):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(6, 12))
     rows = [(k, [float(np.float32(v)) for v in centres[k % 6] + rng.normal(scale=0.09, size=12)], k % 2 if k % 11 else None) for k in range(90)]
@@ -28,11 +28,24 @@ def test_vectors_link_as_by_brute_force(spark, block_rows):
     root = components(keys, linked)
     want = {k: (sum(linked(k, o) for o in keys), root[k], root[k] == k) for k in keys}
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")
-    got = embedding_dedup.near_duplicate_vectors(table, block_rows=block_rows).collect()
+    got = embedding_dedup.near_duplicate_vectors(table, block_rows=block_rows, cell_rows=cell_rows).collect()
     assert {r["vec_id"]: tuple(r)[1:] for r in got} == want
     assert embedding_dedup.near_duplicate_vectors(table.where("vec_id < 0")).count() == 0
 
 
+@pytest.mark.parametrize("dims", [1, 3, 5])
+def test_close_vectors_meet_once(dims):
+    rng = np.random.default_rng(dims)
+    points = rng.uniform(-1, 1, size=(300, dims)) * 0.3
+    own, row, cell = embedding_dedup.cells_near(points, 0.2)
+    visits = set(zip(row.tolist(), cell.tolist(), strict=True))
+    for i in range(300):
+        for j in range(i):
+            meetings = (own[i] == own[j]) + ((i, own[j]) in visits) + ((j, own[i]) in visits)
+            assert meetings <= 1
+            assert meetings == 1 or np.linalg.norm(points[i] - points[j]) > 0.2
+
+
 def test_rules_and_reputation(spark):
     urls = {
         1: ("http://WWW.Shop.com/x/1?q=/", "www.shop.com", "/x/1", "www.shop.com/x/", "allow"),
