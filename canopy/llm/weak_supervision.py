@@ -78,7 +78,10 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 
 def votes() -> dict[str, Column]:
-    """The rules: -1 for bad, 1 for good, 0 to abstain. Most only notice faults; finding none is no evidence of quality."""
+    """The rules: -1 for bad, 1 for good, 0 to abstain. Most only notice faults.
+
+    How often a rule is silent on good and on bad texts is estimated like its votes, so silence counts for what it is worth.
+    """
 
     def per(part: str, whole: str) -> Column:
         return F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0))
