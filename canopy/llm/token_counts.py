@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from canopy.llm.texts import column
+from canopy.llm.texts import column, written
 
 TOKEN_BYTES = 2
 # A task reads about this many bytes of token files.
@@ -91,12 +91,16 @@ def count_document_tokens(blocks: DataFrame, end_id: int, token_bytes: int = TOK
             yield pa.RecordBatch.from_arrays(columns, ["file", "block", "n", "ends"])
 
     found = blocks.select("file", F.col("block").cast("bigint").alias("block"), "tokens").mapInArrow(search, "file string, block bigint, n bigint, ends array<bigint>")
-    order = Window.partitionBy("file").orderBy("block")
+    found = written(found.withColumn("row", F.monotonically_increasing_id()), "document-ends")
+    # The scan over a file's blocks takes two numbers of each; the positions stay where they are.
+    order = Window.partitionBy("file").orderBy("block", "row")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    found = found.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    found = found.withColumn("last_end", F.col("offset") + F.get("ends", F.size("ends") - 1))
-    found = found.withColumn("carried", F.coalesce(F.max("last_end").over(before) + 1, F.lit(0)))
-    found = found.withColumn("final", F.lead("block").over(order).isNull())
+    heads = found.select("file", "block", "row", "n", F.get("ends", F.size("ends") - 1).alias("last_end"))
+    heads = heads.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    heads = heads.withColumn("last_end", F.col("offset") + F.col("last_end"))
+    heads = heads.withColumn("carried", F.coalesce(F.max("last_end").over(before) + 1, F.lit(0)))
+    heads = heads.withColumn("final", F.lead("row").over(order).isNull())
+    found = found.join(heads.select("row", "offset", "last_end", "carried", "final"), "row")
     # A file's last block gets one more, open end if tokens follow the last end id.
     open_end = F.col("final") & (F.coalesce(F.col("last_end") + 1, F.col("carried")) < F.col("offset") + F.col("n"))
     stops = F.transform("ends", lambda e: F.struct(e.alias("at"), F.lit(True).alias("ended")))
