@@ -64,7 +64,9 @@ def _running(df: DataFrame, part: list[str], sums: list[str], chunked: bool, wit
     if with_next:
         cols.append(F.lead("value").over(w).alias("_next"))
     if with_total:
-        cols.extend(F.sum(s).over(Window.partitionBy(*part)).alias(f"{s}_tot") for s in sums)
+        # In the order of the running sums, so that one pass gives both.
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        cols.extend(F.sum(s).over(whole).alias(f"{s}_tot") for s in sums)
     return df.select("*", *cols)
 
 
