@@ -48,7 +48,7 @@ def work_folder(spark: SparkSession, name: str) -> str:
     """
     base = checkpoint_dir(spark)
     if base is None:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError("spark.checkpoint.dir is not set; it names the shared folder for job tables")
         base = tempfile.mkdtemp(prefix="canopy-work-")
     return f"{base.rstrip('/')}/canopy-{name}-{uuid.uuid4().hex[:12]}"
