@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from canopy.functions.columns import WIDE
 from canopy.functions.hashing import keyed_hash
 from canopy.operators.binning import edge_arrays, uniform_bin_of
-from canopy.operators.splits import PLAIN_WINDOW_MAX_ROWS, best_per, split_candidates
+from canopy.operators.splits import best_per, split_candidates
 from canopy.operators.stats import group_stats, reduce_class_counts
 from canopy.plans.session import BROADCAST_MAX_ROWS, broadcast_if_small, checkpointed, cut_lineage, cut_with, data_spread
 
