@@ -34,6 +34,7 @@ BLOCK_MAX_NODES = 2_000_000
 WALK_MAX_PAIRS = 1_000_000
 
 LEAF = "tree_id int, bad boolean, node_id int, depth int, label int"
+PATH_TYPES = {"node_id": "int", "label": "int", "feature": "int", "threshold": "double"}
 
 
 def scoring_table(nodes: DataFrame, keys: Sequence[str] = ("model_id",)) -> DataFrame:
@@ -121,8 +122,13 @@ def tree_blocks(nodes: DataFrame, keys: Sequence[str] = ("model_id",)) -> list[B
     return blocks
 
 
-def _walk(block: TreeBlock, keys: pa.Array, features: pa.Array, paths: bool) -> pa.Array:
-    """Per row, the leaves it reaches in the trees of its model; with ``paths``, also every node on the way."""
+def _leaf_type(paths: Sequence[str]) -> str:
+    path = ", ".join(f"{c}: {PATH_TYPES[c]}" for c in paths)
+    return LEAF + (f", path array<struct<{path}>>" if paths else "")
+
+
+def _walk(block: TreeBlock, keys: pa.Array, features: pa.Array, paths: Sequence[str]) -> pa.Array:
+    """Per row, the leaves it reaches in the trees of its model; with ``paths``, also these columns of every node on the way."""
     coded = keys.dictionary_encode()
     ranges = np.array([block.models.get(k, (0, 0)) for k in coded.dictionary.to_pylist()], dtype=np.int64).reshape(-1, 2)
     first, last = ranges[coded.indices.to_numpy(zero_copy_only=False)].T
@@ -161,15 +167,13 @@ def _walk(block: TreeBlock, keys: pa.Array, features: pa.Array, paths: bool) ->
         pair, seen = (np.concatenate(part) for part in zip(*steps))
         seen = seen[np.argsort(pair, kind="stable")]
         path_ends = np.concatenate([[0], np.cumsum(np.bincount(pair, minlength=len(row)))]).astype(np.int32)
-        visited = pa.StructArray.from_arrays([pa.array(node[c][seen]) for c in ("node_id", "label")], ["node_id", "label"])
+        visited = pa.StructArray.from_arrays([pa.array(node[c][seen]) for c in paths], list(paths))
         fields["path"] = pa.ListArray.from_arrays(pa.array(path_ends), visited)
     leaves = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), leaves)
 
 
-def _leaves_of(trees: Broadcast, paths: bool):
-    leaf = LEAF + (", path array<struct<node_id: int, label: int>>" if paths else "")
-
+def _leaves_of(trees: Broadcast, paths: Sequence[str]):
     def leaves(keys: pa.Array, features: pa.Array) -> pa.Array:
         block = trees.value
         most = max((last - first for first, last in block.models.values()), default=1)
@@ -178,19 +182,18 @@ def _leaves_of(trees: Broadcast, paths: bool):
         return pa.concat_arrays(parts)
 
     # Marked as nondeterministic so that filters on the leaves do not repeat the walk.
-    return F.arrow_udf(leaves, f"array<struct<{leaf}>>").asNondeterministic()
+    return F.arrow_udf(leaves, f"array<struct<{_leaf_type(paths)}>>").asNondeterministic()
 
 
-def with_leaves(rows: DataFrame, trees: list[Broadcast], keys: Sequence[str] = ("model_id",), features: str = "features", paths: bool = False) -> DataFrame:
+def with_leaves(rows: DataFrame, trees: list[Broadcast], keys: Sequence[str] = ("model_id",), features: str = "features", paths: Sequence[str] = ()) -> DataFrame:
     """Adds ``walks``: per tree of the row's model, in order, struct(tree_id, bad, node_id, depth, label) of the leaf reached.
 
-    With ``paths``, each also has ``path``: node_id and label of every node on the way, root first.
+    With ``paths``, each also has ``path``: these columns (of PATH_TYPES) of every node on the way, root first.
     A row whose model is not in ``trees`` has no walks.
     """
     values = F.col(features).cast("array<double>")
     if not trees:
-        leaf = LEAF + (", path array<struct<node_id: int, label: int>>" if paths else "")
-        return rows.withColumn("walks", F.array().cast(f"array<struct<{leaf}>>"))
+        return rows.withColumn("walks", F.array().cast(f"array<struct<{_leaf_type(paths)}>>"))
     out = rows.withColumn("walks", _leaves_of(trees[0], paths)(_model_key(keys), values))
     for block in trees[1:]:
         # A written table between the blocks keeps only one of them in a worker's memory; a stream can't have one.

@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.operators import binning, curate, drift, models, outcomes, sampling, scoring, splits, stats
-from canopy.plans import evaluation, fitting, retraining, uploads
+from canopy.operators import binning, curate, drift, models, outcomes, review, sampling, scoring, splits, stats
+from canopy.plans import diagnosis, evaluation, fitting, retraining, uploads
 from canopy.sources import csv_lines
 from canopy.plans.session import broadcast_if_small, cut_lineage, work_folder
 from canopy.sources.tables import path_exists, read_table
@@ -526,6 +526,47 @@ def per_tree_accuracy(spark: SparkSession, folder: str, dataset: str = SCORED_DA
     return outcomes.per_tree_accuracy(outcomes.scored_with_truth(scored, truth), trees)
 
 
+# ---------------------------------------------------------------- review of predictions, labels and features
+
+
+def explain_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scored request and feature that decided it: its value and the range in which the prediction stays."""
+    return review.explain_predictions(read_table(spark, folder, "score_requests"), read_table(spark, folder, "tree_nodes"))
+
+
+def triage_predictions(spark: SparkSession, folder: str, target: float = 0.85, out: str | None = None) -> DataFrame:
+    """Accepts predictions whose vote is as clear as those of which the ``target`` share proved right; the others need a review.
+
+    Publishes ``review_queue``: the requests to review whose class is not known yet.
+    """
+    requests = read_table(spark, folder, "score_requests")
+    truth = outcomes.merge_outcomes(read_table(spark, folder, "outcomes"), requests)
+    decided = cut_lineage(review.triage_predictions(requests, read_table(spark, folder, "tree_nodes"), truth, target))
+    _write(decided.where("decision = 'review' and not has_truth").drop("has_truth"), out, "review_queue")
+    return decided.drop("has_truth")
+
+
+def find_weak_segments(spark: SparkSession, folder: str, max_depth: int = 3, min_samples_leaf: int = 20) -> DataFrame:
+    """Per active model: kinds of requests, told by ranges of features, with its error rate on each."""
+    examples, registry, nodes, requests, truths = (read_table(spark, folder, t) for t in ("examples", "models", "tree_nodes", "score_requests", "outcomes"))
+    active = registry.where("status = 'active'")
+    return diagnosis.find_weak_segments(retraining.served_feedback(examples, active, nodes, requests, truths), max_depth, min_samples_leaf)
+
+
+def find_suspect_labels(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Clean rows whose label differs from what trees of other rows predict, written as ``suspect_labels`` for people to check."""
+    clean = curate.clean_examples(read_table(spark, folder, "examples"), ("example_id",))
+    return _write(diagnosis.find_suspect_labels(clean), out, "suspect_labels")
+
+
+def select_features(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per dataset and feature: whether it helps to tell the classes apart; writes the clean rows with these features only."""
+    clean = clean_rows(spark, folder)
+    selection = cut_lineage(diagnosis.select_features(clean))
+    _write(diagnosis.with_selected_features(clean, selection), out, "selected", "dataset")
+    return selection
+
+
 # ---------------------------------------------------------------- CSV
 
 

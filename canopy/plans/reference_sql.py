@@ -588,3 +588,28 @@ SELECT model_id, feature, gini_decrease, CASE WHEN total > 1e-9 THEN gini_decrea
 FROM per_feature JOIN totals USING (model_id)"""
 
 STATEMENTS.update({"request_drift": REQUEST_DRIFT_SQL, "feature_importance": FEATURE_IMPORTANCE_SQL})
+
+EXPLAIN_PREDICTIONS_SQL = f"""WITH RECURSIVE {_WALK},
+tests AS (
+    SELECT w.request_id, s.model_id, s.prediction, CAST(w.feature AS INTEGER) AS feature, w.threshold, CAST(w.features[w.feature + 1] AS DOUBLE) AS value
+    FROM walk w JOIN scores s USING (request_id) WHERE s.status = 'ok' AND w.feature >= 0)
+SELECT request_id, model_id, feature, any_value(value) AS value, max(threshold) FILTER (WHERE NOT coalesce(value <= threshold, false)) AS lower,
+       min(threshold) FILTER (WHERE value <= threshold) AS upper, prediction
+FROM tests GROUP BY request_id, model_id, feature, prediction"""
+
+TRIAGE_PREDICTIONS_SQL = f"""WITH RECURSIVE {_WALK}, {_TRUTH},
+sizes AS (SELECT model_id, count(DISTINCT tree_id) AS n_trees FROM tree_nodes GROUP BY model_id),
+served AS (
+    SELECT s.request_id, s.model_id, s.prediction, s.votes, z.n_trees, t.label AS truth
+    FROM scores s JOIN sizes z USING (model_id) LEFT JOIN truth t USING (request_id) WHERE s.status = 'ok'),
+enough AS (
+    SELECT a.model_id, a.votes
+    FROM (SELECT DISTINCT model_id, votes FROM served WHERE truth IS NOT NULL) a
+    JOIN served b ON b.model_id = a.model_id AND b.votes >= a.votes AND b.truth IS NOT NULL
+    GROUP BY ALL HAVING 20 * count(*) FILTER (WHERE b.prediction = b.truth) >= 17 * count(*)),
+least AS (SELECT model_id, min(votes) AS min_votes FROM enough GROUP BY model_id)
+SELECT request_id, model_id, prediction, votes / n_trees AS vote_share, min_votes / n_trees AS min_share,
+       CASE WHEN votes >= min_votes THEN 'accept' ELSE 'review' END AS decision
+FROM served LEFT JOIN least USING (model_id)"""
+
+STATEMENTS.update({"explain_predictions": EXPLAIN_PREDICTIONS_SQL, "triage_predictions": TRIAGE_PREDICTIONS_SQL})

@@ -12,7 +12,8 @@ from tests.sql_compare import compare
 # Jobs whose inputs the odd tables stress most: curation, sampling, split search and scoring with nulls and repeats.
 ODD_CHECKED = ["curate_examples", "validate_examples", "train_test_split", "bootstrap_sample", "best_split", "best_histogram_split",
                "batch_score_requests", "merge_outcomes", "accuracy_monitor_daily", "validate_model_table",
-               "load_labeled_csv", "filter_well_formed_lines", "node_occupancy", "request_drift"]
+               "load_labeled_csv", "filter_well_formed_lines", "node_occupancy", "request_drift",
+               "explain_predictions", "triage_predictions"]
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql.STATEMENTS))
