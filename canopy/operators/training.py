@@ -13,6 +13,9 @@ has reached in each. Per level:
    children, and so which of them stay open;
 3. children get breadth-first ids, and every example moves on in all its trees.
 
+Fits of binned values on all features count only the rows of the smaller child of
+every split. The larger child has what is left of its parent's histogram.
+
 Labels and impurities need class counts. They are taken once at the end, from the
 leaves that the examples have reached, and added up over each leaf's ancestors.
 
@@ -109,6 +112,38 @@ def _open_values(rows: DataFrame, keys: list[str], drawn: DataFrame | None) -> D
     return long.select(*node_keys, F.col("feature").cast("int").alias("feature"), F.col("value").cast("double").alias("value"), "label", "w")
 
 
+def _value_counts(long: DataFrame, keys: list[str], *more: str) -> DataFrame:
+    """``long`` with the rows of equal value and label added up."""
+    return long.groupBy(*keys, "tree_id", "node_id", *more, "feature", "value", "label").agg(F.sum("w").alias("w"))
+
+
+def child_histograms(rows: DataFrame, keys: list[str], parents: DataFrame, splits: DataFrame, small: bool) -> DataFrame:
+    """keys..., tree_id, node_id, feature, value, label, w of all open children of ``splits``.
+
+    ``parents`` are the histograms of the level before; ``splits`` has its split nodes with ``left`` and ``right``,
+    structs of node_id, n and open. Rows are only read for the smaller child of each.
+    """
+    node_keys = [*keys, "tree_id", "node_id"]
+    fewer = F.col("left.n") <= F.col("right.n")
+    pairs = splits.where(F.col("left.open") | F.col("right.open")).select(
+        *node_keys, F.when(fewer, F.col("left")).otherwise(F.col("right")).alias("less"), F.when(fewer, F.col("right")).otherwise(F.col("left")).alias("more")
+    )
+    open_id = lambda side: F.when(F.col(f"{side}.open"), F.col(f"{side}.node_id"))
+    counted = pairs.select(*keys, "tree_id", F.col("less.node_id").alias("node_id"), open_id("less").alias("own"), open_id("more").alias("other"))
+
+    reached = F.when(F.col("node") >= 0, F.col("node")).otherwise(-1 - F.col("node")).alias("node_id")
+    members = _members(rows, keys, "vals").select(*keys, "tree_id", reached, "label", "w", "vals").join(_maybe_broadcast(counted, small), node_keys)
+    long = members.select(*node_keys, "own", "other", "label", "w", F.posexplode("vals").alias("feature", "value"))
+    found = _value_counts(long.withColumn("value", F.col("value").cast("double")), keys, "own", "other")
+
+    shape = [*node_keys, "feature", "value", "label", "w"]
+    signed = F.array(F.struct(F.col("own").alias("node_id"), F.col("w")), F.struct(F.col("other").alias("node_id"), (-F.col("w")).alias("w")))
+    taken = found.select(*keys, "tree_id", "feature", "value", "label", F.inline(signed)).where(F.col("node_id").isNotNull()).select(*shape)
+    heirs = pairs.where("more.open").select(*node_keys, F.col("more.node_id").alias("heir"))
+    given = parents.join(_maybe_broadcast(heirs, small), node_keys).withColumn("node_id", F.col("heir")).select(*shape)
+    return _value_counts(given.unionByName(taken), keys).where("w > 0")
+
+
 def _next_node(value: Column, node: Column) -> Column:
     """Where an example goes from a node of the level: a child, or nowhere if the node could not be split."""
     return F.when(value <= node["split_at"], node["left"]).otherwise(node["right"])
@@ -175,8 +210,10 @@ def grow(rows: DataFrame, keys: Sequence[str], params: DataFrame, edges: DataFra
         F.col("seed").cast("bigint").alias("seed"),
         "method",
     )
-    params, facts = cut_with(params, F.count("*").alias("n"), F.max(F.when(F.col("k") < F.col("n_features"), F.col("k"))).alias("draws"))
+    params, facts = cut_with(params, F.count("*").alias("n"), F.max(F.when(F.col("k") < F.col("n_features"), F.col("k"))).alias("draws"), F.count_if(F.col("method") != "histogram").alias("exact"))
     n_groups, draws = facts["n"], facts["draws"]
+    # Histograms are as small as bins and classes; counts of exact values may be as large as the data and are not kept.
+    keep_counts = draws is None and not facts["exact"]
     # One row per fit group: the parameter and edge tables are as small as the list of fits.
     edge_arr = broadcast_if_small(cut_lineage(edge_arrays(edges, keys)), n_groups) if edges is not None else None
 
@@ -196,6 +233,7 @@ def grow(rows: DataFrame, keys: Sequence[str], params: DataFrame, edges: DataFra
     frontier, facts = cut_with(roots.withColumn("open", is_open(F.col("n"), F.col("s2"), 0)).select(*node_keys, *state), *counted)
     levels: list[DataFrame] = []
     passed: list[DataFrame] = []
+    counts: DataFrame | None = None
     depth = 0
     while facts["n_open"]:
         open_nodes = frontier.where("open")
@@ -204,8 +242,16 @@ def grow(rows: DataFrame, keys: Sequence[str], params: DataFrame, edges: DataFra
         if draws is not None:
             allowed = allowed_features(F.col("n_features"), F.col("k"), F.col("seed"), F.col("tree_id"), F.col("node_id")).alias("allowed")
             drawn = _maybe_broadcast(open_nodes.select(*node_keys, allowed), facts["n_open"] * draws <= BROADCAST_MAX_DRAWS and small)
+        if keep_counts:
+            before = counts
+            if before is None:
+                counts = _value_counts(_open_values(current, keys, None), keys)
+            else:
+                counts = child_histograms(current, keys, before, levels[-1].where(F.col("feature").isNotNull()), small)
+                passed.append(before)
+            counts = cut_lineage(counts) if depth % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1 else counts.persist()
         candidates = split_candidates(
-            _open_values(current, keys, drawn),
+            counts if keep_counts else _open_values(current, keys, drawn),
             node_keys,
             open_nodes.select(*node_keys, "n", "s2", "min_leaf"),
             broadcast_nodes=small,
@@ -279,6 +325,6 @@ def grow(rows: DataFrame, keys: Sequence[str], params: DataFrame, edges: DataFra
         }
     )
     out = cut_lineage(out.select(*keys, *NODE_COLUMNS))
-    for done in [*passed, current]:
+    for done in [*passed, current, *([counts] if counts is not None else [])]:
         done.unpersist()
     return out

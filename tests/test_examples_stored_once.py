@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from canopy.operators import sampling
 from canopy.operators.binning import bin_of, uniform_bin_of
-from canopy.operators.training import move_examples
+from canopy.operators.training import child_histograms, move_examples
 from canopy.plans import jobs
 from tests.helpers import labelled
 
@@ -41,6 +41,30 @@ def test_examples_move_alike_with_and_without_a_broadcast(spark):
     assert reached(move_examples(examples, ["g"], level, 4, limit=3)) == want
 
 
+def test_larger_children_get_what_is_left_of_their_parents_histogram(spark):
+    # Node 1 of tree 0 is split into leaf 3 and node 4, node 2 into node 5 and leaf 6; node 7 is from another level.
+    reached = [-4, 4, 4, 4, 5, -7, -7, -8]
+    rows = [("a", [float(k % 2), float(k % 3)], k % 2, [0], [k + 1], [node]) for k, node in enumerate(reached)]
+    examples = spark.createDataFrame(rows, "g string, vals array<float>, label int, trees array<int>, weights array<bigint>, nodes array<int>")
+    parent_of = {-4: 1, 4: 1, 5: 2, -7: 2}
+
+    def histogram(node_of):
+        found = {}
+        for _, vals, label, _, (w,), (node,) in rows:
+            for feature, value in enumerate(vals):
+                if node in node_of:
+                    key = ("a", 0, node_of[node], feature, value, label)
+                    found[key] = found.get(key, 0) + w
+        return sorted((*key, w) for key, w in found.items())
+
+    schema = "g string, tree_id int, node_id int, feature int, value double, label int, w bigint"
+    child = "struct<node_id: int, n: bigint, open: boolean>"
+    splits = [("a", 0, 1, (3, 1, False), (4, 9, True)), ("a", 0, 2, (5, 5, True), (6, 13, False))]
+    splits = spark.createDataFrame(splits, f"g string, tree_id int, node_id int, left {child}, right {child}")
+    got = child_histograms(examples, ["g"], spark.createDataFrame(histogram(parent_of), schema), splits, True)
+    assert sorted(tuple(r) for r in got.collect()) == histogram({4: 4, 5: 5})
+
+
 def test_computed_bins_equal_compared_bins(spark):
     rnd = random.Random(9)
     rows = []
