@@ -68,7 +68,7 @@ def feature_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_feature_distinct(spark: SparkSession, folder: str) -> DataFrame:
-    """Per dataset and feature: HyperLogLog estimate of distinct clean values (1% relative standard deviation)."""
+    """Per dataset and feature: distinct clean values estimated by a theta sketch, exact for small numbers."""
     return stats.approx_feature_distinct(clean_rows(spark, folder))
 
 
