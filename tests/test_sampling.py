@@ -46,3 +46,11 @@ def test_bootstrap_sums_and_prefix(spark):
     assert pick(two) == pick(five.where("tree_id < 2"))
     distinct_share = five.where("dataset = 'a' AND tree_id = 0").count() / 500
     assert 0.55 < distinct_share < 0.72
+
+
+def test_draws_are_dealt_out_and_never_broadcast(spark):
+    df = _rows(spark).select("dataset", "row_key")
+    draws = sampling._draws(sampling._indexed(df, 6, 42, ["dataset"]), ["dataset"])
+    assert draws.select(F.spark_partition_id()).distinct().count() > 1
+    for sample in (sampling.bootstrap_weights(df, 6, 42), sampling.bootstrap_members(df, 6, 42)):
+        assert "rightHint=(strategy=merge)" in sample._jdf.queryExecution().optimizedPlan().toString()
