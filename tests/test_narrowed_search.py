@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from canopy.operators import splits
+from canopy.operators import gathered, splits
 from canopy.plans.fitting import fit_model
 from tests.helpers import labelled, node_rows
 
@@ -40,6 +40,7 @@ def test_few_values_are_sorted_and_the_best_threshold_stays(mixed, monkeypatch,
 
 @pytest.mark.parametrize("kind", ["tree", "forest"])
 def test_exact_fits_do_not_change(mixed, monkeypatch, kind):
+    monkeypatch.setattr(gathered, "GATHERED_MAX_ROWS", 0)
     found = []
     for limit in (10**9, 300):
         monkeypatch.setattr(splits, "NARROW_FROM", limit)
