@@ -49,3 +49,13 @@ def test_trees_do_not_depend_on_where_rows_are_gathered(mixed, monkeypatch, kind
     assert found[0] == found[1]
     # Only levels with a node above the limit sort shuffled values.
     assert len(searched) == (1 if limit == 700 else 0)
+
+
+def test_wide_nodes_are_not_gathered(mixed, monkeypatch):
+    searched, split_candidates = [], splits.split_candidates
+    monkeypatch.setattr("canopy.operators.training.split_candidates", lambda *args, **named: searched.append(1) or split_candidates(*args, **named))
+    gathered_nodes = node_rows(fit_model(mixed, max_depth=1))
+    assert not searched and gathered.GATHERED_MAX_ROWS >= 1_000_000
+    # 900 rows of four features.
+    monkeypatch.setattr(gathered, "GATHERED_MAX_VALUES", 3599)
+    assert node_rows(fit_model(mixed, max_depth=1)) == gathered_nodes and searched
